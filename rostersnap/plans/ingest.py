@@ -21,12 +21,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rostersnap.operators.catalog import latest_snapshot, snapshot_catalog
 from rostersnap.operators.clean import clean_roster
 from rostersnap.operators.dates import DEFAULT_DATE_COLUMNS
 from rostersnap.operators.lookup import lookup_enrich
 from rostersnap.operators.provenance import stamp_from_name, stamp_provenance
+from rostersnap.sources import fs
 from rostersnap.sources.csv import cleaned_names, csv_string_scan, read_header
 from rostersnap.sources.dimension import AUTHORITY_COLUMNS, AUTHORITY_KEY
 from rostersnap.sources.listing import landing_root, list_landing
@@ -48,23 +50,25 @@ def _is_hidden(part: str) -> bool:
     return part.startswith(("_", "."))
 
 
+def landed_files(spark: SparkSession, root: str, name: str) -> list[str]:
+    """Readable data files of one landed snapshot: non-empty, not hidden, in name order."""
+    base = landing_root(spark, root) + name
+    out = []
+    for e in fs.list_files(spark, base):
+        inner = e.path[len(base):].split("/")[1:]
+        if e.size_bytes > 0 and not any(_is_hidden(p) for p in inner):
+            out.append(e.path)
+    return sorted(out)
+
+
 def choose_latest(spark: SparkSession, root: str, prefix: str) -> ChosenSnapshot:
     """The newest snapshot under ``root`` for ``prefix``, with its readable data files."""
-    listing = list_landing(spark, root)
-    qroot = landing_root(spark, root)
-    catalog = snapshot_catalog(listing, qroot, prefix)
+    catalog = snapshot_catalog(list_landing(spark, root), landing_root(spark, root), prefix)
     top = latest_snapshot(catalog).collect()
     if not top:
         raise SnapshotError(f"no snapshot under {root} matches the prefix {prefix!r}")
     name, date = top[0]["snapshot_name"], top[0]["snapshot_date"]
-    base = qroot + name
-    files = sorted(
-        r["path"]
-        for r in listing.filter(
-            (listing.path == base) | listing.path.startswith(base + "/")
-        ).collect()
-        if r["size_bytes"] > 0 and not any(_is_hidden(p) for p in r["path"][len(qroot):].split("/")[1:])
-    )
+    files = landed_files(spark, root, name)
     if not files:
         raise SnapshotError(f"the newest snapshot {name} holds no data files")
     return ChosenSnapshot(name, date, files)
@@ -133,3 +137,24 @@ def ingest_latest(
         return result
     publish_table(result, table)
     return read_published(spark, table)
+
+
+def read_landed(
+    spark: SparkSession, root: str, snapshots: Sequence[ChosenSnapshot], name_col: str = "snapshot_file", multiline: bool = True
+) -> DataFrame:
+    """Raw rows of several landed snapshots in one plan, each tagged with its snapshot name.
+
+    Every snapshot is scanned with its own header check; the scans are unioned,
+    so one job reads them all in parallel.
+    """
+    if not snapshots:
+        raise SnapshotError("no snapshot to read")
+    header = read_header(spark, snapshots[0].data_files[0], multiline)
+    parts = [
+        csv_string_scan(spark, s.data_files, header, multiline).select(F.lit(s.name).alias(name_col), "*")
+        for s in snapshots
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
