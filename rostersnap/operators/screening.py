@@ -111,7 +111,11 @@ def screen_roster(roster: DataFrame, listed_parties: DataFrame) -> DataFrame:
     and ``flagged`` (an exact folded match or a likely spelling variant).
     """
     keys = party_names(roster.select("LASTNAME", "FIRSTNAME", "BUSNAME")).select(
-        "lastname", "firstname", "busname", "match_key", "block_key"
+        F.col("lastname").alias("_last"),
+        F.col("firstname").alias("_first"),
+        F.col("busname").alias("_bus"),
+        "match_key",
+        "block_key",
     ).distinct()
     exact = listed_parties.groupBy("match_key").agg(F.sum("rows").cast("bigint").alias("exact_list_rows"))
     reps = block_representatives(listed_parties)
@@ -123,8 +127,8 @@ def screen_roster(roster: DataFrame, listed_parties: DataFrame) -> DataFrame:
         | F.coalesce(F.col("distance") <= allowed_distance(F.length("representative") - 2), F.lit(False)),
     )
     on = [
-        F.coalesce(roster["LASTNAME"], F.lit("")) == scored["lastname"],
-        F.coalesce(roster["FIRSTNAME"], F.lit("")) == scored["firstname"],
-        F.coalesce(roster["BUSNAME"], F.lit("")) == scored["busname"],
+        F.coalesce(roster["LASTNAME"], F.lit("")) == scored["_last"],
+        F.coalesce(roster["FIRSTNAME"], F.lit("")) == scored["_first"],
+        F.coalesce(roster["BUSNAME"], F.lit("")) == scored["_bus"],
     ]
-    return roster.join(scored, on, "left").drop("lastname", "firstname", "busname")
+    return roster.join(scored, on, "left").drop("_last", "_first", "_bus")
