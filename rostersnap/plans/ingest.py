@@ -142,19 +142,17 @@ def ingest_latest(
 def read_landed(
     spark: SparkSession, root: str, snapshots: Sequence[ChosenSnapshot], name_col: str = "snapshot_file", multiline: bool = True
 ) -> DataFrame:
-    """Raw rows of several landed snapshots in one plan, each tagged with its snapshot name.
+    """Raw rows of several landed snapshots in one scan, each tagged with its snapshot name.
 
-    Every snapshot is scanned with its own header check; the scans are unioned,
-    so one job reads them all in parallel.
+    Every file's header is checked during the scan. The snapshot of a row comes
+    from its source file through a small broadcast table of the listed files,
+    whose size is the number of files just listed.
     """
+    snapshots = [s for s in snapshots if s.data_files]
     if not snapshots:
         raise SnapshotError("no snapshot to read")
     header = read_header(spark, snapshots[0].data_files[0], multiline)
-    parts = [
-        csv_string_scan(spark, s.data_files, header, multiline).select(F.lit(s.name).alias(name_col), "*")
-        for s in snapshots
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    files = [(fs.uri_of(spark, f), s.name) for s in snapshots for f in s.data_files]
+    owners = spark.createDataFrame(files, f"_file string, {name_col} string")
+    raw = csv_string_scan(spark, [f for s in snapshots for f in s.data_files], header, multiline, path_col="_file")
+    return raw.join(F.broadcast(owners), "_file").select(name_col, *[F.col(f"`{c}`") for c in header])

@@ -80,6 +80,7 @@ def csv_string_scan(
     paths: str | Sequence[str],
     header: Sequence[str],
     multiline: bool = True,
+    path_col: str | None = None,
 ) -> DataFrame:
     """Read snapshot CSV files whose header is ``header``, every field as text.
 
@@ -87,7 +88,7 @@ def csv_string_scan(
     file whose columns moved fails instead of being read under the wrong names.
     ``multiline`` must stay on when values may hold line breaks; it makes every
     file one task, so large single files without embedded newlines should turn it
-    off to be split.
+    off to be split. ``path_col`` adds each row's source file (as a URI).
     """
     if isinstance(paths, str):
         paths = [paths]
@@ -98,7 +99,10 @@ def csv_string_scan(
         .schema(string_schema(header))
         .csv(list(paths))
     )
-    return df.select([F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(c) for c in header])
+    cols = [F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(c) for c in header]
+    if path_col is not None:
+        cols.append(F.col("_metadata.file_path").alias(path_col))
+    return df.select(cols)
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: Sequence[str] = ()) -> None:

@@ -35,6 +35,11 @@ def qualify(spark: SparkSession, path: str) -> str:
     return fs.makeQualified(hpath).toString()
 
 
+def uri_of(spark: SparkSession, path: str) -> str:
+    """The URI form of a path, as Spark reports it in a scan's ``_metadata.file_path``."""
+    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path).toUri().toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _hadoop(spark, path)
     return bool(fs.exists(hpath))
