@@ -95,7 +95,12 @@ def value_profile(rows: DataFrame, col: str) -> DataFrame:
     )
 
 
-def quarantine_reasons(
+# Copies of one repeated row are generated in chunks of at most this many rows,
+# so even a row repeated a billion times never builds a large array in one task.
+COPY_CHUNK = 4096
+
+
+def quarantine_split(
     rows: DataFrame,
     fields: Sequence[str],
     dim: DataFrame,
@@ -103,23 +108,24 @@ def quarantine_reasons(
     key_col: str,
     effective_col: str,
     other_dates: Sequence[str],
-) -> DataFrame:
-    """The rows (blanked) with ``reasons``: why each one may not be published.
+) -> tuple[DataFrame, DataFrame]:
+    """Split rows (blanked) into publishable rows and quarantined rows with ``reasons``.
 
     Reasons, in order: ``unknown_excltype`` (key not in the lookup),
     ``bad_excldate`` (effective date not a valid date), ``bad_date`` (another
     date column neither blank, zero placeholder nor valid), ``duplicate`` (every
-    copy of a repeated row beyond the first). Copies are identical, so which one
-    counts as first does not matter; it is the one with the smallest row id. Ids
-    are compared through an aggregate joined back by tuple, never by collecting a
-    group of copies into one task, so a huge group of copies is split by the
-    adaptive skew join like any hot key.
+    copy of a repeated row beyond the first).
+
+    Copies are identical, so rows are first counted per tuple (combined
+    map-side, which also shrinks a huge group of copies to one row per task);
+    reasons are computed once per tuple. The first copy carries the tuple's own
+    reasons; the other copies are regenerated from the count, chunk by chunk and
+    spread over tasks, each with ``duplicate`` added. Publishable plus
+    quarantined rows equal the input rows.
     """
     blanked = blank_nulls(rows.select(*[F.col(f"`{c}`") for c in fields]), fields)
-    with_id = blanked.withColumn("_id", F.monotonically_increasing_id())
-    firsts = with_id.groupBy(*fields).agg(F.min("_id").alias("_first"))
-    marked = with_id.join(firsts, list(fields)).withColumn("_dup", F.col("_id") != F.col("_first"))
-    marked = key_matches(marked, dim, key_col, dim_key, flag="_known")
+    tuples = blanked.groupBy(*fields).agg(F.count(F.lit(1)).alias("_copies"))
+    tuples = key_matches(tuples, dim, key_col, dim_key, flag="_known")
     ok_other = [is_compact_date(c) | (F.col(c) == "") | (F.col(c) == ZERO_DATE) for c in other_dates]
     all_ok = ok_other[0]
     for cond in ok_other[1:]:
@@ -128,6 +134,22 @@ def quarantine_reasons(
         F.when(~F.col("_known"), F.lit("unknown_excltype")),
         F.when(~is_compact_date(effective_col), F.lit("bad_excldate")),
         F.when(~all_ok, F.lit("bad_date")),
-        F.when(F.col("_dup"), F.lit("duplicate")),
     )
-    return marked.select(*[F.col(f"`{c}`") for c in fields], F.filter(reasons, lambda r: r.isNotNull()).alias("reasons"))
+    tuples = tuples.withColumn("reasons", F.filter(reasons, lambda r: r.isNotNull()))
+    cols = [F.col(f"`{c}`") for c in fields]
+
+    publishable = tuples.filter(F.size("reasons") == 0).select(*cols)
+    first_bad = tuples.filter(F.size("reasons") > 0).select(*cols, "reasons")
+
+    extra = F.col("_copies") - 1
+    chunks = tuples.filter(extra > 0).select(
+        *cols,
+        F.concat(F.col("reasons"), F.array(F.lit("duplicate"))).alias("reasons"),
+        extra.alias("_extra"),
+        F.explode(F.sequence(F.lit(0), F.ceil(extra / COPY_CHUNK).cast("bigint") - 1)).alias("_chunk"),
+    )
+    spread = chunks.repartition(F.xxhash64(*cols, F.col("_chunk")))
+    in_chunk = F.least(F.lit(COPY_CHUNK).cast("bigint"), F.col("_extra") - F.col("_chunk") * COPY_CHUNK)
+    copies = spread.select(*cols, "reasons", F.explode(F.sequence(F.lit(1).cast("bigint"), in_chunk)).alias("_n"))
+    quarantined = first_bad.unionByName(copies.select(*cols, "reasons"))
+    return publishable, quarantined

@@ -125,13 +125,12 @@ def quarantine_invalid_rows(spark: SparkSession, tables_dir: str, prefix: str =
     top = newest(stored_snapshots(rows, prefix))
     fields = raw_fields(rows)
     dim = authorities(spark, tables_dir)
-    reasoned = quality.quarantine_reasons(
+    clean, quarantined = quality.quarantine_split(
         rows_of(rows, top.name), fields, dim, AUTHORITY_KEY, "EXCLTYPE", "EXCLDATE", ["DOB", "REINDATE", "WAIVERDATE"]
     )
     work = new_work_dir(spark, "quarantine")
-    clean = reasoned.filter(F.size("reasons") == 0).select(*[F.col(f"`{c}`") for c in fields])
     publish_table(prepare_stored(clean, dim, top.date, DEFAULT_DATE_COLUMNS), f"{work}/published")
-    publish_table(reasoned.filter(F.size("reasons") > 0), f"{work}/quarantine")
+    publish_table(quarantined, f"{work}/quarantine")
     published = read_published(spark, f"{work}/published").count()
     quarantined = read_published(spark, f"{work}/quarantine")
     if published + quarantined.count() != top.rows:

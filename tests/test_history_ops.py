@@ -69,3 +69,22 @@ def test_history_upsert_replaces_only_the_reloaded_snapshot(spark, scratch):
     upsert_history(batch("s_20240101.csv", ["z"]), path)
     got = sorted((r["snapshot_file"], r["v"]) for r in read_history(spark, path).collect())
     assert got == [("s_20240101.csv", "z"), ("s_20240102.csv", "c")]
+
+
+def test_quarantine_regenerates_every_extra_copy(spark):
+    from rostersnap.operators import quality
+    from rostersnap.sources.dimension import dimension_from_text
+
+    # Made-up rows: one row repeated more times than a chunk holds, one bad key, one clean row.
+    dim = dimension_from_text(spark, "1128(a)(1)\tx\ty")
+    many = quality.COPY_CHUNK * 2 + 3
+    rows = spark.createDataFrame(
+        [("1128a1", "20200101", "")] * many + [("nope", "20200101", ""), ("1128a1", "2020", "")] + [("1128a1", "20200102", "")],
+        "K string, E string, D string",
+    )
+    clean, bad = quality.quarantine_split(rows, ["K", "E", "D"], dim, "excltype", "K", "E", ["D"])
+    assert clean.count() + bad.count() == rows.count()
+    got = Counter((r["K"], r["E"], tuple(r["reasons"])) for r in bad.collect())
+    assert got == Counter({("1128a1", "20200101", ("duplicate",)): many - 1, ("nope", "20200101", ("unknown_excltype",)): 1,
+                           ("1128a1", "2020", ("bad_excldate",)): 1})
+    assert sorted(tuple(r) for r in clean.collect()) == [("1128a1", "20200101", ""), ("1128a1", "20200102", "")]
