@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rostersnap.functions.dates import compact_date
 from rostersnap.operators import diff
 from rostersnap.operators.history import first_last_seen, validity_intervals
 from rostersnap.operators.snapshots import by_name, newest, rows_of, snapshot_order, stored_snapshots
@@ -61,3 +62,37 @@ def dropped_npis_latest(
     counts = before.groupBy(F.col("NPI").alias("npi")).agg(F.count(F.lit(1)).cast("bigint").alias("old_rows"))
     after = rows_of(rows, new_name).select(F.col("NPI").alias("npi"))
     return counts.join(after, "npi", "left_anti")
+
+
+# Days after the effective date within which a new exclusion counts as listed on time.
+ON_TIME_DAYS = 45
+
+
+def listing_lag_report(spark: SparkSession, tables_dir: str, prefix: str = SNAPSHOT_PREFIX) -> DataFrame:
+    """How promptly exclusions reach the list: per snapshot, the exclusions it lists first.
+
+    An exclusion is a (provider number, effective date) pair with a real number
+    and a valid date; its first snapshot is the earliest in date-then-name
+    order that lists it. Lag is that snapshot's date minus the effective date.
+    Pairs are reduced to their first snapshot by one aggregation (the "no
+    number" value is left out, so no hot key remains), then summarised per
+    snapshot.
+    """
+    rows = exclusion_rows(spark, tables_dir)
+    snaps = stored_snapshots(rows, prefix)
+    order = F.broadcast(snapshot_order(spark, snaps).select(F.col("snapshot_file").alias("_f"), "seq", "snapshot_date"))
+    dated = rows.filter(valid_npi() & F.col("EXCLDATE").rlike(r"^[0-9]{8}\z")).select(
+        "NPI", compact_date("EXCLDATE").alias("_eff"), F.col(NAME_COL)
+    ).filter(F.col("_eff").isNotNull())
+    tagged = dated.join(order, F.col(NAME_COL) == F.col("_f"))
+    first = tagged.groupBy("NPI", "_eff").agg(F.min("seq").alias("seq"))
+    listed = first.join(order, "seq").withColumn("_lag", F.datediff("snapshot_date", "_eff"))
+    return listed.groupBy(F.col("_f").alias(NAME_COL), "snapshot_date").agg(
+        F.count(F.lit(1)).cast("bigint").alias("new_exclusions"),
+        F.count_if(F.col("_lag") < 0).cast("bigint").alias("listed_early"),
+        F.count_if(F.col("_lag").between(0, ON_TIME_DAYS)).cast("bigint").alias("listed_on_time"),
+        F.count_if(F.col("_lag") > ON_TIME_DAYS).cast("bigint").alias("listed_late"),
+        F.min("_lag").alias("min_lag_days"),
+        F.max("_lag").alias("max_lag_days"),
+        F.avg("_lag").alias("avg_lag_days"),
+    )

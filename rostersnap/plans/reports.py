@@ -99,3 +99,22 @@ def approx_exclusion_age_quantiles(spark: SparkSession, tables_dir: str, prefix:
     rows = exclusion_rows(spark, tables_dir).filter(F.col(NAME_COL).startswith(prefix))
     age = F.datediff(name_date(NAME_COL), compact_date("EXCLDATE")).cast("bigint")
     return sketches.approx_quantiles(rows, NAME_COL, age, [0.1, 0.5, 0.9], ["p10", "p50", "p90"])
+
+
+def reinstated_still_listed(spark: SparkSession, tables_dir: str, prefix: str = SNAPSHOT_PREFIX) -> DataFrame:
+    """Per dated snapshot: rows whose reinstatement date had already passed while still listed.
+
+    ``reinstated_rows`` have a valid reinstatement date on or before the snapshot
+    date, ``scheduled_rows`` one after it. One scan and one aggregation by
+    snapshot, combined map-side.
+    """
+    rows = exclusion_rows(spark, tables_dir).filter(F.col(NAME_COL).startswith(prefix))
+    day = name_date(NAME_COL)
+    rein = compact_date("REINDATE")
+    per = rows.groupBy(NAME_COL).agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.count_if(rein <= day).cast("bigint").alias("reinstated_rows"),
+        F.count_if(rein > day).cast("bigint").alias("scheduled_rows"),
+    )
+    dated = per.withColumn("snapshot_date", name_date(NAME_COL)).filter(F.col("snapshot_date").isNotNull())
+    return dated.select(NAME_COL, "snapshot_date", "rows", "reinstated_rows", "scheduled_rows")
