@@ -15,18 +15,41 @@ the list's exact folded matches, again without enumerating pairs.
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Accented Latin letters and the plain letter each one folds to, in the same order.
-ACCENTED = "ÀÁÂÃÄÅĀĂĄÇĆĈĊČĎĐÈÉÊËĒĔĖĘĚĜĞĠĢĤĦÌÍÎÏĨĪĬĮİĴĶĹĻĽĿŁÑŃŅŇÒÓÔÕÖØŌŎŐŔŖŘŚŜŞŠŢŤŦÙÚÛÜŨŪŬŮŰŲŴÝŸŶŹŻŽ"
-PLAIN = "AAAAAAAAACCCCCDDEEEEEEEEEGGGGHHIIIIIIIIIJKLLLLLNNNNOOOOOOOOORRRSSSSTTTUUUUUUUUUUWYYYZZZ"
+# Latin letters with a stroke have no Unicode decomposition; the plain letter each folds to.
+STROKED_FROM = "ØøĐđŁłĦħŦŧ"
+STROKED_TO = "OODDLLHHTT"
+
+
+def _folding_table() -> tuple[str, str]:
+    """Lower-case ASCII letters and accented Latin letters (U+00C0 to U+017F) with the
+    plain upper-case letter each one folds to, derived from Unicode decomposition."""
+    src, dst = list(STROKED_FROM), list(STROKED_TO)
+    for code in [*range(ord("a"), ord("z") + 1), *range(0xC0, 0x180)]:
+        ch = chr(code)
+        base = unicodedata.normalize("NFD", ch)[0].upper()
+        if len(base) == 1 and base.isascii() and base.isalpha() and base != ch and ch not in src:
+            src.append(ch)
+            dst.append(base)
+    return "".join(src), "".join(dst)
+
+
+FOLD_FROM, FOLD_TO = _folding_table()
 
 
 def fold_name(col: Column) -> Column:
-    """Upper-case, accents folded, punctuation dropped, spaces collapsed and trimmed."""
-    up = F.translate(F.upper(col), ACCENTED, PLAIN)
-    letters = F.regexp_replace(up, "[^A-Z0-9 ]", "")
+    """Upper-case, accents folded, punctuation dropped, spaces collapsed and trimmed.
+
+    Folding uses one ``translate`` table instead of Unicode case mapping, which is
+    several times cheaper per row; letters outside the table are dropped, as
+    any non-Latin letter would be after upper-casing too.
+    """
+    folded = F.translate(col, FOLD_FROM, FOLD_TO)
+    letters = F.regexp_replace(folded, "[^A-Z0-9 ]", "")
     return F.trim(F.regexp_replace(letters, " +", " "))
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rostersnap.functions.snapshots import name_date, name_date_or_fail
+from rostersnap.sources.local import small_table
 
 MAX_SNAPSHOTS = 1_000_000
 
@@ -92,4 +93,4 @@ def snapshot_order(spark: SparkSession, snapshots: Sequence[Snapshot]) -> DataFr
     for i, s in enumerate(snapshots):
         nxt = snapshots[i + 1].name if i + 1 < len(snapshots) else None
         data.append((s.name, s.date, i, nxt))
-    return spark.createDataFrame(data, "snapshot_file string, snapshot_date date, seq int, next_file string")
+    return small_table(spark, data, "snapshot_file string, snapshot_date date, seq int, next_file string")

@@ -10,6 +10,7 @@ from rostersnap.operators import diff
 from rostersnap.operators.history import first_last_seen, validity_intervals
 from rostersnap.operators.snapshots import by_name, newest, rows_of, snapshot_order, stored_snapshots
 from rostersnap.plans.inputs import NAME_COL, SNAPSHOT_PREFIX, exclusion_rows, raw_fields, valid_npi
+from rostersnap.sources.local import small_table
 
 
 def snapshot_diff_latest(spark: SparkSession, tables_dir: str, prefix: str = SNAPSHOT_PREFIX) -> DataFrame:
@@ -27,9 +28,8 @@ def snapshot_change_counts(spark: SparkSession, tables_dir: str, prefix: str = S
     snaps = stored_snapshots(rows, prefix)
     order = snapshot_order(spark, snaps)
     counts = diff.change_counts(rows, order, raw_fields(rows), NAME_COL)
-    previous = spark.createDataFrame(
-        [(b.name, a.name) for a, b in zip(snaps, snaps[1:], strict=False)],
-        "snapshot_file string, previous_file string",
+    previous = small_table(
+        spark, [(b.name, a.name) for a, b in zip(snaps, snaps[1:], strict=False)], "snapshot_file string, previous_file string"
     )
     out = counts.join(F.broadcast(previous), "snapshot_file")
     return out.select("snapshot_file", "previous_file", "rows", "added", "removed")

@@ -26,6 +26,7 @@ from rostersnap.plans.ingest import ChosenSnapshot, landed_files, prepare_histor
 from rostersnap.sources import fs
 from rostersnap.sources.listing import landing_root, list_landing
 from rostersnap.sources.tables import upsert_history
+from rostersnap.sources.local import small_table
 
 LOG_SCHEMA = "snapshot_file string, snapshot_date date, total_bytes bigint, last_modified timestamp, loaded_at timestamp"
 
@@ -33,7 +34,7 @@ LOG_SCHEMA = "snapshot_file string, snapshot_date date, total_bytes bigint, last
 def loaded_snapshots(spark: SparkSession, log_path: str) -> DataFrame:
     """The load log: one row per snapshot load that completed."""
     if not fs.exists(spark, log_path):
-        return spark.createDataFrame([], LOG_SCHEMA)
+        return small_table(spark, [], LOG_SCHEMA)
     return spark.read.schema(LOG_SCHEMA).parquet(log_path)
 
 
@@ -74,7 +75,7 @@ def record_loaded(spark: SparkSession, pending: Sequence[dict], log_path: str) -
     rows = [
         (p["snapshot_name"], p["snapshot_date"], p["total_bytes"], p["last_modified"], now) for p in pending
     ]
-    spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(log_path)
+    small_table(spark, rows, LOG_SCHEMA).write.mode("append").parquet(log_path)
 
 
 def incremental_ingest(

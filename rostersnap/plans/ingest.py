@@ -33,6 +33,7 @@ from rostersnap.sources.csv import cleaned_names, csv_string_scan, read_header
 from rostersnap.sources.dimension import AUTHORITY_COLUMNS, AUTHORITY_KEY
 from rostersnap.sources.listing import landing_root, list_landing
 from rostersnap.sources.tables import publish_table, read_published
+from rostersnap.sources.local import small_table
 
 
 class SnapshotError(ValueError):
@@ -153,6 +154,6 @@ def read_landed(
         raise SnapshotError("no snapshot to read")
     header = read_header(spark, snapshots[0].data_files[0], multiline)
     files = [(fs.uri_of(spark, f), s.name) for s in snapshots for f in s.data_files]
-    owners = spark.createDataFrame(files, f"_file string, {name_col} string")
+    owners = small_table(spark, files, f"_file string, {name_col} string")
     raw = csv_string_scan(spark, [f for s in snapshots for f in s.data_files], header, multiline, path_col="_file")
     return raw.join(F.broadcast(owners), "_file").select(name_col, *[F.col(f"`{c}`") for c in header])

@@ -15,6 +15,7 @@ from rostersnap.operators.lookup import check_lookup, lookup_enrich as enrich
 from rostersnap.operators.provenance import stamp_from_name
 from rostersnap.plans.inputs import NAME_COL, authorities, exclusion_rows, raw_fields
 from rostersnap.sources.dimension import AUTHORITY_COLUMNS, AUTHORITY_KEY
+from rostersnap.sources.local import small_table
 
 
 def authority_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -28,7 +29,7 @@ def normalize_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each raw header cell with its 1-based position and published name."""
     header = raw_fields(exclusion_rows(spark, tables_dir))
     rows = header_mapping(header)
-    return spark.createDataFrame(rows, "position int, raw_name string, clean_name string")
+    return small_table(spark, rows, "position int, raw_name string, clean_name string")
 
 
 def coerce_dates(spark: SparkSession, tables_dir: str) -> DataFrame:

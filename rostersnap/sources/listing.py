@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rostersnap.sources import fs
+from rostersnap.sources.local import small_table
 
 LISTING_SCHEMA = "path string, size_bytes bigint, modified_at timestamp"
 
@@ -17,7 +18,7 @@ def list_landing(spark: SparkSession, root: str) -> DataFrame:
     """Every object stored under ``root`` (recursively, hidden and empty ones included)."""
     entries = fs.list_files(spark, root)
     rows = [(e.path, e.size_bytes, e.modified_at) for e in entries]
-    return spark.createDataFrame(rows, LISTING_SCHEMA)
+    return small_table(spark, rows, LISTING_SCHEMA)
 
 
 def landing_root(spark: SparkSession, root: str) -> str:

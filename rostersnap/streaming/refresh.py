@@ -30,6 +30,7 @@ from rostersnap.plans.ingest import ChosenSnapshot, enrich_and_stamp, landed_fil
 from rostersnap.sources import fs
 from rostersnap.sources.listing import landing_root
 from rostersnap.sources.tables import publish_table
+from rostersnap.sources.local import small_table
 
 ARRIVAL_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 PUBLISH_LOG_SCHEMA = "batch_id bigint, snapshot_name string, snapshot_date date"
@@ -80,7 +81,7 @@ def start_refresh(
             return
         rows = read_snapshot(spark, ChosenSnapshot(name, day, files))
         publish_table(enrich_and_stamp(clean_roster(rows, date_columns), dim, day), table)
-        spark.createDataFrame([(batch_id, name, day)], PUBLISH_LOG_SCHEMA).write.mode("append").parquet(log_path)
+        small_table(spark, [(batch_id, name, day)], PUBLISH_LOG_SCHEMA).write.mode("append").parquet(log_path)
 
     arrivals = (
         spark.readStream.format("binaryFile")
