@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rostersnap.functions.names import authority_key
+
 MAX_BROADCAST_ROWS = 100_000
 
 
@@ -22,6 +24,11 @@ class LookupKeyError(ValueError):
     """The lookup table holds a key more than once."""
 
 
+def derive_key(df: DataFrame, source: str, target: str) -> DataFrame:
+    """Add ``target``: the authority-style join key of ``source`` (ASCII letters and digits, case kept)."""
+    return df.withColumn(target, authority_key(f"`{source}`"))
+
+
 def check_lookup(dim: DataFrame, key: str) -> int:
     """Number of lookup rows; fails naming a repeated key. One small aggregate job."""
     stats = (

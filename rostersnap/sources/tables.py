@@ -60,28 +60,32 @@ def _columns(schema: T.StructType) -> list[tuple[str, str]]:
     return [(f.name, f.dataType.simpleString()) for f in schema.fields]
 
 
-def publish_table(df: DataFrame, path: str) -> str:
-    """Replace all rows of the published table at ``path`` with ``df``; returns the new version."""
+def publish_table(df: DataFrame, path: str, format: str = "parquet") -> str:
+    """Replace all rows of the published table at ``path`` with ``df``; returns the new version.
+
+    ``format`` is any file format the session can write and read back (Parquet
+    by default, or ORC); versions of one table must all use the same format.
+    """
     spark = df.sparkSession
     current = current_version(spark, path)
     if current is not None:
-        old = _columns(spark.read.parquet(current).schema)
+        old = _columns(spark.read.format(format).load(current).schema)
         new = _columns(df.schema)
         if old != new:
             raise SchemaDriftError(f"columns differ from the published table at {path}: {old} != {new}")
     versions = _versions(spark, path)
     number = (versions[-1][0] + 1) if versions else 1
     target = _version_path(path, number)
-    df.write.mode("errorifexists").parquet(target)
+    df.write.mode("errorifexists").format(format).save(target)
     return target
 
 
-def read_published(spark: SparkSession, path: str) -> DataFrame:
+def read_published(spark: SparkSession, path: str, format: str = "parquet") -> DataFrame:
     """The current version of a published table."""
     current = current_version(spark, path)
     if current is None:
         raise FileNotFoundError(f"nothing has been published at {path}")
-    return spark.read.parquet(current)
+    return spark.read.format(format).load(current)
 
 
 @contextlib.contextmanager
