@@ -95,8 +95,6 @@ def publish_exclusions_table(
     return read_published(spark, table)
 
 
-HISTORY_COLUMNS_FIRST = (NAME_COL,)
-
 
 def history_rows(spark: SparkSession, tables_dir: str, prefix: str = SNAPSHOT_PREFIX) -> DataFrame:
     """Every row of every dated snapshot, cleaned, enriched and stamped with its own date."""
