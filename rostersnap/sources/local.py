@@ -22,9 +22,16 @@ def _columns(ddl: str) -> list[tuple[str, str]]:
     return out
 
 
+# Above this many rows a literal plan gets slow to analyse; such tables are
+# distributed from the driver instead.
+LITERAL_ROWS = 2_000
+
+
 def small_table(spark: SparkSession, rows: Sequence[Sequence], ddl: str) -> DataFrame:
     """A DataFrame of ``rows`` with columns ``ddl`` (``"name type, ..."``, flat types only)."""
     cols = _columns(ddl)
+    if len(rows) > LITERAL_ROWS:
+        return spark.createDataFrame([tuple(r) for r in rows], ddl)
     if not rows:
         return spark.range(0).select(*[F.lit(None).cast(t).alias(n) for n, t in cols])
     structs = [

@@ -82,3 +82,18 @@ def test_publish_in_another_format(spark, scratch):
     table = f"{scratch}/published_orc"
     publish_table(spark.range(3).select(F.col("id").cast("string").alias("a")), table, format="orc")
     assert read_published(spark, table, format="orc").count() == 3
+
+
+def test_small_tables_keep_types_and_values_at_any_size(spark):
+    from rostersnap.sources.local import LITERAL_ROWS, small_table
+
+    ddl = "name string, n bigint, day date, at timestamp"
+    when = dt.datetime(2024, 1, 2, 3, 4, 5, tzinfo=dt.UTC)
+    for size in (0, 3, LITERAL_ROWS + 5):
+        rows = [(f"r{i}", i, dt.date(2024, 1, 1), when) for i in range(size)]
+        df = small_table(spark, rows, ddl)
+        assert df.dtypes == [("name", "string"), ("n", "bigint"), ("day", "date"), ("at", "timestamp")]
+        assert df.count() == size
+        if size:
+            first = df.orderBy("n").first()
+            assert (first["name"], first["day"]) == ("r0", dt.date(2024, 1, 1))
