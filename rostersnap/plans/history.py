@@ -60,7 +60,9 @@ def dropped_npis_latest(
     old_name, new_name = by_name(snaps, old).name, newest(snaps).name
     before = rows_of(rows, old_name).filter(valid_npi())
     counts = before.groupBy(F.col("NPI").alias("npi")).agg(F.count(F.lit(1)).cast("bigint").alias("old_rows"))
-    after = rows_of(rows, new_name).select(F.col("NPI").alias("npi"))
+    # The "no number" values are dropped on both sides before the join, so the
+    # hot key never reaches a shuffle; the newest side is reduced to distinct numbers.
+    after = rows_of(rows, new_name).filter(valid_npi()).select(F.col("NPI").alias("npi")).distinct()
     return counts.join(after, "npi", "left_anti")
 
 
