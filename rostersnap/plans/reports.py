@@ -118,3 +118,25 @@ def reinstated_still_listed(spark: SparkSession, tables_dir: str, prefix: str =
     )
     dated = per.withColumn("snapshot_date", name_date(NAME_COL)).filter(F.col("snapshot_date").isNotNull())
     return dated.select(NAME_COL, "snapshot_date", "rows", "reinstated_rows", "scheduled_rows")
+
+
+def exclusions_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of the newest snapshot per state, with lower-case and padded codes folded together.
+
+    ``state`` is the stored code trimmed of spaces and upper-cased (null read as
+    ``''``); ``raw_variants`` counts the distinct stored spellings behind it and
+    ``distinct_npis`` the distinct provider numbers other than the "none" values.
+    Rows are first reduced per (raw code, provider number), combined map-side,
+    so the states that hold most rows cost no more than the others.
+    """
+    rows = blank_nulls(newest_rows(spark, tables_dir).select(F.col("STATE").alias("_raw"), "NPI"))
+    pairs = rows.groupBy("_raw", "NPI").agg(F.count(F.lit(1)).alias("_n"))
+    folded = pairs.withColumn("_code", F.upper(F.trim(F.col("_raw"))))
+    per_npi = folded.groupBy("_code", "NPI").agg(F.sum("_n").alias("_n"))
+    totals = per_npi.groupBy("_code").agg(
+        F.sum("_n").cast("bigint").alias("rows"),
+        F.count_if(~F.col("NPI").isin(*NO_NPI)).cast("bigint").alias("distinct_npis"),
+    )
+    variants = folded.groupBy("_code").agg(F.countDistinct("_raw").cast("bigint").alias("raw_variants"))
+    joined = totals.join(variants, "_code")
+    return joined.select(F.col("_code").alias("state"), "rows", "raw_variants", "distinct_npis")
