@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 from rostersnap.operators import quality
 from rostersnap.operators.dates import DEFAULT_DATE_COLUMNS, PARITY_DATE_COLUMNS
 from rostersnap.operators.snapshots import by_name, newest, newest_on_or_before, rows_of, stored_snapshots
-from rostersnap.plans.ingest import ingest_latest, prepare_history, prepare_stored
+from rostersnap.plans.ingest import ingest_latest, landed_files, prepare_history, prepare_stored
 from rostersnap.plans.inputs import NAME_COL, SNAPSHOT_PREFIX, authorities, exclusion_rows, raw_fields
-from rostersnap.sources import fs
 from rostersnap.sources.csv import csv_string_scan as scan
-from rostersnap.sources.dimension import AUTHORITY_KEY
 from rostersnap.sources.csv import read_header
+from rostersnap.sources.dimension import AUTHORITY_KEY
 from rostersnap.sources.landing import land_snapshots as land
 from rostersnap.sources.landing import landed_row_counts
 from rostersnap.sources.tables import publish_table, read_history, read_published, upsert_history
@@ -51,21 +50,17 @@ def land_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landed_row_counts(spark, root, names, raw_fields(rows))
 
 
-def _landed_files(spark: SparkSession, folder: str) -> list[str]:
-    return sorted(e.path for e in fs.list_files(spark, folder) if e.size_bytes > 0 and "/_" not in e.path and "/." not in e.path)
-
-
 def csv_string_scan(spark: SparkSession, tables_dir: str, name: str = "excl_r_20241215.csv") -> DataFrame:
     """Land one stored snapshot, then read it back with every field as text."""
     rows = exclusion_rows(spark, tables_dir)
     root = f"{new_work_dir(spark, 'scan')}/landing"
     land(rows_of(rows, name), root, NAME_COL)
-    files = _landed_files(spark, f"{root}/{name}")
+    files = landed_files(spark, root, name)
     header = read_header(spark, files[0])
     return scan(spark, files, header)
 
 
-def _ingest_all(spark: SparkSession, tables_dir: str, date_columns, prefix: str) -> DataFrame:
+def _ingest_all(spark: SparkSession, tables_dir: str, date_columns: tuple[str, ...], prefix: str) -> DataFrame:
     work = new_work_dir(spark, "ingest")
     land(exclusion_rows(spark, tables_dir), f"{work}/landing", NAME_COL)
     return ingest_latest(
