@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs, as DuckDB queries over the input tables.
+"""Expected-result SQL for the jobs, as DuckDB queries over the input tables.
 
 Each job whose result can be stated exactly has a ``<job>.sql`` file beside
 this module, written against views named like the input tables

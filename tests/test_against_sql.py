@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same rows as DuckDB, on the regular and the odd tables."""
+"""Every job with expected-result SQL returns the same rows as DuckDB, on the regular and the odd tables."""
 
 import pytest
 
@@ -16,7 +16,7 @@ def _job(name):
 
 
 @pytest.mark.parametrize("name", oracles.oracle_names())
-def test_job_matches_reference_sql(spark, tables, name):
+def test_job_matches_expected_sql(spark, tables, name):
     assert_same(_job(name)(spark, tables), tables, oracles.oracle_sql(name))
 
 
@@ -26,5 +26,5 @@ def test_job_matches_reference_sql(spark, tables, name):
      "snapshot_change_counts", "snapshot_diff_latest", "quarantine_invalid_rows", "coerce_dates",
      "exclusions_by_authority", "ingest_latest_exclusions"],
 )
-def test_job_matches_reference_sql_on_odd_rows(spark, odd_tables, name):
+def test_job_matches_expected_sql_on_odd_rows(spark, odd_tables, name):
     assert_same(_job(name)(spark, odd_tables), odd_tables, oracles.oracle_sql(name))
