@@ -23,17 +23,20 @@ def validity_intervals(
 
     ``order`` is the small snapshot table ``(snapshot_file, snapshot_date, seq)``.
     Runs are found as gaps and islands: within one tuple, ``seq`` minus its rank
-    is constant along a run. Rows are shuffled once, by tuple; the window then
-    holds one tuple's sightings, at most one per snapshot, however skewed any
-    single column is. ``valid_to`` is the date of the first snapshot after the
-    run, null when the run reaches the last snapshot.
+    is constant along a run. Rows are shuffled once, by a 64-bit hash of the
+    tuple; the window then holds one tuple's sightings, at most one per
+    snapshot, however skewed any single column is. The hash leads the window's
+    keys (the exact fields follow it), so sorting compares one number instead
+    of every text column. ``valid_to`` is the date of the first snapshot after
+    the run, null when the run reaches the last snapshot.
     """
     seqs = F.broadcast(order.select(F.col("snapshot_file").alias("_f"), "seq"))
     tagged = rows.join(seqs, F.col(name_col) == F.col("_f"))
     blanked = blank_nulls(tagged.select(*_cols(fields), "seq"), fields)
-    present = blanked.repartition(*_cols(fields)).distinct()
-    run = F.col("seq") - F.row_number().over(Window.partitionBy(*_cols(fields)).orderBy("seq"))
-    runs = present.withColumn("_run", run).groupBy(*fields, "_run").agg(
+    hashed = blanked.withColumn("_h", F.xxhash64(*_cols(fields)))
+    present = hashed.repartition("_h").distinct()
+    run = F.col("seq") - F.row_number().over(Window.partitionBy("_h", *_cols(fields)).orderBy("seq"))
+    runs = present.withColumn("_run", run).groupBy("_h", *fields, "_run").agg(
         F.min("seq").alias("_first"), F.max("seq").alias("_last"), F.count(F.lit(1)).alias("snapshots")
     )
     dates = F.broadcast(order.select(F.col("seq").alias("_s"), F.col("snapshot_date").alias("_d")))
@@ -56,7 +59,9 @@ def merge_snapshot_into_intervals(
     open_runs = intervals.filter(F.col("valid_to").isNull()).withColumn("_open", F.lit(True))
     listed = blank_nulls(snapshot_rows.select(*_cols(fields)), fields).distinct().withColumn("_listed", F.lit(True))
     day = F.lit(snapshot_date).cast("date")
-    both = open_runs.join(listed, list(fields), "full_outer")
+    keyed_open = open_runs.withColumn("_h", F.xxhash64(*_cols(fields)))
+    keyed_listed = listed.withColumn("_h", F.xxhash64(*_cols(fields)))
+    both = keyed_open.join(keyed_listed, ["_h", *fields], "full_outer")
     merged = both.select(
         *_cols(fields),
         F.when(F.col("_open").isNull(), day).otherwise(F.col("valid_from")).alias("valid_from"),
