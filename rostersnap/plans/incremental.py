@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from rostersnap.operators.catalog import snapshot_catalog
 from rostersnap.operators.dates import DEFAULT_DATE_COLUMNS
-from rostersnap.plans.ingest import ChosenSnapshot, landed_files, prepare_history, read_landed
+from rostersnap.plans.ingest import ChosenSnapshot, prepare_history, read_landed
+from rostersnap.sources.landing import landed_files
 from rostersnap.sources import fs
 from rostersnap.sources.listing import landing_root, list_landing
 from rostersnap.sources.tables import upsert_history

@@ -31,6 +31,7 @@ from rostersnap.operators.provenance import stamp_from_name, stamp_provenance
 from rostersnap.sources import fs
 from rostersnap.sources.csv import cleaned_names, csv_string_scan, read_header
 from rostersnap.sources.dimension import AUTHORITY_COLUMNS, AUTHORITY_KEY
+from rostersnap.sources.landing import landed_files
 from rostersnap.sources.listing import landing_root, list_landing
 from rostersnap.sources.tables import publish_table, read_published
 from rostersnap.sources.local import small_table
@@ -47,21 +48,6 @@ class ChosenSnapshot:
     data_files: list[str]
 
 
-def _is_hidden(part: str) -> bool:
-    return part.startswith(("_", "."))
-
-
-def landed_files(spark: SparkSession, root: str, name: str) -> list[str]:
-    """Readable data files of one landed snapshot: non-empty, not hidden, in name order."""
-    base = landing_root(spark, root) + name
-    out = []
-    for e in fs.list_files(spark, base):
-        inner = e.path[len(base):].split("/")[1:]
-        if e.size_bytes > 0 and not any(_is_hidden(p) for p in inner):
-            out.append(e.path)
-    return sorted(out)
-
-
 def choose_latest(spark: SparkSession, root: str, prefix: str) -> ChosenSnapshot:
     """The newest snapshot under ``root`` for ``prefix``, with its readable data files."""
     catalog = snapshot_catalog(list_landing(spark, root), landing_root(spark, root), prefix)

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from rostersnap.operators import quality
 from rostersnap.operators.dates import DEFAULT_DATE_COLUMNS, PARITY_DATE_COLUMNS
 from rostersnap.operators.snapshots import by_name, newest, newest_on_or_before, rows_of, stored_snapshots
-from rostersnap.plans.ingest import ingest_latest, landed_files, prepare_history, prepare_stored
+from rostersnap.plans.ingest import ingest_latest, prepare_history, prepare_stored
 from rostersnap.plans.inputs import NAME_COL, SNAPSHOT_PREFIX, authorities, exclusion_rows, raw_fields
 from rostersnap.sources.csv import csv_string_scan as scan
 from rostersnap.sources.csv import read_header
 from rostersnap.sources.dimension import AUTHORITY_KEY
 from rostersnap.sources.landing import land_snapshots as land
+from rostersnap.sources.landing import landed_files
 from rostersnap.sources.landing import landed_row_counts
 from rostersnap.sources.tables import publish_table, read_history, read_published, upsert_history
 from rostersnap.sources.workspace import new_work_dir

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from rostersnap.sources import fs
 from rostersnap.sources.csv import READ_OPTIONS, string_schema, write_csv
+from rostersnap.sources.local import small_table
 
 
 def dated_name(prefix: str, day: dt.date | None = None, extension: str = "csv") -> str:
@@ -80,20 +81,37 @@ def land_snapshots(
     return sorted(names)
 
 
+def _is_hidden(part: str) -> bool:
+    return part.startswith(("_", "."))
+
+
+def landed_files(spark: SparkSession, root: str, name: str) -> list[str]:
+    """Readable data files of one landed snapshot: non-empty, not hidden, in name order."""
+    base = fs.qualify(spark, root).rstrip("/") + "/" + name
+    out = []
+    for e in fs.list_files(spark, base):
+        inner = e.path[len(base):].split("/")[1:]
+        if e.size_bytes > 0 and not any(_is_hidden(p) for p in inner):
+            out.append(e.path)
+    return sorted(out)
+
+
 def landed_row_counts(spark: SparkSession, root: str, names: Sequence[str], header: Sequence[str]) -> DataFrame:
-    """Data rows read back from each landed snapshot, in one scan over all of them."""
-    root = root.rstrip("/")
-    qualified = fs.qualify(spark, root).rstrip("/") + "/"
-    paths = [f"{root}/{n}" for n in names]
+    """Data rows read back from each landed snapshot, in one scan over all of them.
+
+    Each row's snapshot comes from its source file through a small broadcast
+    table of the listed files, so names with any characters map back exactly.
+    """
+    files = [(f, n) for n in names for f in landed_files(spark, root, n)]
+    owners = small_table(spark, [(fs.uri_of(spark, f), n) for f, n in files], "_file string, snapshot_file string")
     df = (
         spark.read.options(**READ_OPTIONS)
         .option("multiLine", "true")
         .schema(string_schema(header))
-        .csv(paths)
-        .select(F.col("_metadata.file_path").alias("_path"))
+        .csv([f for f, _ in files])
+        .select(F.col("_metadata.file_path").alias("_file"))
     )
-    rel = F.expr(f"substring(_path, {len(qualified) + 1})")
-    return (
-        df.groupBy(F.substring_index(rel, "/", 1).alias("snapshot_file"))
-        .agg(F.count(F.lit(1)).alias("row_count"))
+    counted = df.join(F.broadcast(owners), "_file").groupBy("snapshot_file").agg(F.count(F.lit(1)).alias("row_count"))
+    return F.broadcast(owners.select("snapshot_file").distinct()).join(counted, "snapshot_file", "left").select(
+        "snapshot_file", F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint").alias("row_count")
     )

@@ -26,7 +26,8 @@ from pyspark.sql.streaming import StreamingQuery
 from rostersnap.functions.snapshots import name_date
 from rostersnap.operators.clean import clean_roster
 from rostersnap.operators.dates import DEFAULT_DATE_COLUMNS
-from rostersnap.plans.ingest import ChosenSnapshot, enrich_and_stamp, landed_files, read_snapshot
+from rostersnap.plans.ingest import ChosenSnapshot, enrich_and_stamp, read_snapshot
+from rostersnap.sources.landing import landed_files
 from rostersnap.sources import fs
 from rostersnap.sources.listing import landing_root
 from rostersnap.sources.tables import publish_table

@@ -70,3 +70,18 @@ def test_landing_replaces_same_name_and_keeps_others(spark, scratch):
     assert counts == {"s_2024010a.csv": 1, "s_2024010b.csv": 1}
     names = sorted(n for n, _ in fs.list_children(spark, root))
     assert names == ["s_2024010a.csv", "s_2024010b.csv"]
+
+
+def test_names_with_spaces_and_plus_signs_land_count_and_ingest(spark, scratch):
+    from rostersnap.plans.ingest import choose_latest
+
+    root = f"{scratch}/land ing"
+    rows = spark.createDataFrame(
+        [("excl a+b_20240101.csv", "x", "1"), ("excl a+b_20240101.csv", "y", "2"), ("excl%c_20240201.csv", "z", "3")],
+        "snapshot_file string, A string, B string",
+    )
+    names = land_snapshots(rows, root)
+    assert names == ["excl a+b_20240101.csv", "excl%c_20240201.csv"]
+    counts = dict(landed_row_counts(spark, root, names, ["A", "B"]).collect())
+    assert counts == {"excl a+b_20240101.csv": 2, "excl%c_20240201.csv": 1}
+    assert choose_latest(spark, root, "excl").name == "excl%c_20240201.csv"
