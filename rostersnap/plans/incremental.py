@@ -20,12 +20,10 @@ from pyspark.sql import SparkSession
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rostersnap.operators.catalog import snapshot_catalog
 from rostersnap.operators.dates import DEFAULT_DATE_COLUMNS
-from rostersnap.plans.ingest import ChosenSnapshot, prepare_history, read_landed
+from rostersnap.plans.ingest import ChosenSnapshot, landing_catalog, prepare_history, read_landed
 from rostersnap.sources.landing import landed_files
 from rostersnap.sources import fs
-from rostersnap.sources.listing import landing_root, list_landing
 from rostersnap.sources.tables import upsert_history
 from rostersnap.sources.local import small_table
 
@@ -41,7 +39,7 @@ def loaded_snapshots(spark: SparkSession, log_path: str) -> DataFrame:
 
 def pending_snapshots(spark: SparkSession, root: str, prefix: str, log_path: str) -> list[dict]:
     """Dated, non-empty landed snapshots not in the load log with the same size and write time."""
-    catalog = snapshot_catalog(list_landing(spark, root), landing_root(spark, root), prefix)
+    catalog = landing_catalog(spark, root, prefix)
     fresh = catalog.filter(F.col("total_bytes") > 0).join(
         loaded_snapshots(spark, log_path).select(
             F.col("snapshot_file").alias("snapshot_name"), "total_bytes", "last_modified"

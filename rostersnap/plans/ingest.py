@@ -48,10 +48,14 @@ class ChosenSnapshot:
     data_files: list[str]
 
 
+def landing_catalog(spark: SparkSession, root: str, prefix: str) -> DataFrame:
+    """Snapshots landed under ``root`` whose names start with ``prefix``, with their dates and sizes."""
+    return snapshot_catalog(list_landing(spark, root), landing_root(spark, root), prefix)
+
+
 def choose_latest(spark: SparkSession, root: str, prefix: str) -> ChosenSnapshot:
     """The newest snapshot under ``root`` for ``prefix``, with its readable data files."""
-    catalog = snapshot_catalog(list_landing(spark, root), landing_root(spark, root), prefix)
-    top = latest_snapshot(catalog).collect()
+    top = latest_snapshot(landing_catalog(spark, root, prefix)).collect()
     if not top:
         raise SnapshotError(f"no snapshot under {root} matches the prefix {prefix!r}")
     name, date = top[0]["snapshot_name"], top[0]["snapshot_date"]

@@ -40,6 +40,14 @@ def land_snapshot(df: DataFrame, root: str, name: str) -> str:
     return target
 
 
+def land_dated(df: DataFrame, root: str, prefix: str, as_of: dt.date | None = None) -> str:
+    """Store a snapshot as ``<root>/<prefix>_<yyyyMMdd>.csv`` dated ``as_of`` (today by default).
+
+    Landing twice on one day replaces that day's snapshot; other days are kept.
+    """
+    return land_snapshot(df, root, dated_name(prefix, as_of))
+
+
 def land_snapshots(
     rows: DataFrame,
     root: str,

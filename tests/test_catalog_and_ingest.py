@@ -118,3 +118,17 @@ def test_stopped_publish_leaves_previous_table_whole(spark, scratch):
     assert sorted(r["a"] for r in read_published(spark, table).collect()) == ["0", "1", "2"]
     publish_table(spark.range(1).select(F.col("id").cast("string").alias("a")), table)
     assert [r["a"] for r in read_published(spark, table).collect()] == ["0"]
+
+
+def test_dated_landing_replaces_the_same_day_and_keeps_others(spark, scratch):
+    from rostersnap.plans.ingest import landing_catalog
+    from rostersnap.sources.landing import land_dated
+
+    root = f"{scratch}/landing"
+    land_dated(_roster(spark, 3), root, "roster", dt.date(2024, 1, 15))
+    land_dated(_roster(spark, 5), root, "roster", dt.date(2024, 2, 15))
+    land_dated(_roster(spark, 1), root, "roster", dt.date(2024, 2, 15))
+    cat = {r["snapshot_name"]: r["snapshot_date"] for r in landing_catalog(spark, root, "roster").collect()}
+    assert cat == {"roster_20240115.csv": dt.date(2024, 1, 15), "roster_20240215.csv": dt.date(2024, 2, 15)}
+    dim = dimension_from_text(spark, AUTHORITIES)
+    assert ingest_latest(spark, root, "roster", dim).count() == 1
