@@ -47,3 +47,12 @@ def snapshot_listing_check(spark: SparkSession, tables_dir: str, prefix: str = S
     """Pre-run check of every landed entry: objects, bytes, last write, date and problem."""
     entries = listing(spark, tables_dir)
     return cat.listing_check(entries, listing_root(entries), prefix)
+
+
+# Jobs of this module that take (spark, tables_dir).
+JOBS = (
+    "snapshot_catalog",
+    "latest_snapshot",
+    "latest_snapshot_as_of",
+    "snapshot_listing_check",
+)

@@ -98,3 +98,14 @@ def listing_lag_report(spark: SparkSession, tables_dir: str, prefix: str = SNAPS
         F.max("_lag").alias("max_lag_days"),
         F.avg("_lag").alias("avg_lag_days"),
     )
+
+
+# Jobs of this module that take (spark, tables_dir).
+JOBS = (
+    "snapshot_diff_latest",
+    "snapshot_change_counts",
+    "row_validity_intervals",
+    "npi_first_last_seen",
+    "dropped_npis_latest",
+    "listing_lag_report",
+)

@@ -130,3 +130,17 @@ def quarantine_invalid_rows(spark: SparkSession, tables_dir: str, prefix: str =
     if published + quarantined.count() != top.rows:
         raise RuntimeError(f"published and quarantined rows do not add up to the {top.rows} rows of {top.name}")
     return quarantined
+
+
+# Jobs of this module that take (spark, tables_dir).
+JOBS = (
+    "clean_latest_snapshot",
+    "exclusions_as_of_date",
+    "land_snapshots",
+    "csv_string_scan",
+    "ingest_latest_exclusions",
+    "ingest_latest_exclusions_parity",
+    "publish_exclusions_table",
+    "snapshot_history_backfill",
+    "quarantine_invalid_rows",
+)

@@ -46,3 +46,9 @@ def stable_record_ids(spark: SparkSession, tables_dir: str, prefix: str = SNAPSH
     )
     sizes = labelled.groupBy("record_id").agg(F.count(F.lit(1)).cast("bigint").alias("record_rows"))
     return labelled.join(sizes, "record_id").select(*fields, "record_id", "record_rows")
+
+
+# Jobs of this module that take (spark, tables_dir).
+JOBS = (
+    "stable_record_ids",
+)

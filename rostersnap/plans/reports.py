@@ -140,3 +140,19 @@ def exclusions_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     variants = folded.groupBy("_code").agg(F.countDistinct("_raw").cast("bigint").alias("raw_variants"))
     joined = totals.join(variants, "_code")
     return joined.select(F.col("_code").alias("state"), "rows", "raw_variants", "distinct_npis")
+
+
+# Jobs of this module that take (spark, tables_dir).
+JOBS = (
+    "rows_per_snapshot",
+    "duplicate_row_report",
+    "enrichment_match_report",
+    "date_quality_report",
+    "exclusions_by_authority",
+    "exclusions_by_year",
+    "waiver_state_audit",
+    "approx_distinct_npis_per_snapshot",
+    "approx_exclusion_age_quantiles",
+    "reinstated_still_listed",
+    "exclusions_by_state",
+)

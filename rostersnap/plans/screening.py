@@ -14,3 +14,9 @@ def fuzzy_name_screening(spark: SparkSession, tables_dir: str, prefix: str = SNA
     accent, case, spacing, punctuation and small spelling differences."""
     rows = exclusion_rows(spark, tables_dir).filter(F.col(NAME_COL).startswith(prefix))
     return screen_parties(party_names(rows))
+
+
+# Jobs of this module that take (spark, tables_dir).
+JOBS = (
+    "fuzzy_name_screening",
+)

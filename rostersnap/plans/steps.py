@@ -49,3 +49,11 @@ def stamp_provenance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stamp_from_name(exclusion_rows(spark, tables_dir), NAME_COL)
 
 
+# Jobs of this module that take (spark, tables_dir).
+JOBS = (
+    "authority_dimension",
+    "normalize_headers",
+    "coerce_dates",
+    "lookup_enrich",
+    "stamp_provenance",
+)
