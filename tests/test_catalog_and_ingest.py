@@ -132,3 +132,22 @@ def test_dated_landing_replaces_the_same_day_and_keeps_others(spark, scratch):
     assert cat == {"roster_20240115.csv": dt.date(2024, 1, 15), "roster_20240215.csv": dt.date(2024, 2, 15)}
     dim = dimension_from_text(spark, AUTHORITIES)
     assert ingest_latest(spark, root, "roster", dim).count() == 1
+
+
+def test_a_plain_csv_file_is_a_snapshot_too(spark, scratch):
+    import os
+
+    root = f"{scratch}/landing"
+    land_snapshot(_roster(spark, 4), root, "roster_20240115.csv")
+    os.makedirs(root, exist_ok=True)
+    # A made-up delivered file with a quoted comma, a doubled quote and a blank date.
+    with open(f"{root}/roster_20240201.csv", "w", encoding="utf-8") as fh:
+        fh.write('Record ID,EXCLTYPE,DOB,EXCLDATE,REINDATE,WAIVERDATE,WVRSTATE\n')
+        fh.write('0000000007,1128a1,,20200101,00000000,00000000,TX\n')
+        fh.write('"0000000008","1128b1","19800101","2020""01",00000000,00000000,""\n')
+    out = ingest_latest(spark, root, "roster", dimension_from_text(spark, AUTHORITIES))
+    got = {r["record_id"]: r for r in out.collect()}
+    assert set(got) == {"0000000007", "0000000008"}
+    assert got["0000000007"]["ssa_num"] == "1128(a)(1)" and got["0000000007"]["dob"] is None
+    assert got["0000000008"]["excldate"] is None and got["0000000008"]["wvrstate"] == ""
+    assert got["0000000008"]["dob"] == dt.date(1980, 1, 1)
