@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rostersnap.functions.dates import compact_date
@@ -100,8 +100,35 @@ def listing_lag_report(spark: SparkSession, tables_dir: str, prefix: str = SNAPS
     )
 
 
+
+def authority_changes(spark: SparkSession, tables_dir: str, prefix: str = SNAPSHOT_PREFIX) -> DataFrame:
+    """Provider numbers whose authority keys changed from the previous snapshot listing them.
+
+    Per (provider number, snapshot) the distinct authority keys (as stored, null
+    read as ``''``) are gathered, sorted; the set is small, since it holds one
+    provider's keys in one file, and the "no number" values are left out so no
+    hot key is gathered. A window per provider number, holding at most one row
+    per snapshot, compares each listing with the one before it.
+    """
+    rows = exclusion_rows(spark, tables_dir)
+    snaps = stored_snapshots(rows, prefix)
+    order = F.broadcast(snapshot_order(spark, snaps).select(F.col("snapshot_file").alias("_f"), "seq"))
+    listed = rows.filter(valid_npi()).select("NPI", F.coalesce("EXCLTYPE", F.lit("")).alias("_k"), F.col(NAME_COL))
+    tagged = listed.join(order, F.col(NAME_COL) == F.col("_f"))
+    keys = tagged.groupBy("NPI", "_f", "seq").agg(F.sort_array(F.collect_set("_k")).alias("new_keys"))
+    w = Window.partitionBy("NPI").orderBy("seq")
+    paired = keys.select(
+        F.col("NPI").alias("npi"),
+        F.col("_f").alias("snapshot_file"),
+        F.lag("_f").over(w).alias("previous_file"),
+        F.lag("new_keys").over(w).alias("old_keys"),
+        "new_keys",
+    )
+    return paired.filter(F.col("previous_file").isNotNull() & (F.col("old_keys") != F.col("new_keys")))
+
 # Jobs of this module that take (spark, tables_dir).
 JOBS = (
+    "authority_changes",
     "snapshot_diff_latest",
     "snapshot_change_counts",
     "row_validity_intervals",
