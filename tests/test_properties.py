@@ -85,15 +85,19 @@ def test_publish_in_another_format(spark, scratch):
 
 
 def test_small_tables_keep_types_and_values_at_any_size(spark):
-    from rostersnap.sources.local import LITERAL_ROWS, small_table
+    from rostersnap.sources.local import INLINE_ROWS, small_table
 
     ddl = "name string, n bigint, day date, at timestamp"
     when = dt.datetime(2024, 1, 2, 3, 4, 5, tzinfo=dt.UTC)
-    for size in (0, 3, LITERAL_ROWS + 5):
+    for size in (0, 3, 1_000, INLINE_ROWS + 5):
         rows = [(f"r{i}", i, dt.date(2024, 1, 1), when) for i in range(size)]
         df = small_table(spark, rows, ddl)
         assert df.dtypes == [("name", "string"), ("n", "bigint"), ("day", "date"), ("at", "timestamp")]
         assert df.count() == size
         if size:
             first = df.orderBy("n").first()
-            assert (first["name"], first["day"]) == ("r0", dt.date(2024, 1, 1))
+            assert (first["name"], first["day"], first["at"]) == ("r0", dt.date(2024, 1, 1), dt.datetime(2024, 1, 2, 3, 4, 5))
+    # Made-up awkward metadata values: quotes, line breaks, accents, microseconds, a null.
+    odd = [('a "q"\n,é', 2**62, None, dt.datetime(2024, 1, 2, 3, 4, 5, 123456, tzinfo=dt.UTC))]
+    got = small_table(spark, odd, ddl).first()
+    assert (got["name"], got["n"], got["day"], got["at"].microsecond) == ('a "q"\n,é', 2**62, None, 123456)
