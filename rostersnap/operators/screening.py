@@ -64,27 +64,35 @@ def allowed_distance(length: Column) -> Column:
 
 
 def party_names(rows: DataFrame) -> DataFrame:
-    """Distinct parties with folded keys: ``party_kind, lastname, firstname, busname, name_key, match_key, block_key, rows``."""
-    last = fold_name(F.coalesce(F.col("LASTNAME"), F.lit("")))
-    first = fold_name(F.coalesce(F.col("FIRSTNAME"), F.lit("")))
-    bus = fold_name(F.coalesce(F.col("BUSNAME"), F.lit("")))
+    """Distinct parties with folded keys: ``party_kind, lastname, firstname, busname, name_key, match_key, block_key, rows``.
+
+    Rows are first reduced to distinct (last, first, business) names with their
+    counts, combined map-side, so the string folding and phonetic coding run
+    once per distinct name rather than once per row.
+    """
+    names = rows.groupBy(
+        F.coalesce(F.col("LASTNAME"), F.lit("")).alias("lastname"),
+        F.coalesce(F.col("FIRSTNAME"), F.lit("")).alias("firstname"),
+        F.coalesce(F.col("BUSNAME"), F.lit("")).alias("busname"),
+    ).agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
+    last, first, bus = fold_name(F.col("lastname")), fold_name(F.col("firstname")), fold_name(F.col("busname"))
     person = last != ""
     name_key = F.when(person, F.concat_ws(" ", last, first)).otherwise(bus)
     block = F.when(person, F.concat(F.soundex(compact(last)), F.lit("|"), F.substring(first, 1, 1))).otherwise(
         F.concat(F.soundex(compact(bus)), F.lit("|"), F.substring(compact(bus), 1, 2))
     )
-    named = rows.select(
+    kind = F.when(person, F.lit("P:")).otherwise(F.lit("E:"))
+    keyed = names.select(
         F.when(person, F.lit("person")).otherwise(F.lit("entity")).alias("party_kind"),
-        F.coalesce(F.col("LASTNAME"), F.lit("")).alias("lastname"),
-        F.coalesce(F.col("FIRSTNAME"), F.lit("")).alias("firstname"),
-        F.coalesce(F.col("BUSNAME"), F.lit("")).alias("busname"),
+        "lastname",
+        "firstname",
+        "busname",
         name_key.alias("name_key"),
-        F.concat(F.when(person, F.lit("P:")).otherwise(F.lit("E:")), compact(name_key)).alias("match_key"),
-        F.concat(F.when(person, F.lit("P:")).otherwise(F.lit("E:")), block).alias("block_key"),
-    ).filter(F.col("name_key") != "")
-    return named.groupBy("party_kind", "lastname", "firstname", "busname", "name_key", "match_key", "block_key").agg(
-        F.count(F.lit(1)).cast("bigint").alias("rows")
+        F.concat(kind, compact(name_key)).alias("match_key"),
+        F.concat(kind, block).alias("block_key"),
+        "rows",
     )
+    return keyed.filter(F.col("name_key") != "")
 
 
 def block_representatives(parties: DataFrame) -> DataFrame:
