@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from rostersnap.functions.dates import compact_date
 from rostersnap.operators import diff
-from rostersnap.operators.history import first_last_seen, validity_intervals
+from rostersnap.operators.history import first_last_seen, merge_snapshot_into_intervals, validity_intervals
 from rostersnap.operators.snapshots import by_name, newest, rows_of, snapshot_order, stored_snapshots
 from rostersnap.plans.inputs import NAME_COL, SNAPSHOT_PREFIX, exclusion_rows, raw_fields, valid_npi
 from rostersnap.sources.local import small_table
+from rostersnap.sources.tables import publish_table, read_published
+from rostersnap.sources.workspace import new_work_dir
 
 
 def snapshot_diff_latest(spark: SparkSession, tables_dir: str, prefix: str = SNAPSHOT_PREFIX) -> DataFrame:
@@ -35,11 +37,33 @@ def snapshot_change_counts(spark: SparkSession, tables_dir: str, prefix: str = S
     return out.select("snapshot_file", "previous_file", "rows", "added", "removed")
 
 
+def merge_into_interval_table(
+    spark: SparkSession, table: str, snapshot_rows: DataFrame, snapshot_date, fields: list[str]
+) -> DataFrame:
+    """Fold the next snapshot into a published interval table, closing runs that end; returns the table."""
+    merged = merge_snapshot_into_intervals(read_published(spark, table), snapshot_rows, snapshot_date, fields)
+    publish_table(merged, table)
+    return read_published(spark, table)
+
+
 def row_validity_intervals(spark: SparkSession, tables_dir: str, prefix: str = SNAPSHOT_PREFIX) -> DataFrame:
-    """Each unbroken run of snapshots listing a distinct row, with its validity interval."""
+    """Each unbroken run of snapshots listing a distinct row, kept as a maintained interval table.
+
+    The interval table is built in one pass over every snapshot but the newest
+    (gaps and islands), published, and the newest snapshot is then merged into
+    it the way each new snapshot is merged as it arrives: runs it continues stay
+    open, runs it drops close at its date, and rows it adds open new runs.
+    """
     rows = exclusion_rows(spark, tables_dir)
-    order = snapshot_order(spark, stored_snapshots(rows, prefix))
-    return validity_intervals(rows, order, raw_fields(rows), NAME_COL)
+    snaps = stored_snapshots(rows, prefix)
+    fields = raw_fields(rows)
+    if len(snaps) < 2:
+        return validity_intervals(rows, snapshot_order(spark, snaps), fields, NAME_COL)
+    earlier, last = snaps[:-1], snaps[-1]
+    base = validity_intervals(rows_of(rows, [s.name for s in earlier]), snapshot_order(spark, earlier), fields, NAME_COL)
+    table = f"{new_work_dir(spark, 'intervals')}/intervals"
+    publish_table(base, table)
+    return merge_into_interval_table(spark, table, rows_of(rows, last.name).select(*fields), last.date, fields)
 
 
 def npi_first_last_seen(spark: SparkSession, tables_dir: str, prefix: str = SNAPSHOT_PREFIX) -> DataFrame:
