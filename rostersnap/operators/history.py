@@ -17,7 +17,11 @@ def _cols(names: Sequence[str]) -> list[F.Column]:
 
 
 def validity_intervals(
-    rows: DataFrame, order: DataFrame, fields: Sequence[str], name_col: str = "snapshot_file"
+    rows: DataFrame,
+    order: DataFrame,
+    fields: Sequence[str],
+    name_col: str = "snapshot_file",
+    closing_col: str | None = None,
 ) -> DataFrame:
     """Each maximal run of consecutive snapshots that lists a distinct row.
 
@@ -28,7 +32,8 @@ def validity_intervals(
     snapshot, however skewed any single column is. The hash leads the window's
     keys (the exact fields follow it), so sorting compares one number instead
     of every text column. ``valid_to`` is the date of the first snapshot after
-    the run, null when the run reaches the last snapshot.
+    the run, null when the run reaches the last snapshot. ``closing_col``, when
+    given, adds the name of that closing snapshot.
     """
     seqs = F.broadcast(order.select(F.col("snapshot_file").alias("_f"), "seq"))
     tagged = rows.join(seqs, F.col(name_col) == F.col("_f"))
@@ -39,11 +44,14 @@ def validity_intervals(
     runs = present.withColumn("_run", run).groupBy("_h", *fields, "_run").agg(
         F.min("seq").alias("_first"), F.max("seq").alias("_last"), F.count(F.lit(1)).alias("snapshots")
     )
-    dates = F.broadcast(order.select(F.col("seq").alias("_s"), F.col("snapshot_date").alias("_d")))
+    dates = F.broadcast(
+        order.select(F.col("seq").alias("_s"), F.col("snapshot_date").alias("_d"), F.col("snapshot_file").alias("_n"))
+    )
     starts = dates.select(F.col("_s").alias("_fs"), F.col("_d").alias("valid_from"))
-    ends = dates.select((F.col("_s") - 1).alias("_ls"), F.col("_d").alias("valid_to"))
+    ends = dates.select((F.col("_s") - 1).alias("_ls"), F.col("_d").alias("valid_to"), F.col("_n").alias("_closing"))
     out = runs.join(starts, F.col("_first") == F.col("_fs")).join(ends, F.col("_last") == F.col("_ls"), "left")
-    return out.select(*_cols(fields), "valid_from", "valid_to", F.col("snapshots").cast("bigint"))
+    extra = [F.col("_closing").alias(closing_col)] if closing_col else []
+    return out.select(*_cols(fields), "valid_from", "valid_to", F.col("snapshots").cast("bigint"), *extra)
 
 
 def merge_snapshot_into_intervals(

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from rostersnap.functions.dates import compact_date
 from rostersnap.operators import diff
 from rostersnap.operators.history import first_last_seen, merge_snapshot_into_intervals, validity_intervals
-from rostersnap.operators.snapshots import by_name, newest, rows_of, snapshot_order, stored_snapshots
+from rostersnap.operators.snapshots import Snapshot, by_name, newest, rows_of, snapshot_order, stored_snapshots
 from rostersnap.plans.inputs import NAME_COL, SNAPSHOT_PREFIX, exclusion_rows, raw_fields, valid_npi
 from rostersnap.sources.local import small_table
-from rostersnap.sources.tables import publish_table, read_published
+from rostersnap.sources.tables import session_conf
 from rostersnap.sources.workspace import new_work_dir
 
 
@@ -37,22 +37,59 @@ def snapshot_change_counts(spark: SparkSession, tables_dir: str, prefix: str = S
     return out.select("snapshot_file", "previous_file", "rows", "added", "removed")
 
 
+# Interval table layout: partitioned by the snapshot that closed each run
+# (null for runs still open); open runs also record the last snapshot merged.
+CLOSED_BY = "closed_by"
+THROUGH = "merged_through"
+
+
+def write_intervals(df: DataFrame, path: str) -> None:
+    """Write interval rows, replacing only the partitions they belong to."""
+    (
+        df.hint("rebalance", CLOSED_BY)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(CLOSED_BY)
+        .parquet(path)
+    )
+
+
+def read_intervals(spark: SparkSession, path: str) -> DataFrame:
+    """The interval table with its layout columns (``closed_by`` as text, null when open)."""
+    with session_conf(spark, "spark.sql.sources.partitionColumnTypeInference.enabled", "false"):
+        return spark.read.option("basePath", path).parquet(path)
+
+
 def merge_into_interval_table(
-    spark: SparkSession, table: str, snapshot_rows: DataFrame, snapshot_date, fields: list[str]
-) -> DataFrame:
-    """Fold the next snapshot into a published interval table, closing runs that end; returns the table."""
-    merged = merge_snapshot_into_intervals(read_published(spark, table), snapshot_rows, snapshot_date, fields)
-    publish_table(merged, table)
-    return read_published(spark, table)
+    spark: SparkSession, path: str, snapshot_rows: DataFrame, snapshot: Snapshot, fields: list[str]
+) -> bool:
+    """Fold the next snapshot into the interval table; returns False when it was already merged.
+
+    Only the open runs are read (the null partition) and only two partitions
+    are written: the new open runs and the runs this snapshot closed. Closed
+    history is never rewritten, and a rerun of the same merge changes nothing.
+    """
+    open_runs = read_intervals(spark, path).filter(F.col(CLOSED_BY).isNull())
+    through = {r[0] for r in open_runs.select(THROUGH).distinct().collect()}
+    if through == {snapshot.name}:
+        return False
+    merged = merge_snapshot_into_intervals(
+        open_runs.drop(CLOSED_BY, THROUGH), snapshot_rows, snapshot.date, fields
+    )
+    closing = F.when(F.col("valid_to").isNotNull(), F.lit(snapshot.name))
+    write_intervals(
+        merged.withColumn(CLOSED_BY, closing).withColumn(THROUGH, F.lit(snapshot.name)), path
+    )
+    return True
 
 
 def row_validity_intervals(spark: SparkSession, tables_dir: str, prefix: str = SNAPSHOT_PREFIX) -> DataFrame:
     """Each unbroken run of snapshots listing a distinct row, kept as a maintained interval table.
 
     The interval table is built in one pass over every snapshot but the newest
-    (gaps and islands), published, and the newest snapshot is then merged into
-    it the way each new snapshot is merged as it arrives: runs it continues stay
-    open, runs it drops close at its date, and rows it adds open new runs.
+    (gaps and islands) and the newest snapshot is then merged into it the way
+    each new snapshot is merged as it arrives: runs it continues stay open, runs
+    it drops close at its date, and rows it adds open new runs.
     """
     rows = exclusion_rows(spark, tables_dir)
     snaps = stored_snapshots(rows, prefix)
@@ -60,34 +97,13 @@ def row_validity_intervals(spark: SparkSession, tables_dir: str, prefix: str = S
     if len(snaps) < 2:
         return validity_intervals(rows, snapshot_order(spark, snaps), fields, NAME_COL)
     earlier, last = snaps[:-1], snaps[-1]
-    base = validity_intervals(rows_of(rows, [s.name for s in earlier]), snapshot_order(spark, earlier), fields, NAME_COL)
-    table = f"{new_work_dir(spark, 'intervals')}/intervals"
-    publish_table(base, table)
-    return merge_into_interval_table(spark, table, rows_of(rows, last.name).select(*fields), last.date, fields)
-
-
-def npi_first_last_seen(spark: SparkSession, tables_dir: str, prefix: str = SNAPSHOT_PREFIX) -> DataFrame:
-    """Per provider number: first and last snapshot date, snapshot count, and whether the newest lists it."""
-    rows = exclusion_rows(spark, tables_dir)
-    snaps = stored_snapshots(rows, prefix)
-    order = snapshot_order(spark, snaps)
-    seen = first_last_seen(rows.filter(valid_npi()), order, "NPI", newest(snaps).name, NAME_COL)
-    return seen.withColumnRenamed("NPI", "npi")
-
-
-def dropped_npis_latest(
-    spark: SparkSession, tables_dir: str, old: str = "excl_20241115.csv", prefix: str = SNAPSHOT_PREFIX
-) -> DataFrame:
-    """Provider numbers an older snapshot listed that the newest one no longer lists, with their old rows."""
-    rows = exclusion_rows(spark, tables_dir)
-    snaps = stored_snapshots(rows, prefix)
-    old_name, new_name = by_name(snaps, old).name, newest(snaps).name
-    before = rows_of(rows, old_name).filter(valid_npi())
-    counts = before.groupBy(F.col("NPI").alias("npi")).agg(F.count(F.lit(1)).cast("bigint").alias("old_rows"))
-    # The "no number" values are dropped on both sides before the join, so the
-    # hot key never reaches a shuffle; the newest side is reduced to distinct numbers.
-    after = rows_of(rows, new_name).filter(valid_npi()).select(F.col("NPI").alias("npi")).distinct()
-    return counts.join(after, "npi", "left_anti")
+    base = validity_intervals(
+        rows_of(rows, [s.name for s in earlier]), snapshot_order(spark, earlier), fields, NAME_COL, CLOSED_BY
+    )
+    path = f"{new_work_dir(spark, 'intervals')}/intervals"
+    write_intervals(base.withColumn(THROUGH, F.lit(earlier[-1].name)), path)
+    merge_into_interval_table(spark, path, rows_of(rows, last.name).select(*fields), last, fields)
+    return read_intervals(spark, path).select(*fields, "valid_from", "valid_to", "snapshots")
 
 
 # Days after the effective date within which a new exclusion counts as listed on time.

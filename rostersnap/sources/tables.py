@@ -89,7 +89,8 @@ def read_published(spark: SparkSession, path: str, format: str = "parquet") -> D
 
 
 @contextlib.contextmanager
-def _session_conf(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+def session_conf(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Set a session option for the duration of a block (such as resolving one read)."""
     old = spark.conf.get(key, None)
     spark.conf.set(key, value)
     try:
@@ -123,7 +124,7 @@ def read_history(spark: SparkSession, path: str, columns: list[str] | None = Non
     Partition type inference is switched off for the read so that a snapshot
     name that looks like a number keeps its exact text.
     """
-    with _session_conf(spark, "spark.sql.sources.partitionColumnTypeInference.enabled", "false"):
+    with session_conf(spark, "spark.sql.sources.partitionColumnTypeInference.enabled", "false"):
         df = spark.read.option("basePath", path).parquet(path)
     df = df.withColumn("snapshot_date", F.to_date("snapshot_date"))
     return df.select(*columns) if columns else df

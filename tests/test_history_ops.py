@@ -88,3 +88,24 @@ def test_quarantine_regenerates_every_extra_copy(spark):
     assert got == Counter({("1128a1", "20200101", ("duplicate",)): many - 1, ("nope", "20200101", ("unknown_excltype",)): 1,
                            ("1128a1", "2020", ("bad_excldate",)): 1})
     assert sorted(tuple(r) for r in clean.collect()) == [("1128a1", "20200101", ""), ("1128a1", "20200102", "")]
+
+
+def test_interval_table_merges_snapshot_by_snapshot_and_reruns_change_nothing(spark, scratch):
+    from rostersnap.plans.history import CLOSED_BY, THROUGH, merge_into_interval_table, read_intervals, write_intervals
+
+    rows = _rows(spark)
+    snaps = stored_snapshots(rows, "s")
+    fields = ["A", "B"]
+    path = f"{scratch}/intervals"
+    first = validity_intervals(rows.filter(F.col("snapshot_file") == snaps[0].name), snapshot_order(spark, snaps[:1]), fields, closing_col=CLOSED_BY)
+    write_intervals(first.withColumn(THROUGH, F.lit(snaps[0].name)), path)
+    for s in snaps[1:]:
+        part = rows.filter(F.col("snapshot_file") == s.name).select(*fields)
+        assert merge_into_interval_table(spark, path, part, s, fields)
+        assert not merge_into_interval_table(spark, path, part, s, fields)
+    cols = fields + list(INTERVAL_COLUMNS)
+    table = read_intervals(spark, path)
+    batch = validity_intervals(rows, snapshot_order(spark, snaps), fields)
+    assert Counter(map(tuple, table.select(cols).collect())) == Counter(map(tuple, batch.select(cols).collect()))
+    closers = {r[CLOSED_BY] for r in table.filter(F.col("valid_to").isNotNull()).collect()}
+    assert closers <= {s.name for s in snaps}
