@@ -190,8 +190,50 @@ def authority_changes(spark: SparkSession, tables_dir: str, prefix: str = SNAPSH
     )
     return paired.filter(F.col("previous_file").isNotNull() & (F.col("old_keys") != F.col("new_keys")))
 
+
+# Separator between fields when a name or an address is compared as one text (a control character
+# that stored values do not contain).
+FIELD_SEP = "\u001f"
+NAME_FIELDS = ("LASTNAME", "FIRSTNAME", "MIDNAME", "BUSNAME")
+ADDRESS_FIELDS = ("ADDRESS", "CITY", "STATE", "ZIP")
+
+
+def listing_changes(spark: SparkSession, tables_dir: str, prefix: str = SNAPSHOT_PREFIX) -> DataFrame:
+    """Provider numbers whose listed name or address differs from the previous snapshot listing them.
+
+    Per (provider number, snapshot) the distinct names and the distinct
+    addresses (fields exactly as stored, null read as ``''``) are gathered and
+    sorted; each set holds one provider's values in one file, and the "no
+    number" values are left out. A window per provider number, at most one row
+    per snapshot, compares each listing with the one before it.
+    """
+    rows = exclusion_rows(spark, tables_dir)
+    snaps = stored_snapshots(rows, prefix)
+    order = F.broadcast(snapshot_order(spark, snaps).select(F.col("snapshot_file").alias("_f"), "seq"))
+
+    def joined(cols: tuple[str, ...]) -> F.Column:
+        return F.concat_ws(FIELD_SEP, *[F.coalesce(F.col(c), F.lit("")) for c in cols])
+
+    listed = rows.filter(valid_npi()).select(
+        "NPI", joined(NAME_FIELDS).alias("_name"), joined(ADDRESS_FIELDS).alias("_addr"), F.col(NAME_COL)
+    )
+    tagged = listed.join(order, F.col(NAME_COL) == F.col("_f"))
+    sets = tagged.groupBy("NPI", "_f", "seq").agg(
+        F.sort_array(F.collect_set("_name")).alias("_names"), F.sort_array(F.collect_set("_addr")).alias("_addrs")
+    )
+    w = Window.partitionBy("NPI").orderBy("seq")
+    paired = sets.select(
+        F.col("NPI").alias("npi"),
+        F.col("_f").alias("snapshot_file"),
+        F.lag("_f").over(w).alias("previous_file"),
+        (F.lag("_names").over(w) != F.col("_names")).alias("name_changed"),
+        (F.lag("_addrs").over(w) != F.col("_addrs")).alias("address_changed"),
+    )
+    return paired.filter(F.col("previous_file").isNotNull() & (F.col("name_changed") | F.col("address_changed")))
+
 # Jobs of this module that take (spark, tables_dir).
 JOBS = (
+    "listing_changes",
     "authority_changes",
     "snapshot_diff_latest",
     "snapshot_change_counts",
