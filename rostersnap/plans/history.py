@@ -231,8 +231,45 @@ def listing_changes(spark: SparkSession, tables_dir: str, prefix: str = SNAPSHOT
     )
     return paired.filter(F.col("previous_file").isNotNull() & (F.col("name_changed") | F.col("address_changed")))
 
+
+def reinstatement_events(spark: SparkSession, tables_dir: str, prefix: str = SNAPSHOT_PREFIX) -> DataFrame:
+    """Each time a provider number leaves the list, with the reinstatement date its last listing carried.
+
+    A provider number leaves after a snapshot that lists it when the next
+    snapshot (in date-then-name order) does not. ``last_reindate`` is the
+    greatest valid reinstatement date on its rows in that last listing;
+    ``reinstated_by_removal`` says whether that date falls on or before the
+    date of the first snapshot without it. Rows are reduced to one per
+    (provider number, snapshot) before the per-provider window, which holds at
+    most one row per snapshot; the "no number" values are left out.
+    """
+    rows = exclusion_rows(spark, tables_dir)
+    snaps = stored_snapshots(rows, prefix)
+    order = snapshot_order(spark, snaps)
+    seqs = F.broadcast(order.select(F.col("snapshot_file").alias("_f"), "seq", F.col("snapshot_date").alias("_d")))
+    listed = rows.filter(valid_npi()).select("NPI", compact_date("REINDATE").alias("_rein"), F.col(NAME_COL))
+    per_snapshot = listed.join(seqs, F.col(NAME_COL) == F.col("_f")).groupBy("NPI", "_f", "seq").agg(
+        F.max("_rein").alias("last_reindate")
+    )
+    following = F.lead("seq").over(Window.partitionBy("NPI").orderBy("seq"))
+    exits = per_snapshot.withColumn("_next_seen", following).filter(
+        (F.col("seq") < len(snaps) - 1) & (F.col("_next_seen").isNull() | (F.col("_next_seen") > F.col("seq") + 1))
+    )
+    gone = F.broadcast(
+        order.select((F.col("seq") - 1).alias("_prev"), F.col("snapshot_file").alias("removed_in"), F.col("snapshot_date").alias("_gone_on"))
+    )
+    out = exits.join(gone, F.col("seq") == F.col("_prev"))
+    return out.select(
+        F.col("NPI").alias("npi"),
+        F.col("_f").alias("last_listed_in"),
+        "removed_in",
+        "last_reindate",
+        F.coalesce(F.col("last_reindate") <= F.col("_gone_on"), F.lit(False)).alias("reinstated_by_removal"),
+    )
+
 # Jobs of this module that take (spark, tables_dir).
 JOBS = (
+    "reinstatement_events",
     "listing_changes",
     "authority_changes",
     "snapshot_diff_latest",
