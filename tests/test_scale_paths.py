@@ -31,3 +31,23 @@ def test_components_settle_on_a_long_chain(spark):
     got = {r["node"]: r["component"] for r in connected_components(df).collect()}
     assert {got[i] for i in range(40)} == {0}
     assert got[100] == got[101] == 100
+
+
+def test_landing_splits_a_hot_snapshot_over_several_files(spark, scratch):
+    from rostersnap.sources import fs
+    from rostersnap.sources.landing import land_snapshots, landed_row_counts
+
+    # Made-up rows: one snapshot holds nine tenths of them.
+    rows = spark.range(20000, numPartitions=8).select(
+        F.when(F.col("id") % 10 == 0, F.lit("cold_20240101.csv")).otherwise(F.lit("hot_20240201.csv")).alias("snapshot_file"),
+        F.sha2(F.col("id").cast("string"), 256).alias("A"),
+    )
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    try:
+        land_snapshots(rows, f"{scratch}/landing")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    hot = [e for e in fs.list_files(spark, f"{scratch}/landing/hot_20240201.csv") if e.path.endswith(".csv") and "/." not in e.path]
+    assert len(hot) > 1
+    counts = dict(landed_row_counts(spark, f"{scratch}/landing", ["cold_20240101.csv", "hot_20240201.csv"], ["A"]).collect())
+    assert counts == {"cold_20240101.csv": 2000, "hot_20240201.csv": 18000}
