@@ -76,10 +76,14 @@ def find_phrases(docs: DataFrame, items: DataFrame, n: int = PHRASE_WORDS) -> Da
     )
     same_row = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("_text_hash") == F.col("_hash"))
     joined = keyed.join(places, same_row, "left").withColumn("_words", index_words(F.col("text")))
-    found = F.filter(
-        F.coalesce("_places", F.array()),
-        lambda p: F.xxhash64(F.slice("_words", p["start"], p["length"])) == p["phrase_hash"],
-    )
+    # The outer transform binds the words once per row; else they would be split again for each place.
+    found = F.transform(
+        F.array("_words"),
+        lambda words: F.filter(
+            F.coalesce("_places", F.array()),
+            lambda p: F.xxhash64(F.slice(words, p["start"], p["length"])) == p["phrase_hash"],
+        ),
+    )[0]
     return joined.withColumns({"n_words": F.size("_words").cast("long"), "matches": found}).drop(
         "_text_hash", "_doc", "_hash", "_places", "_words"
     )
