@@ -33,6 +33,8 @@ CONTEXT_WORDS = 4
 FUZZY_LENGTH = 5
 MIN_ASSOCIATION = 40.0
 MAX_LEARNED = 2000
+#: At most so many labelled documents, those with the smallest hashed ids, are learned from.
+MAX_LABELLED = 20_000
 #: Lengths of learned word beginnings, which are written with a ``*`` behind them.
 STEM_LENGTHS = range(3, 8)
 TOKEN = re.compile(r"[^\W\d_]+|[\"“”«»„]")
@@ -141,9 +143,12 @@ def learned_terms(labelled: DataFrame) -> list[str]:
     bad, good = float(n.get(1, 0)), float(n.get(0, 0))
     if not bad or not good:
         return []
-    seen = docs.select("toxic", "family", F.explode(F.array_distinct("words")).alias("word")).distinct()
-    stems = [F.when(F.length("word") >= n, F.concat(F.substring("word", 1, n), F.lit("*"))) for n in STEM_LENGTHS]
-    seen = seen.select("toxic", "family", F.explode(F.array_compact(F.array("word", *stems))).alias("word")).distinct()
+    stems = [
+        F.transform(F.filter("words", lambda w: F.length(w) >= n), lambda w: F.concat(F.substring(w, 1, n), F.lit("*")))
+        for n in STEM_LENGTHS
+    ]
+    one_each = docs.dropDuplicates(["toxic", "family"])
+    seen = one_each.select("toxic", F.explode(F.array_distinct(F.concat("words", *stems))).alias("word"))
     seen = seen.groupBy("word").agg(F.sum("toxic").alias("k1"), F.sum(1 - F.col("toxic")).alias("k0"))
     share = bad / (bad + good)
     total = F.col("k1") + F.col("k0")
@@ -172,6 +177,7 @@ def fit(features: pd.DataFrame, ridge: float = 0.5) -> np.ndarray:
 def train(docs: DataFrame, labels: DataFrame) -> tuple[tuple[str, ...], np.ndarray]:
     """Lexicon and weights from the labelled documents. Null labels are left out."""
     marks = labels.filter("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    marks = marks.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_LABELLED)
     labelled = docs.select("doc_id", "text").join(marks, "doc_id")
     terms = tuple(sorted({*INSULTS, *learned_terms(labelled)}))
     rows = labelled.select(find_counts(F.col("text"), terms).alias("features"), "toxic")
