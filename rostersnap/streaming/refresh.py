@@ -33,6 +33,8 @@ from rostersnap.sources.listing import landing_root
 from rostersnap.sources.tables import publish_table
 from rostersnap.sources.local import small_table
 
+#: Snapshots count by the date in their name, so files with an old write time must not be skipped.
+MAX_FILE_AGE = "36500d"
 ARRIVAL_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 PUBLISH_LOG_SCHEMA = "batch_id bigint, snapshot_name string, snapshot_date date"
 
@@ -87,6 +89,7 @@ def start_refresh(
     arrivals = (
         spark.readStream.format("binaryFile")
         .schema(ARRIVAL_SCHEMA)
+        .option("maxFileAge", MAX_FILE_AGE)
         .load(f"{root.rstrip('/')}/{prefix}*")
         .select("path")
     )

@@ -1,4 +1,7 @@
 import datetime as dt
+import os
+import time
+from pathlib import Path
 import time
 
 from pyspark.sql import functions as F
@@ -61,3 +64,16 @@ def test_stream_publishes_only_newer_snapshots(spark, scratch):
     assert run() == ["b", "c"]
     stamp = read_published(spark, table).select(F.max("_input_file_date")).first()[0]
     assert stamp == dt.datetime(2024, 2, 1)
+
+
+def test_stream_keeps_newer_snapshots_with_old_write_times(spark, scratch):
+    root, table, checkpoint = f"{scratch}/landing", f"{scratch}/published", f"{scratch}/checkpoint"
+    dim = dimension_from_text(spark, AUTHORITIES)
+    land_snapshot(_snapshot(spark, ["a"]), root, "excl_20240201.csv")
+    start_refresh(spark, root, "excl", dim, table, checkpoint).awaitTermination()
+    land_snapshot(_snapshot(spark, ["b"]), root, "excl_20240301.csv")
+    old = time.time() - 10 * 86_400
+    for part in Path(root, "excl_20240301.csv").iterdir():
+        os.utime(part, (old, old))
+    start_refresh(spark, root, "excl", dim, table, checkpoint).awaitTermination()
+    assert [r["npi"] for r in read_published(spark, table).collect()] == ["b"]
