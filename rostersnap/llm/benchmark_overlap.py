@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from rostersnap.sources.workspace import new_work_dir
 
 PHRASE_WORDS = 10
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: Every character but the ASCII ones that aren't digits or lower-case letters. Java matches the negated form six times slower.
+WORD = r"[0-9a-z\x{80}-\x{10FFFF}]+"
 
 
 def index_words(text: Column) -> Column:
