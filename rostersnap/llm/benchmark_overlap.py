@@ -1,11 +1,12 @@
 """Find benchmark passages in documents with a distributed positional index.
 
-Every benchmark item is cut into phrases of consecutive words. Each phrase is
-looked up by its rarest word: the positions (postings) of those words in the
-documents, shifted by the word's place in the phrase, are the only places where
-the phrase can start. The whole phrase is then compared there. Everything is
-built-in DataFrame functions. The phrase table is written first, so Spark knows
-its real size and broadcasts it only if that is below the session's limit.
+Every benchmark item is cut into phrases of consecutive words. The index, a table
+written once, holds the positions (postings) in the documents of every word that
+some phrase contains. Each phrase is looked up by its rarest word: that word's
+postings, shifted by its place in the phrase, are the only places where the phrase
+can start. The whole phrase is then compared there. Everything is built-in
+DataFrame functions. The small tables are written first, so Spark knows their real
+size and broadcasts them only if that is below the session's limit.
 """
 
 from __future__ import annotations
@@ -50,10 +51,10 @@ def find_phrases(docs: DataFrame, items: DataFrame, n: int = PHRASE_WORDS) -> Da
     phrases.select(F.explode("phrase").alias("word")).distinct().write.parquet(f"{work}/terms")
 
     keyed = docs.withColumn("_text_hash", F.xxhash64("text"))
-    corpus = keyed.select("doc_id", "_text_hash", index_words(F.col("text")).alias("words"))
-    corpus.select(F.explode("words").alias("word")).join(spark.read.parquet(f"{work}/terms"), "word").groupBy(
-        "word"
-    ).count().write.parquet(f"{work}/counts")
+    postings = keyed.select("doc_id", "_text_hash", F.posexplode(index_words(F.col("text"))).alias("at", "word"))
+    postings.join(spark.read.parquet(f"{work}/terms"), "word").write.parquet(f"{work}/index")
+    index = spark.read.parquet(f"{work}/index")
+    index.groupBy("word").count().write.parquet(f"{work}/counts")
 
     by_word = phrases.select("item_id", "phrase", F.posexplode("phrase").alias("place", "word"))
     rarest = F.min_by(F.struct("word", "place"), F.struct(F.coalesce("count", F.lit(0)), "place")).alias("rarest")
@@ -66,9 +67,8 @@ def find_phrases(docs: DataFrame, items: DataFrame, n: int = PHRASE_WORDS) -> Da
         "item_id",
     ).write.parquet(f"{work}/anchors")
 
-    postings = corpus.select("doc_id", "_text_hash", F.posexplode("words").alias("at", "word"))
     places = (
-        postings.join(spark.read.parquet(f"{work}/anchors"), "word")
+        index.join(spark.read.parquet(f"{work}/anchors"), "word")
         .withColumn("start", F.col("at") - F.col("place") + 1)
         .filter("start > 0")
         .groupBy("doc_id", "_text_hash")
