@@ -11,7 +11,7 @@ from rostersnap.operators.history import first_last_seen, merge_snapshot_into_in
 from rostersnap.operators.snapshots import Snapshot, by_name, newest, rows_of, snapshot_order, stored_snapshots
 from rostersnap.plans.inputs import NAME_COL, SNAPSHOT_PREFIX, exclusion_rows, raw_fields, valid_npi
 from rostersnap.sources.local import small_table
-from rostersnap.sources.tables import session_conf
+from rostersnap.sources.tables import publish_table, read_published, session_conf
 from rostersnap.sources.workspace import new_work_dir
 
 
@@ -37,27 +37,31 @@ def snapshot_change_counts(spark: SparkSession, tables_dir: str, prefix: str = S
     return out.select("snapshot_file", "previous_file", "rows", "added", "removed")
 
 
-# Interval table layout: partitioned by the snapshot that closed each run
-# (null for runs still open); open runs also record the last snapshot merged.
+# Interval table layout: ``closed`` is partitioned by the snapshot that closed each
+# run; ``open`` is a published table of the runs still open, which also records the
+# last snapshot merged. Switching to a new version of ``open`` completes a merge.
 CLOSED_BY = "closed_by"
 THROUGH = "merged_through"
 
 
 def write_intervals(df: DataFrame, path: str) -> None:
-    """Write interval rows, replacing only the partitions they belong to."""
+    """Write closed runs, replacing only their partitions, and then switch to the new open runs."""
     (
-        df.hint("rebalance", CLOSED_BY)
+        df.filter(F.col(CLOSED_BY).isNotNull())
+        .hint("rebalance", CLOSED_BY)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(CLOSED_BY)
-        .parquet(path)
+        .parquet(f"{path}/closed")
     )
+    publish_table(df.filter(F.col(CLOSED_BY).isNull()).drop(CLOSED_BY), f"{path}/open")
 
 
 def read_intervals(spark: SparkSession, path: str) -> DataFrame:
     """The interval table with its layout columns (``closed_by`` as text, null when open)."""
     with session_conf(spark, "spark.sql.sources.partitionColumnTypeInference.enabled", "false"):
-        return spark.read.option("basePath", path).parquet(path)
+        open_runs = read_published(spark, f"{path}/open").withColumn(CLOSED_BY, F.lit(None).cast("string"))
+        return spark.read.schema(open_runs.schema).parquet(f"{path}/closed").unionByName(open_runs)
 
 
 def merge_into_interval_table(
@@ -65,16 +69,17 @@ def merge_into_interval_table(
 ) -> bool:
     """Fold the next snapshot into the interval table; returns False when it was already merged.
 
-    Only the open runs are read (the null partition) and only two partitions
-    are written: the new open runs and the runs this snapshot closed. Closed
-    history is never rewritten, and a rerun of the same merge changes nothing.
+    Only the open runs are read, and only the new open runs and the runs this
+    snapshot closed are written. A merge that stopped midway left the old open
+    runs current, so a rerun repeats it whole; until then the runs it closed show
+    both ways. A rerun of a finished merge changes nothing.
     """
-    open_runs = read_intervals(spark, path).filter(F.col(CLOSED_BY).isNull())
+    open_runs = read_published(spark, f"{path}/open")
     through = {r[0] for r in open_runs.select(THROUGH).distinct().collect()}
     if through == {snapshot.name}:
         return False
     merged = merge_snapshot_into_intervals(
-        open_runs.drop(CLOSED_BY, THROUGH), snapshot_rows, snapshot.date, fields
+        open_runs.drop(THROUGH), snapshot_rows, snapshot.date, fields
     )
     closing = F.when(F.col("valid_to").isNotNull(), F.lit(snapshot.name))
     write_intervals(

@@ -21,10 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rostersnap.operators.dates import DEFAULT_DATE_COLUMNS
-from rostersnap.plans.ingest import ChosenSnapshot, landing_catalog, prepare_history, read_landed
+from rostersnap.operators.catalog import listing_check
+from rostersnap.plans.ingest import ChosenSnapshot, prepare_history, read_landed
 from rostersnap.sources.landing import landed_files
 from rostersnap.sources import fs
-from rostersnap.sources.tables import upsert_history
+from rostersnap.sources.listing import landing_root, list_landing
+from rostersnap.sources.tables import empty_partition, snapshot_partition, upsert_history
 from rostersnap.sources.local import small_table
 
 LOG_SCHEMA = "snapshot_file string, snapshot_date date, total_bytes bigint, last_modified timestamp, loaded_at timestamp"
@@ -39,8 +41,8 @@ def loaded_snapshots(spark: SparkSession, log_path: str) -> DataFrame:
 
 def pending_snapshots(spark: SparkSession, root: str, prefix: str, log_path: str) -> list[dict]:
     """Dated, non-empty landed snapshots not in the load log with the same size and write time."""
-    catalog = landing_catalog(spark, root, prefix)
-    fresh = catalog.filter(F.col("total_bytes") > 0).join(
+    catalog = listing_check(list_landing(spark, root), landing_root(spark, root), prefix)
+    fresh = catalog.filter("problem is null").join(
         loaded_snapshots(spark, log_path).select(
             F.col("snapshot_file").alias("snapshot_name"), "total_bytes", "last_modified"
         ),
@@ -59,13 +61,24 @@ def load_snapshots(
     history_path: str,
     date_columns: Sequence[str] = DEFAULT_DATE_COLUMNS,
 ) -> None:
-    """Clean, enrich and stamp the pending snapshots and upsert them into the history table."""
+    """Clean, enrich and stamp the pending snapshots and upsert them into the history table.
+
+    A snapshot landed again without rows loses its earlier rows.
+    """
     chosen = [
         ChosenSnapshot(p["snapshot_name"], p["snapshot_date"], landed_files(spark, root, p["snapshot_name"]))
         for p in pending
     ]
     raw = read_landed(spark, root, [c for c in chosen if c.data_files])
+    partitions = {c.name: snapshot_partition(spark, history_path, c.date, c.name) for c in chosen}
+    again = [c for c in chosen if partitions[c.name]]
+    filled = set()
+    if readable := [c for c in again if c.data_files]:
+        filled = {r[0] for r in read_landed(spark, root, readable).select("snapshot_file").distinct().collect()}
     upsert_history(prepare_history(raw, dim, "snapshot_file", date_columns), history_path)
+    for c in again:
+        if c.name not in filled:
+            empty_partition(spark, history_path, partitions[c.name])
 
 
 def record_loaded(spark: SparkSession, pending: Sequence[dict], log_path: str) -> None:

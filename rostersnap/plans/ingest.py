@@ -123,6 +123,8 @@ def ingest_latest(
     rows = read_snapshot(spark, chosen, multiline)
     if not rows.columns:
         raise SnapshotError(f"the newest snapshot {chosen.name} has no columns")
+    if rows.isEmpty():
+        raise SnapshotError(f"the newest snapshot {chosen.name} has no rows")
     result = enrich_and_stamp(clean_roster(rows, date_columns), dim, chosen.date)
     if table is None:
         return result

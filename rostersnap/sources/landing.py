@@ -8,8 +8,9 @@ into a hidden staging folder inside ``root``; a ``rebalance`` hint lets adaptive
 execution split a very large snapshot over several tasks and pack small ones
 together, so no task holds a whole hot snapshot. Each finished folder is then
 moved to its final name, which is atomic on HDFS and local disk, so a half-written
-snapshot never appears under a final name. A name that already exists is
-replaced through Spark's overwrite write.
+snapshot never appears under a final name. A snapshot that already has that name
+is first moved to a hidden ``_replaced-...`` folder under ``root`` and stays there,
+so a landing that fails never costs the rows of an earlier one.
 """
 
 from __future__ import annotations
@@ -35,9 +36,25 @@ def dated_name(prefix: str, day: dt.date | None = None, extension: str = "csv")
 
 def land_snapshot(df: DataFrame, root: str, name: str) -> str:
     """Store one snapshot's rows as ``<root>/<name>``, replacing an earlier one of that name."""
-    target = f"{root.rstrip('/')}/{name}"
-    write_csv(df, target, mode="overwrite")
-    return target
+    spark, root = df.sparkSession, root.rstrip("/")
+    staging = f"{root}/_staging-{uuid.uuid4().hex[:12]}"
+    write_csv(df, staging)
+    _commit(spark, staging, root, name)
+    return f"{root}/{name}"
+
+
+def _commit(spark: SparkSession, staged: str, root: str, name: str) -> None:
+    """Give a finished folder its final name, setting aside what had that name."""
+    target, aside = f"{root}/{name}", f"{root}/_replaced-{uuid.uuid4().hex[:12]}/{name}"
+    if not fs.exists(spark, target):
+        fs.rename(spark, staged, target)
+        return
+    fs.rename(spark, target, aside)
+    try:
+        fs.rename(spark, staged, target)
+    except Exception:
+        fs.rename(spark, aside, target)
+        raise
 
 
 def land_dated(df: DataFrame, root: str, prefix: str, as_of: dt.date | None = None) -> str:
@@ -72,18 +89,7 @@ def land_snapshots(
         if not (is_dir and child.startswith(marker)):
             continue
         name = urllib.parse.unquote(child[len(marker):])
-        src = f"{staging}/{child}"
-        dst = f"{root}/{name}"
-        if fs.exists(spark, dst):
-            copy = (
-                spark.read.options(**READ_OPTIONS)
-                .option("multiLine", "true")
-                .schema(string_schema(fields))
-                .csv(src)
-            )
-            write_csv(copy, dst, mode="overwrite")
-        else:
-            fs.rename(spark, src, dst)
+        _commit(spark, f"{staging}/{child}", root, name)
         names.append(name)
     fs.delete_own(spark, staging)
     return sorted(names)

@@ -20,7 +20,9 @@ History table
 from __future__ import annotations
 
 import contextlib
+import datetime as dt
 import re
+import urllib.parse
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,7 +78,8 @@ def publish_table(df: DataFrame, path: str, format: str = "parquet") -> str:
     versions = _versions(spark, path)
     number = (versions[-1][0] + 1) if versions else 1
     target = _version_path(path, number)
-    df.write.mode("errorifexists").format(format).save(target)
+    marked = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    marked.mode("errorifexists").format(format).save(target)
     return target
 
 
@@ -107,8 +110,15 @@ def upsert_history(df: DataFrame, path: str) -> None:
 
     ``df`` needs ``snapshot_file`` and ``_input_file_date``. Rows are rebalanced on
     the partition columns so that a large snapshot is split over several tasks
-    while each task writes few files.
+    while each task writes few files. Columns that differ from the table's fail the
+    load with the table unchanged.
     """
+    spark = df.sparkSession
+    if any(name.startswith("snapshot_date=") for name, _ in fs.list_children(spark, path)):
+        old = _columns(read_history(spark, path).drop(*HISTORY_PARTITIONS).schema)
+        new = _columns(df.drop(*HISTORY_PARTITIONS).schema)
+        if old != new:
+            raise SchemaDriftError(f"columns differ from the history table at {path}: {old} != {new}")
     out = df.withColumn("snapshot_date", F.to_date("_input_file_date")).hint("rebalance", *HISTORY_PARTITIONS)
     (
         out.write.mode("overwrite")
@@ -118,6 +128,19 @@ def upsert_history(df: DataFrame, path: str) -> None:
     )
 
 
+def snapshot_partition(spark: SparkSession, path: str, day: dt.date, name: str) -> str | None:
+    """Folder that holds a snapshot's rows in the history table, or None when it has none."""
+    folder = f"{path}/snapshot_date={day}"
+    children = (child for child, _ in fs.list_children(spark, folder))
+    return next((f"{folder}/{c}" for c in children if urllib.parse.unquote(c) == f"snapshot_file={name}"), None)
+
+
+def empty_partition(spark: SparkSession, path: str, partition: str) -> None:
+    """Replace the rows of one partition of the history table with none."""
+    schema = read_history(spark, path).drop(*HISTORY_PARTITIONS).schema
+    spark.createDataFrame([], schema).write.mode("overwrite").parquet(partition)
+
+
 def read_history(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
     """History rows with ``snapshot_file`` as text and ``snapshot_date`` as a date.
 
