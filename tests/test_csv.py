@@ -68,8 +68,10 @@ def test_landing_replaces_same_name_and_keeps_others(spark, scratch):
     land_snapshots(again, root)
     counts = dict(landed_row_counts(spark, root, ["s_2024010a.csv", "s_2024010b.csv"], ["A", "B"]).collect())
     assert counts == {"s_2024010a.csv": 1, "s_2024010b.csv": 1}
-    names = sorted(n for n, _ in fs.list_children(spark, root))
+    aside, *names = sorted(n for n, _ in fs.list_children(spark, root))
     assert names == ["s_2024010a.csv", "s_2024010b.csv"]
+    assert aside.startswith("_replaced-")
+    assert dict(landed_row_counts(spark, f"{root}/{aside}", ["s_2024010a.csv"], ["A", "B"]).collect()) == {"s_2024010a.csv": 2}
 
 
 def test_names_with_spaces_and_plus_signs_land_count_and_ingest(spark, scratch):
