@@ -21,7 +21,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without repeated runs of lines; those that held nothing else go."""
+    """Documents without repeated lines; those that held nothing else go."""
     shorter = repeated_lines.drop_repeated_lines(docs).filter("n_removed = 0 or n_removed < n_lines")
     length = F.when(F.col("n_removed") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
     return shorter.withColumn("n_chars", length).select(docs.columns)

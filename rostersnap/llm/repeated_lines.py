@@ -1,16 +1,13 @@
-"""Delete runs of lines that occurred before, found by winnowing.
-
-Every two neighbouring lines have a hash, and of every two neighbouring hashes the
-smaller is a fingerprint, so any repeated run of three lines shares one with its
-earlier copies. Each fingerprint is joined to its first occurrence only, never to all
-others. The match is then extended both ways over the lines of the two documents,
-and the later run is deleted. Earlier means a smaller ``doc_id``, or an earlier
-place in the same document, so a first occurrence always stays.
+"""Delete lines that occurred before.
+
+Every line has a hash, and each hash is joined to the first document that holds it
+only, never to all others. So every repeated line goes, in runs of any length and
+whatever stands around it. Earlier means a smaller ``doc_id``, or an earlier place in
+the same document, so a first occurrence always stays.
 """
 
 from __future__ import annotations
 
-import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -18,96 +15,64 @@ from pyspark.sql import functions as F
 
 from rostersnap.sources.workspace import new_work_dir
 
-WINDOW = 2
-_WINNOWED = "struct<lines:array<long>,prints:array<struct<at:int,print:long>>>"
-
-
-def line_hashes(text: str | None) -> np.ndarray:
-    """A hash per line that isn't blank, without the white space around it."""
-    lines = (line.strip() for line in (text or "").split("\n"))
-    return np.array([xxhash.xxh64_intdigest(line) for line in lines if line], np.uint64).view(np.int64)
-
-
-def fingerprints(lines: np.ndarray) -> list[tuple[int, int]]:
-    """``(place, hash)`` of the window minima over the hashes of two neighbouring lines."""
-    if len(lines) < 2:
-        return [(0, int(lines[0]))] if len(lines) else []
-    pairs = lines[:-1] * np.int64(1_000_003) + lines[1:]
-    starts = range(max(len(pairs) - WINDOW + 1, 1))
-    chosen = sorted({int(at + pairs[at : at + WINDOW].argmin()) for at in starts})
-    return [(at, int(pairs[at])) for at in chosen]
-
-
-def _winnowed(texts: pa.Array) -> pa.Array:
-    prints = pa.list_(pa.struct([("at", pa.int32()), ("print", pa.int64())]))
-    rows = []
-    for text in texts:
-        lines = line_hashes(text.as_py())
-        rows.append({"lines": lines.tolist(), "prints": [{"at": a, "print": p} for a, p in fingerprints(lines)]})
-    return pa.array(rows, pa.struct([("lines", pa.list_(pa.int64())), ("prints", prints)]))
-
-
-def _repeated(lines: pa.Array, earlier: pa.Array, places: pa.Array) -> pa.Array:
-    """Places of ``lines`` in runs that match ``earlier`` around the given pairs of places."""
-    found = []
-    for own, other, pairs in zip(lines, earlier, places, strict=True):
-        own, other, hit = own.values.to_pylist(), other.values.to_pylist(), set()
-        for pair in pairs.as_py():
-            for step in (1, -1):
-                at, first = pair["at"], pair["first_at"]
-                while 0 <= at < len(own) and 0 <= first < len(other) and own[at] == other[first]:
-                    hit.add(at)
-                    at, first = at + step, first + step
-        found.append(sorted(hit))
-    return pa.array(found, pa.list_(pa.int32()))
-
-
-def _without(texts: pa.Array, gone: pa.Array) -> pa.Array:
-    found = []
-    for text, places in zip(texts, gone, strict=True):
-        places, kept, at = set(places.as_py() or ()), [], 0
-        for line in (text.as_py() or "").split("\n"):
-            if not line.strip():
-                kept.append(line)
-                continue
-            if at not in places:
+_SHORTENED = "struct<text:string,n_lines:long,n_removed:long>"
+
+
+def line_hash(line: str) -> int | None:
+    """A signed hash of a line without the white space around it; None for a blank line."""
+    line = line.strip()
+    return int.from_bytes(xxhash.xxh64_digest(line), "big", signed=True) if line else None
+
+
+def _line_hashes(texts: pa.Array) -> pa.Array:
+    """The distinct hashes of each text's lines."""
+    found = [{line_hash(line) for line in (text.as_py() or "").split("\n")} - {None} for text in texts]
+    return pa.array([list(hashes) for hashes in found], pa.list_(pa.int64()))
+
+
+def _shortened(texts: pa.Array, gone: pa.Array) -> pa.Array:
+    """Texts without the lines whose hashes are ``gone`` or stood further up, and their counts of lines."""
+    short, n_lines, n_removed = [], [], []
+    for text, hashes in zip(texts, gone, strict=True):
+        text, seen, kept, n = text.as_py(), set(hashes.as_py() or ()), [], 0
+        lines = (text or "").split("\n")
+        for line in lines:
+            key = line_hash(line)
+            n += key is not None
+            if key is None or key not in seen:
                 kept.append(line)
-            at += 1
-        found.append("\n".join(kept) if places else text.as_py())
-    return pa.array(found, pa.string())
+                seen.add(key)
+        short.append(None if text is None else "\n".join(kept))
+        n_lines.append(n)
+        n_removed.append(len(lines) - len(kept))
+    arrays = [pa.array(short, pa.string()), pa.array(n_lines, pa.int64()), pa.array(n_removed, pa.int64())]
+    return pa.StructArray.from_arrays(arrays, ["text", "n_lines", "n_removed"])
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with the shortened ``text``, ``n_lines`` and ``n_removed``.
 
-    Lines are counted without blank ones. Of documents with a single line, later
-    ones with the same line lose it. Null texts stay null. A repeated ``doc_id``
-    must carry the same text.
+    Lines are counted without blank ones, which always stay. Null texts stay null.
+    Documents without a ``doc_id`` have no place in the order and only lose lines
+    that stand further up in their own text.
     """
     spark = docs.sparkSession
     work = new_work_dir(spark, "repeated-lines")
-    docs.select("doc_id", F.arrow_udf(_winnowed, _WINNOWED)("text").alias("w")).select("doc_id", "w.*").write.parquet(f"{work}/lines")
-    lines = spark.read.parquet(f"{work}/lines").filter("doc_id is not null").dropDuplicates(["doc_id"])
-    # One line alone only matches documents of one line.
-    prints = lines.select("doc_id", (F.size("lines") == 1).alias("single"), F.explode("prints").alias("p")).select("doc_id", "single", "p.*")
-    first = prints.groupBy("print", "single").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n")).filter("n > 1")
-    later = prints.join(first, ["print", "single"]).filter(F.struct("doc_id", "at") != F.col("first"))
-    places = later.groupBy("doc_id", F.col("first.doc_id").alias("first_id")).agg(
-        F.collect_list(F.struct("at", F.col("first.at").alias("first_at"))).alias("places")
-    )
-    earlier = lines.select(F.col("doc_id").alias("first_id"), F.col("lines").alias("earlier"))
-    runs = places.join(lines.select("doc_id", "lines"), "doc_id").join(earlier, "first_id")
-    runs.select("doc_id", F.arrow_udf(_repeated, "array<int>")("lines", "earlier", "places").alias("gone")).write.parquet(f"{work}/runs")
-    gone = spark.read.parquet(f"{work}/runs").groupBy(F.col("doc_id").alias("_doc")).agg(
-        F.array_distinct(F.flatten(F.collect_list("gone"))).alias("_gone")
-    )
-    counts = F.size(F.filter(F.split(F.coalesce("text", F.lit("")), "\n"), lambda x: F.trim(x) != "")).cast("long")
-    marked = docs.join(gone, docs["doc_id"] == gone["_doc"], "left").withColumn("n_lines", counts)
-    marked = marked.withColumn("n_removed", F.coalesce(F.size("_gone"), F.lit(0)).cast("long"))
-    return marked.withColumn("text", F.arrow_udf(_without, "string")("text", "_gone")).drop("_doc", "_gone")
+    hashes = F.arrow_udf(_line_hashes, "array<long>")("text")
+    docs.filter("doc_id is not null").select("doc_id", hashes.alias("lines")).write.parquet(f"{work}/lines")
+    lines = spark.read.parquet(f"{work}/lines").select("doc_id", F.explode("lines").alias("line"))
+    first = lines.groupBy("line").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).filter("n > 1")
+    # Written, so that the join can split the documents of a very common line.
+    first.select("line", "first_id").write.parquet(f"{work}/first")
+    later = lines.join(spark.read.parquet(f"{work}/first"), "line").filter("doc_id != first_id")
+    gone = later.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("line").alias("_gone"))
+    marked = docs.join(gone, docs["doc_id"] == gone["_doc"], "left")
+    marked = marked.withColumn("_short", F.arrow_udf(_shortened, _SHORTENED)("text", "_gone"))
+    counts = {name: F.col(f"_short.{name}") for name in ("text", "n_lines", "n_removed")}
+    return marked.withColumns(counts).drop("_doc", "_gone", "_short")
 
 
 def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document without the runs of lines that earlier documents hold."""
+    """Every document without the lines that stood before, there or in earlier documents."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     return drop_repeated_lines(docs).select("doc_id", "n_lines", "n_removed", "text")

@@ -59,6 +59,21 @@ def test_later_run_of_lines_goes(docs):
     assert found[9] == ROWS[8][1] and found[10] == "new start" and found[4] is None
 
 
+def test_every_repeated_line_goes(spark):
+    texts = ["a\nb\nc", "x\nb\ny", "b", " c \n\nz\nz\n\t", None, "new\na\nb\nnew"]
+    rows = [(i, t) for i, t in enumerate(texts)] + [(None, "own\na\nown")]
+    found = repeated_lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: (r["text"], r["n_lines"], r["n_removed"]) for r in found} == {
+        0: ("a\nb\nc", 3, 0),
+        1: ("x\ny", 3, 1),
+        2: ("", 1, 1),
+        3: ("\nz\n\t", 3, 2),
+        4: (None, 0, 0),
+        5: ("new", 4, 3),
+        None: ("own\na", 3, 1),
+    }
+
+
 def test_bpe_round_trip_and_piecewise_ids(docs):
     encoded = byte_bpe.encode_documents(docs)
     rows = encoded.select("doc_id", "text", "token_ids", byte_bpe.decoded_bytes(F.col("token_ids")).alias("raw")).collect()
