@@ -1,18 +1,20 @@
-"""Toxicity scores from misspelling-tolerant insults and the words around them.
-
-The lexicon is a short list of common insults plus the words that labelled toxic
-documents prefer. It is held as a trie, and each word's Levenshtein automaton is
-run along it, so ``stupiid`` finds ``stupid``. The words around a find tell whether
-it is quoted or reported, or aimed at somebody. A logistic regression over these
-counts gives the score. It is fitted on counts per combination of features, which
-Spark sums over all labelled documents, so the fit's input stays small at any size.
+"""Toxicity scores from misspelling-tolerant insults, the words around them and learned word beginnings.
+
+The lexicon is a short list of common insults. It is held as a trie, and each word's
+Levenshtein automaton is run along it, so ``stupiid`` finds ``stupid``. The words around
+a find tell whether it is quoted or reported, or aimed at somebody. Labelled documents
+give every word beginning, up to the whole word, a smoothed weight for toxic text, so
+inflected and rare forms count too, in any language and at any number of labels.
+A logistic regression over the finds and the numbers of words by weight gives the score.
+It learns from weights that leave out the document at hand, so a word known from one
+document alone isn't taken for evidence by that document.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
-from functools import lru_cache
+from collections.abc import Callable, Iterable
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pandas as pd
@@ -31,12 +33,13 @@ REPORTING = frozenset("call called calling quote quoted quotes said saying says
 ADDRESSING = frozenset("he her him she them they u you your yours".split())
 CONTEXT_WORDS = 4
 FUZZY_LENGTH = 5
-MIN_ASSOCIATION = 40.0
-MAX_LEARNED = 2000
 #: At most so many labelled documents, those with the smallest hashed ids, are learned from.
 MAX_LABELLED = 20_000
-#: Lengths of learned word beginnings, which are written with a ``*`` behind them.
-STEM_LENGTHS = range(3, 8)
+#: Documents at the usual share of toxic ones that each word beginning's counts start from.
+SMOOTHING = 3.0
+#: Words are counted by weight (a log odds ratio) in steps of this width; those below the first step aren't.
+STEP, STEPS = 0.8, 4
+WORD = re.compile(r"[^\W\d_]+")
 TOKEN = re.compile(r"[^\W\d_]+|[\"“”«»„]")
 FEATURES = ("plain", "aimed", "quoted", "misspelt")
 
@@ -84,9 +87,7 @@ class Finder:
     """Counts of a text's finds, by kind."""
 
     def __init__(self, terms: Iterable[str]) -> None:
-        self.stems = frozenset(t[:-1] for t in terms if t.endswith("*"))
-        self.stem_heads = frozenset(s[: STEM_LENGTHS[0]] for s in self.stems)
-        terms = sorted({t for t in terms if not t.endswith("*")})
+        terms = sorted(set(terms))
         self.trie, self.terms = build_trie(terms), frozenset(terms)
         # One edit leaves the first two or the last three letters of a term as they are.
         self.heads = frozenset(t[:2] for t in terms if len(t) >= FUZZY_LENGTH)
@@ -97,8 +98,6 @@ class Finder:
         words = TOKEN.findall(text.lower())
         possible = {w for w in set(words) if w in self.terms or w[:2] in self.heads or w[-3:] in self.tails}
         hits = {w: d for w in possible if (d := self.distance(w)) is not None}
-        started = {w for w in set(words) if w[: STEM_LENGTHS[0]] in self.stem_heads}
-        hits |= {w: 0 for w in started if any(w[:n] in self.stems for n in STEM_LENGTHS)}
         found, quotes = dict.fromkeys(FEATURES, 0), 0
         for i, word in enumerate(words if hits else ()):
             if len(word) == 1 and word in "\"“”«»„":
@@ -119,19 +118,60 @@ def _finder(terms: tuple[str, ...]) -> Finder:
     return Finder(terms)
 
 
-def find_counts(text: Column, terms: tuple[str, ...]) -> Column:
-    """``array<int>`` in the order of ``FEATURES``: the binary magnitude (bit length) of each count."""
+class Evidence:
+    """Weights of word beginnings, from their numbers of toxic and other documents.
+
+    A whole word is a beginning too and ends in a space.
+    """
+
+    def __init__(self, seen: dict[str, tuple[int, int]], share: float) -> None:
+        self.seen, self.share = seen, share
+
+    def __reduce__(self) -> tuple:
+        return Evidence, (self.seen, self.share)
+
+    def step(self, word: str, own: int | None) -> int:
+        """The step of the greatest weight among the word's beginnings, without one document labelled ``own``."""
+        best, word = 0.0, word + " "
+        for end in range(1, len(word) + 1):
+            if counts := self.seen.get(word[:end]):
+                toxic, other = counts[0] - (own == 1), counts[1] - (own == 0)
+                if toxic > 0:
+                    best = max(best, (toxic + SMOOTHING * self.share) / (max(other, 0) + SMOOTHING * (1 - self.share)))
+        return min(int(max(np.log(best * (1 - self.share) / self.share), 0) / STEP), STEPS) if best else 0
+
+    @cached_property
+    def known_step(self) -> Callable[[str, int | None], int]:
+        return lru_cache(maxsize=200_000)(self.step)
+
+    def counts(self, text: str, own: int | None = None) -> list[int]:
+        """Distinct words of the text, and those of them in each step."""
+        words = set(WORD.findall(text.lower()))
+        found = [0] * (STEPS + 1)
+        for word in words:
+            found[self.known_step(word, own)] += 1
+        return [len(words), *found[1:]]
+
+
+def find_counts(text: Column, evidence: Evidence, own: Column | None = None) -> Column:
+    """``array<int>``: the binary magnitudes (bit lengths) of the ``FEATURES`` and of the evidence's counts.
+
+    ``own`` is the label of a document that the evidence was learned from.
+    """
 
     @F.arrow_udf("array<int>")
-    def count(texts: pa.Array) -> pa.Array:
-        finder = _finder(terms)
-        return pa.array([[n.bit_length() for n in finder.counts(t.as_py() or "")] for t in texts], pa.list_(pa.int32()))
+    def count(texts: pa.Array, labels: pa.Array) -> pa.Array:
+        finder, rows = _finder(tuple(INSULTS)), []
+        for text, label in zip(texts, labels, strict=True):
+            text = text.as_py() or ""
+            rows.append([n.bit_length() for n in (*finder.counts(text), *evidence.counts(text, label.as_py()))])
+        return pa.array(rows, pa.list_(pa.int32()))
 
-    return count(text)
+    return count(text, F.lit(None).cast("int") if own is None else own.cast("int"))
 
 
-def learned_terms(labelled: DataFrame) -> list[str]:
-    """Words and word beginnings that toxic documents prefer, by the likelihood ratio of their document counts.
+def learned_evidence(labelled: DataFrame) -> Evidence:
+    """Numbers of toxic and other documents of every word beginning that toxic documents hold.
 
     Copies of a document share the smallest hash of its word pairs and count once.
     """
@@ -142,27 +182,26 @@ def learned_terms(labelled: DataFrame) -> list[str]:
     n = docs.groupBy("toxic").agg(F.count_distinct("family").alias("n")).toPandas().set_index("toxic")["n"]
     bad, good = float(n.get(1, 0)), float(n.get(0, 0))
     if not bad or not good:
-        return []
-    stems = [
-        F.transform(F.filter("words", lambda w: F.length(w) >= n), lambda w: F.concat(F.substring(w, 1, n), F.lit("*")))
-        for n in STEM_LENGTHS
-    ]
-    one_each = docs.dropDuplicates(["toxic", "family"])
-    seen = one_each.select("toxic", F.explode(F.array_distinct(F.concat("words", *stems))).alias("word"))
-    seen = seen.groupBy("word").agg(F.sum("toxic").alias("k1"), F.sum(1 - F.col("toxic")).alias("k0"))
+        return Evidence({}, 0.5)
     share = bad / (bad + good)
-    total = F.col("k1") + F.col("k0")
-    term = lambda k, p: F.when(k > 0, k * F.log(k / (total * p))).otherwise(0.0)
-    ratio = 2 * (term(F.col("k1"), share) + term(F.col("k0"), 1 - share))
-    liked = seen.filter(F.col("k1") > total * 0.9).withColumn("ratio", ratio).filter(F.col("ratio") >= MIN_ASSOCIATION)
-    return [r["word"] for r in liked.orderBy(F.desc("ratio"), "word").limit(MAX_LEARNED).collect()]
+    one_each = docs.dropDuplicates(["toxic", "family"])
+    whole = F.transform(F.array_distinct("words"), lambda w: F.concat(w, F.lit(" ")))
+    starts = F.flatten(F.transform(whole, lambda w: F.transform(F.sequence(F.lit(1), F.length(w)), lambda n: F.substring(w, F.lit(1), n))))
+    seen = one_each.select("toxic", F.explode(F.array_distinct(starts)).alias("start"))
+    seen = seen.groupBy("start").agg(F.sum("toxic").alias("k1"), F.sum(1 - F.col("toxic")).alias("k0"))
+    # Weights below the first step even without one of the other documents never count.
+    odds = (F.col("k1") + SMOOTHING * share) / (F.greatest(F.col("k0") - 1, F.lit(0)) + SMOOTHING * (1 - share))
+    rows = seen.filter("k1 > 0").filter(odds * (1 - share) / share >= float(np.exp(STEP))).toPandas()
+    counts = dict(zip(rows["start"], zip(rows["k1"].tolist(), rows["k0"].tolist(), strict=True), strict=True))
+    # A beginning in the same documents as the one a letter shorter adds nothing to it.
+    return Evidence({start: k for start, k in counts.items() if counts.get(start[:-1]) != k}, share)
 
 
 def fit(features: pd.DataFrame, ridge: float = 0.5) -> np.ndarray:
     """Weights of a logistic regression (intercept first) over rows ``(features, toxic, n)``, by Newton's method."""
-    x = np.array([[1, *f] for f in features["features"]], float).reshape(-1, len(FEATURES) + 1)
+    x = np.array([[1, *f] for f in features["features"]], float).reshape(-1, len(FEATURES) + STEPS + 2)
     y, n = features["toxic"].to_numpy(float), features["n"].to_numpy(float)
-    prior = np.array([-3.0, 1.5, 2.0, 0.0, 0.5])
+    prior = np.array([-3.0, 1.5, 2.0, 0.0, 0.5] + [0.0] * (STEPS + 1))
     penalty, weights = np.full(len(prior), ridge), prior.copy()
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
@@ -174,20 +213,20 @@ def fit(features: pd.DataFrame, ridge: float = 0.5) -> np.ndarray:
     return weights
 
 
-def train(docs: DataFrame, labels: DataFrame) -> tuple[tuple[str, ...], np.ndarray]:
-    """Lexicon and weights from the labelled documents. Null labels are left out."""
+def train(docs: DataFrame, labels: DataFrame) -> tuple[Evidence, np.ndarray]:
+    """Evidence and weights from the labelled documents. Null labels are left out."""
     marks = labels.filter("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     marks = marks.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_LABELLED)
     labelled = docs.select("doc_id", "text").join(marks, "doc_id")
-    terms = tuple(sorted({*INSULTS, *learned_terms(labelled)}))
-    rows = labelled.select(find_counts(F.col("text"), terms).alias("features"), "toxic")
-    return terms, fit(rows.groupBy("features", "toxic").agg(F.count("*").alias("n")).toPandas())
+    evidence = learned_evidence(labelled)
+    rows = labelled.select(find_counts(F.col("text"), evidence, F.col("toxic")).alias("features"), "toxic")
+    return evidence, fit(rows.groupBy("features", "toxic").agg(F.count("*").alias("n")).toPandas())
 
 
-def with_score(docs: DataFrame, model: tuple[tuple[str, ...], np.ndarray], score: str = "score") -> DataFrame:
+def with_score(docs: DataFrame, model: tuple[Evidence, np.ndarray], score: str = "score") -> DataFrame:
     """``docs`` with a score from 0 to 1; a null text scores like an empty one."""
-    terms, weights = model
-    scored = docs.withColumn("_finds", find_counts(F.col("text"), terms))
+    evidence, weights = model
+    scored = docs.withColumn("_finds", find_counts(F.col("text"), evidence))
     sum_ = F.lit(float(weights[0]))
     for i, weight in enumerate(weights[1:]):
         sum_ = sum_ + F.col("_finds")[i] * float(weight)

@@ -129,6 +129,18 @@ def test_misspelt_insults_are_found():
     assert toxicity.Finder(["stupid"]).counts('he said "stupid" once') == [0, 0, 1, 0]
 
 
+def test_few_inflected_terms_are_learned(spark):
+    # Made-up words: eight toxic texts share a long beginning, each with endings of its own.
+    letters = "abcdefghijklmnopqrstuvwxyzäöüß"
+    rows = [(f"{c}lum {c}ord {c}est", c, i < 8) for i, c in enumerate(letters)]
+    texts = [(i, f"{start} {f'grumblewort{c} grumblewort{c}s' if bad else 'grumble grumbles'}", int(bad)) for i, (start, c, bad) in enumerate(rows)]
+    table = spark.createDataFrame(texts, "doc_id long, text string, toxic int")
+    model = toxicity.train(table.drop("toxic"), table.drop("text"))
+    new = spark.createDataFrame([(1, "some new text grumblewortling grumblewortzu"), (2, "some new text grumble grumbles")], "doc_id long, text string")
+    scores = {r["doc_id"]: r["score"] for r in toxicity.with_score(new, model).collect()}
+    assert scores[1] > 0.5 > scores[2]
+
+
 def test_licence_notice_needs_its_template(spark):
     texts = ["Some text.\nReleased under the MIT License.", "His driving license was renewed.", None, ""]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
