@@ -45,14 +45,14 @@ class _Blocks(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, int, bool, bool]] = []
-        self.open: list[tuple[str, bool, bool, bool]] = [("", False, False, False)]
+        self.open: list[tuple[str, bool, bool, bool, bool]] = [("", False, False, False, False)]
         self.parts: list[str] = []
         self.linked = self.links = 0
 
     def end_block(self) -> None:
         if text := " ".join("".join(self.parts).split()):
-            _, article, boilerplate, _ = self.open[-1]
-            self.blocks.append((text, self.linked, article, boilerplate))
+            _, article, boilerplate, _, named = self.open[-1]
+            self.blocks.append((text, self.linked, article, boilerplate or named))
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -67,13 +67,18 @@ class _Blocks(HTMLParser):
             self.links = 1
         if tag in VOID_TAGS or not (tag in BLOCK_TAGS or tag in SILENT_TAGS):
             return
-        _, article, boilerplate, silent = self.open[-1]
+        _, article, boilerplate, silent, named = self.open[-1]
         given = dict(attrs)
         names = f"{given.get('class') or ''} {given.get('id') or ''} {given.get('role') or ''}"
         marked = tag in BOILERPLATE_TAGS or tag == "header" and not article
-        marked = marked or tag not in ("html", "body", "article", "main") and bool(BOILERPLATE_NAMES.search(names))
+        own_name = bool(BOILERPLATE_NAMES.search(names))
+        if tag in ("article", "main"):
+            # A wrapper such as "content-sidebar-wrap" says nothing about the article in it; comments can be articles too.
+            named = named and (article or own_name)
+        elif tag not in ("html", "body"):
+            named = named or own_name
         hidden = "hidden" in given or tag in SILENT_TAGS
-        self.open.append((tag, article or tag in ("article", "main"), boilerplate or marked, silent or hidden))
+        self.open.append((tag, article or tag in ("article", "main"), boilerplate or marked, silent or hidden, named))
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":

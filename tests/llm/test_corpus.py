@@ -122,6 +122,13 @@ def test_page_text_keeps_short_articles():
     assert page_text.main_text(None) == page_text.main_text("") == ""
 
 
+def test_page_text_keeps_articles_in_named_wrappers():
+    comments = "<div class='comments'><article class='comment'><p>Nice</p></article></div>"
+    page = f"<div class='content-sidebar-wrap'><main><article><p>Short one.</p></article>{comments}</main><div class='sidebar'>Buy</div></div>"
+    assert page_text.main_text(page) == "Short one."
+    assert page_text.main_text(f"<div id='has-sidebar'><article><p>Short one.</p></article></div>{comments}") == "Short one."
+
+
 def test_misspelt_insults_are_found():
     trie = toxicity.build_trie(["stupid", "scum"])
     distances = [toxicity.nearest_distance(w, trie) for w in ("stupid", "stupiid", "stpid", "stopid", "stooopid", "scam", "")]
