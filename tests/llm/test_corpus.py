@@ -42,6 +42,12 @@ def test_near_copies_share_a_component(docs):
     assert not found[3]["kept"] and found[4]["kept"]
 
 
+def test_documents_without_an_id_pass_near_dedup(spark):
+    rows = [(1, numbered(0, 80)), (2, numbered(0, 80)), (None, numbered(0, 80)), (None, None)]
+    kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(map(str, kept)) == sorted(str(r) for r in spark.createDataFrame([rows[0], *rows[2:]], "doc_id long, text string").collect())
+
+
 def test_repeated_spans_match_brute_force(docs):
     found = {r["doc_id"]: r for r in repeated_spans.drop_repeated_spans(docs).collect()}
     seen = set()
