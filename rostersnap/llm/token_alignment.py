@@ -62,12 +62,12 @@ def _piecewise(path: str) -> tuple[sentencepiece.SentencePieceProcessor, list[by
     return model, raw, np.array([len(r) for r in raw], np.int64)
 
 
-def common_groups(a_ends: Sequence[int], b_ends: Sequence[int]) -> tuple[list[int], list[int]]:
+def common_groups(a_ends: Sequence[int], b_ends: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
     """How many tokens of each side belong to each group of tokens that cover the same bytes."""
     a_index, b_index = dict(zip(a_ends, range(1, len(a_ends) + 1))), dict(zip(b_ends, range(1, len(b_ends) + 1)))
-    common = sorted(a_index.keys() & b_index.keys())
-    a_cuts, b_cuts = [a_index[end] for end in common], [b_index[end] for end in common]
-    return np.diff(a_cuts, prepend=0).tolist(), np.diff(b_cuts, prepend=0).tolist()
+    common = sorted(filter(b_index.__contains__, a_index))
+    cuts = [np.fromiter(map(index.__getitem__, common), np.int32, len(common)) for index in (a_index, b_index)]
+    return np.diff(cuts[0], prepend=np.int32(0)), np.diff(cuts[1], prepend=np.int32(0))
 
 
 def linked_pairs(a_ids: np.ndarray, b_ids: np.ndarray, a_lengths: np.ndarray, b_lengths: np.ndarray) -> np.ndarray:
@@ -76,8 +76,16 @@ def linked_pairs(a_ids: np.ndarray, b_ids: np.ndarray, a_lengths: np.ndarray, b_
     Between two neighbouring ends, of whichever side, lies exactly one such pair.
     """
     a_ends, b_ends = np.cumsum(a_lengths[a_ids]), np.cumsum(b_lengths[b_ids])
-    ends = np.union1d(a_ends, b_ends)
-    return a_ids[np.searchsorted(a_ends, ends)].astype(np.int64) << 32 | b_ids[np.searchsorted(b_ends, ends)]
+    ends_here = np.zeros((2, int(a_ends[-1]) + 1), bool)
+    ends_here[0, a_ends] = ends_here[1, b_ends] = True
+    ends_here = ends_here[:, ends_here.any(0)]
+    a_at, b_at = np.cumsum(ends_here, 1) - ends_here
+    return a_ids[a_at].astype(np.int64) << 32 | b_ids[b_at]
+
+
+def _lists(rows: list[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *rows]), pa.int32()))
 
 
 def aligned(text: Column, a_path: str, b_path: str) -> Column:
@@ -91,23 +99,19 @@ def aligned(text: Column, a_path: str, b_path: str) -> Column:
     def align(texts: pa.Array) -> pa.Array:
         encoding, a_lengths = _byte_level(a_path)
         model, b_bytes, b_lengths = _piecewise(b_path)
-        found: list[dict | None] = []
+        none = (np.empty(0, np.int32),) * 4
+        found, known = [], []
         for text in texts:
-            text = text.as_py()
-            if not text:
-                found.append(None)
-                continue
-            b = model.encode(text, num_threads=1)
-            spaced = " " + text
-            if b"".join([b_bytes[i] for i in b]) != spaced.encode():
-                found.append(None)
-                continue
-            a = np.concatenate([encoding.encode_to_numpy(p, disallowed_special=()) for p in pieces(spaced)]).astype(np.int32)
-            b = np.array(b, np.int32)
-            a_sizes, b_sizes = common_groups(np.cumsum(a_lengths[a]).tolist(), np.cumsum(b_lengths[b]).tolist())
-            found.append({"a_ids": a, "b_ids": b, "a_sizes": a_sizes, "b_sizes": b_sizes})
-        ints = pa.list_(pa.int32())
-        return pa.array(found, pa.struct([(name, ints) for name in ("a_ids", "b_ids", "a_sizes", "b_sizes")]))
+            text = text.as_py() or ""
+            spaced, b = " " + text, model.encode(text, num_threads=1)
+            known.append(bool(text) and b"".join([b_bytes[i] for i in b]) == spaced.encode())
+            if known[-1]:
+                a, b = np.array([i for p in pieces(spaced) for i in encoding.encode_ordinary(p)], np.int32), np.array(b, np.int32)
+                found.append((a, b, *common_groups(np.cumsum(a_lengths[a]).tolist(), np.cumsum(b_lengths[b]).tolist())))
+            else:
+                found.append(none)
+        columns = [_lists([row[i] for row in found]) for i in range(4)]
+        return pa.StructArray.from_arrays(columns, ["a_ids", "b_ids", "a_sizes", "b_sizes"], mask=pa.array([not k for k in known], pa.bool_()))
 
     return align(text)
 
@@ -189,14 +193,25 @@ def with_link_scores(alignments: DataFrame, a_path: str, b_path: str) -> DataFra
     return scored.join(rare, "at", "left").select("row.*", "s.n_links", *sums)
 
 
-def grouped_ids(a_ids: list[int], b_ids: list[int], a_sizes: list[int], b_sizes: list[int]) -> str:
+@lru_cache(maxsize=1)
+def _decimals(n: int) -> list[str]:
+    """The ids below ``n`` with a comma, then with a bar, then with a semicolon behind."""
+    return [f"{i}{mark}" for mark in ",|;" for i in range(n)]
+
+
+def grouped_ids(a_ids: np.ndarray, b_ids: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray) -> str:
     """The groups as ``a1,a2|b1;a3|b2,b3``."""
-    a, b = list(map(str, a_ids)), list(map(str, b_ids))
-    i, j, groups = 0, 0, []
-    for m, n in zip(a_sizes, b_sizes, strict=True):
-        groups.append(f"{a[i] if m == 1 else ','.join(a[i : i + m])}|{b[j] if n == 1 else ','.join(b[j : j + n])}")
-        i, j = i + m, j + n
-    return ";".join(groups)
+    n = 1 << 16
+    while n <= max(a_ids.max(initial=0), b_ids.max(initial=0)):
+        n *= 2
+    a_last, b_last = np.cumsum(a_sizes) - 1, np.cumsum(b_sizes) - 1
+    a_codes, b_codes = a_ids.astype(np.int64), b_ids.astype(np.int64)
+    a_codes[a_last] += n
+    b_codes[b_last] += 2 * n
+    codes = np.empty(len(a_ids) + len(b_ids), np.int64)
+    codes[np.arange(len(a_ids)) + np.repeat(b_last + 1 - b_sizes, a_sizes)] = a_codes
+    codes[np.arange(len(b_ids)) + np.repeat(a_last + 1, b_sizes)] = b_codes
+    return "".join(map(_decimals(n).__getitem__, codes.tolist()))[:-1]
 
 
 def group_digest(alignment: Column) -> Column:
@@ -206,7 +221,7 @@ def group_digest(alignment: Column) -> Column:
     def digest(rows: pa.Array) -> pa.Array:
         found = []
         for row in rows:
-            lists = [row[name].values.to_pylist() for name in ("a_ids", "b_ids", "a_sizes", "b_sizes")] if row.is_valid else None
+            lists = [row[name].values.to_numpy() for name in ("a_ids", "b_ids", "a_sizes", "b_sizes")] if row.is_valid else None
             found.append(hashlib.sha256(grouped_ids(*lists).encode()).hexdigest() if lists else "")
         return pa.array(found, pa.string())
 

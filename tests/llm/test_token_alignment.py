@@ -1,6 +1,7 @@
 import os
 from collections import Counter
 
+import numpy as np
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -69,5 +70,6 @@ def test_links_match_separate_encodings(spark, paths, monkeypatch, common):
 
 
 def test_groups_as_text():
-    assert token_alignment.common_groups([2, 5, 9], [5, 7, 9]) == ([2, 1], [1, 2])
-    assert token_alignment.grouped_ids([1, 2, 3], [4, 5, 6], [2, 1], [1, 2]) == "1,2|4;3|5,6"
+    sizes = token_alignment.common_groups([2, 5, 9], [5, 7, 9])
+    assert [s.tolist() for s in sizes] == [[2, 1], [1, 2]]
+    assert token_alignment.grouped_ids(np.array([1, 2, 3]), np.array([4, 5, 70_000]), *sizes) == "1,2|4;3|5,70000"
