@@ -30,7 +30,8 @@ from rostersnap.llm.byte_bpe import SPLIT_PATTERN, pieces
 from rostersnap.sources.workspace import new_work_dir
 
 COMMON_PAIRS = 1 << 18
-ALIGNMENT = "struct<a_ids:array<int>,b_ids:array<int>,a_sizes:array<int>,b_sizes:array<int>>"
+#: Ids take two bytes each if all of a vocabulary fit, else four. A set bit of the cuts marks the last token of a group.
+ALIGNMENT = "struct<n_a:int,n_b:int,n_groups:int,a_ids:binary,b_ids:binary,a_cuts:binary,b_cuts:binary>"
 _SCORED = "struct<n_links:long,n_best:long,count_sum:long,rare:array<struct<pair:long,n:long>>>"
 
 
@@ -83,9 +84,17 @@ def linked_pairs(a_ids: np.ndarray, b_ids: np.ndarray, a_lengths: np.ndarray, b_
     return a_ids[a_at].astype(np.int64) << 32 | b_ids[b_at]
 
 
-def _lists(rows: list[np.ndarray]) -> pa.ListArray:
-    ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *rows]), pa.int32()))
+def _packed(ids: np.ndarray, sizes: np.ndarray, vocabulary: int) -> tuple[bytes, bytes]:
+    last = np.zeros(len(ids), bool)
+    last[np.cumsum(sizes) - 1] = True
+    return ids.astype("<u2" if vocabulary <= 1 << 16 else "<u4").tobytes(), np.packbits(last).tobytes()
+
+
+def unpacked(alignment: dict, side: str) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of side ``a`` or ``b`` of an alignment, and the sizes of its groups."""
+    n, raw = alignment[f"n_{side}"], alignment[f"{side}_ids"]
+    last = np.flatnonzero(np.unpackbits(np.frombuffer(alignment[f"{side}_cuts"], np.uint8), count=n))
+    return np.frombuffer(raw, f"<u{len(raw) // n}").astype(np.int32), np.diff(last, prepend=-1)
 
 
 def aligned(text: Column, a_path: str, b_path: str) -> Column:
@@ -99,27 +108,29 @@ def aligned(text: Column, a_path: str, b_path: str) -> Column:
     def align(texts: pa.Array) -> pa.Array:
         encoding, a_lengths = _byte_level(a_path)
         model, b_bytes, b_lengths = _piecewise(b_path)
-        none = (np.empty(0, np.int32),) * 4
-        found, known = [], []
+        found: list[tuple | None] = []
         for text in texts:
             text = text.as_py() or ""
             spaced, b = " " + text, model.encode(text, num_threads=1)
-            known.append(bool(text) and b"".join([b_bytes[i] for i in b]) == spaced.encode())
-            if known[-1]:
-                a, b = np.array([i for p in pieces(spaced) for i in encoding.encode_ordinary(p)], np.int32), np.array(b, np.int32)
-                found.append((a, b, *common_groups(np.cumsum(a_lengths[a]).tolist(), np.cumsum(b_lengths[b]).tolist())))
-            else:
-                found.append(none)
-        columns = [_lists([row[i] for row in found]) for i in range(4)]
-        return pa.StructArray.from_arrays(columns, ["a_ids", "b_ids", "a_sizes", "b_sizes"], mask=pa.array([not k for k in known], pa.bool_()))
+            if not text or b"".join([b_bytes[i] for i in b]) != spaced.encode():
+                found.append(None)
+                continue
+            a, b = np.array([i for p in pieces(spaced) for i in encoding.encode_ordinary(p)], np.int32), np.array(b, np.int32)
+            a_sizes, b_sizes = common_groups(np.cumsum(a_lengths[a]).tolist(), np.cumsum(b_lengths[b]).tolist())
+            (a_ids, a_cuts), (b_ids, b_cuts) = _packed(a, a_sizes, len(a_lengths)), _packed(b, b_sizes, len(b_lengths))
+            found.append((len(a), len(b), len(a_sizes), a_ids, b_ids, a_cuts, b_cuts))
+        kinds = [("n_a", pa.int32()), ("n_b", pa.int32()), ("n_groups", pa.int32())]
+        kinds += [(name, pa.binary()) for name in ("a_ids", "b_ids", "a_cuts", "b_cuts")]
+        columns = [pa.array([row and row[i] for row in found], kind) for i, (_, kind) in enumerate(kinds)]
+        return pa.StructArray.from_arrays(columns, [name for name, _ in kinds], mask=pa.array([row is None for row in found], pa.bool_()))
 
     return align(text)
 
 
 def _ids(alignments: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray] | None]:
-    a, b = alignments.field("a_ids"), alignments.field("b_ids")
-    for i, known in enumerate(alignments.is_valid().to_pylist()):
-        yield (a[i].values.to_numpy(), b[i].values.to_numpy()) if known else None
+    for row in alignments:
+        row = row.as_py()
+        yield row and (unpacked(row, "a")[0], unpacked(row, "b")[0])
 
 
 def pair_counts(alignments: DataFrame, a_path: str, b_path: str) -> DataFrame:
@@ -221,8 +232,12 @@ def group_digest(alignment: Column) -> Column:
     def digest(rows: pa.Array) -> pa.Array:
         found = []
         for row in rows:
-            lists = [row[name].values.to_numpy() for name in ("a_ids", "b_ids", "a_sizes", "b_sizes")] if row.is_valid else None
-            found.append(hashlib.sha256(grouped_ids(*lists).encode()).hexdigest() if lists else "")
+            row = row.as_py()
+            if row is None:
+                found.append("")
+                continue
+            (a_ids, a_sizes), (b_ids, b_sizes) = unpacked(row, "a"), unpacked(row, "b")
+            found.append(hashlib.sha256(grouped_ids(a_ids, b_ids, a_sizes, b_sizes).encode()).hexdigest())
         return pa.array(found, pa.string())
 
     return digest(alignment)
@@ -236,8 +251,7 @@ def document_alignments(spark: SparkSession, tables_dir: str, tokenizer_dir: str
     work = new_work_dir(spark, "alignments")
     docs.select("doc_id", aligned(F.col("text"), *paths).alias("alignment")).write.parquet(f"{work}/aligned")
     alignments = spark.read.parquet(f"{work}/aligned")
-    sizes = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_sizes"}
-    counted = [F.coalesce(F.size(f"alignment.{ids}"), F.lit(0)).cast("long").alias(name) for name, ids in sizes.items()]
+    counted = [F.coalesce(f"alignment.{name}", F.lit(0)).cast("long").alias(name) for name in ("n_a", "n_b", "n_groups")]
     described = alignments.select("doc_id", "alignment", *counted, group_digest(F.col("alignment")).alias("groups_sha256"))
     return with_link_scores(described, *paths).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"

@@ -56,8 +56,10 @@ def test_links_match_separate_encodings(spark, paths, monkeypatch, common):
         if not text or b[-1][2] != a[-1][2]:
             assert row["alignment"] is None
             continue
-        assert row["alignment"]["a_ids"] == [x[0] for x in a] and row["alignment"]["b_ids"] == [x[0] for x in b]
-        assert len(row["alignment"]["a_sizes"]) == len({x[2] for x in a} & {x[2] for x in b})
+        for side, tokens in (("a", a), ("b", b)):
+            ids, sizes = token_alignment.unpacked(row["alignment"], side)
+            assert ids.tolist() == [x[0] for x in tokens] and sizes.sum() == len(tokens)
+            assert len(sizes) == row["alignment"]["n_groups"] == len({x[2] for x in a} & {x[2] for x in b})
         links[row["doc_id"]] = overlaps(a, b)
     counts = Counter(pair for found in links.values() for pair in found)
     most = {}
