@@ -3,7 +3,8 @@
 Both tokenizers' tokens are laid over the text's bytes. The ends of the tokens, kept
 in dictionaries from end to index, are intersected as sets; the common ends, sorted,
 cut both id lists into the smallest groups that cover the same bytes. Within a group,
-tokens that share a byte are linked. How often a pair of ids is linked in the whole
+tokens that share a byte are linked. No token goes on after a blank, so texts are cut
+there and each distinct stretch of a batch is encoded and aligned once. How often a pair of ids is linked in the whole
 corpus tells which tokens stand for each other.
 
 Most links belong to few, very common pairs. Their counts, at most ``COMMON_PAIRS`` of
@@ -16,8 +17,10 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +29,15 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rostersnap.llm.byte_bpe import SPLIT_PATTERN, pieces
+from rostersnap.llm.byte_bpe import SPLIT_PATTERN
 from rostersnap.sources.workspace import new_work_dir
 
 COMMON_PAIRS = 1 << 18
 #: Ids take two bytes each if all of a vocabulary fit, else four. A set bit of the cuts marks the last token of a group.
 ALIGNMENT = "struct<n_a:int,n_b:int,n_groups:int,a_ids:binary,b_ids:binary,a_cuts:binary,b_cuts:binary>"
+#: Both tokenizers always end a token before a blank or line end that follows a visible character.
+STRETCH = re.compile(r"[ \n]\s*\S*(?:[^\S \n]\s*\S*)*")
+STRETCHES = 4096
 _SCORED = "struct<n_links:long,n_best:long,count_sum:long,rare:array<struct<pair:long,n:long>>>"
 
 
@@ -59,16 +65,17 @@ def _piecewise(path: str) -> tuple[sentencepiece.SentencePieceProcessor, list[by
     """A sentencepiece model, its pieces' bytes and their lengths."""
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     names = [model.id_to_piece(i) for i in range(model.get_piece_size())]
+    if any("▁" in name.lstrip("▁") or "\n" in name for name in names):
+        raise ValueError(f"{path} has pieces that go on after a blank, so texts can't be cut there")
     raw = [bytes([int(n[3:5], 16)]) if model.is_byte(i) else n.replace("▁", " ").encode() for i, n in enumerate(names)]
     return model, raw, np.array([len(r) for r in raw], np.int64)
 
 
-def common_groups(a_ends: Sequence[int], b_ends: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
-    """How many tokens of each side belong to each group of tokens that cover the same bytes."""
+def common_cuts(a_ends: Sequence[int], b_ends: Sequence[int]) -> tuple[list[int], list[int]]:
+    """How many tokens of each side stand before each place where tokens of both end."""
     a_index, b_index = dict(zip(a_ends, range(1, len(a_ends) + 1))), dict(zip(b_ends, range(1, len(b_ends) + 1)))
-    common = sorted(filter(b_index.__contains__, a_index))
-    cuts = [np.fromiter(map(index.__getitem__, common), np.int32, len(common)) for index in (a_index, b_index)]
-    return np.diff(cuts[0], prepend=np.int32(0)), np.diff(cuts[1], prepend=np.int32(0))
+    common = sorted(a_index.keys() & b_index.keys())
+    return list(map(a_index.get, common)), list(map(b_index.get, common))
 
 
 def linked_pairs(a_ids: np.ndarray, b_ids: np.ndarray, a_lengths: np.ndarray, b_lengths: np.ndarray) -> np.ndarray:
@@ -84,10 +91,22 @@ def linked_pairs(a_ids: np.ndarray, b_ids: np.ndarray, a_lengths: np.ndarray, b_
     return a_ids[a_at].astype(np.int64) << 32 | b_ids[b_at]
 
 
-def _packed(ids: np.ndarray, sizes: np.ndarray, vocabulary: int) -> tuple[bytes, bytes]:
-    last = np.zeros(len(ids), bool)
-    last[np.cumsum(sizes) - 1] = True
-    return ids.astype("<u2" if vocabulary <= 1 << 16 else "<u4").tobytes(), np.packbits(last).tobytes()
+class _Side:
+    """One tokenizer's ids of many stretches of text, end to end."""
+
+    def __init__(self, ids: Sequence[Sequence[int]], lengths: np.ndarray) -> None:
+        self.ids = np.fromiter(chain.from_iterable(ids), "<u2" if len(lengths) <= 1 << 16 else "<u4")
+        self.last = np.zeros(len(self.ids), bool)
+        self.n = np.array([len(i) for i in ids], np.int64)
+        self.starts = np.cumsum(self.n) - self.n
+        self.ends = np.cumsum(lengths[self.ids])
+
+    def packed(self, stretches: np.ndarray) -> tuple[int, int, bytes, bytes]:
+        """Tokens, groups, ids and cuts of a text made of ``stretches``."""
+        n = self.n[stretches]
+        at = np.arange(n.sum()) + np.repeat(self.starts[stretches] - np.cumsum(n) + n, n)
+        last = self.last[at]
+        return len(at), int(last.sum()), self.ids[at].tobytes(), np.packbits(last).tobytes()
 
 
 def unpacked(alignment: dict, side: str) -> tuple[np.ndarray, np.ndarray]:
@@ -108,17 +127,29 @@ def aligned(text: Column, a_path: str, b_path: str) -> Column:
     def align(texts: pa.Array) -> pa.Array:
         encoding, a_lengths = _byte_level(a_path)
         model, b_bytes, b_lengths = _piecewise(b_path)
+        index: dict[str, int] = {}
+        texts = [[index.setdefault(s, len(index)) for s in STRETCH.findall(" " + text)] if text else [] for text in texts.to_pylist()]
+        a_ids = [encoding.encode_ordinary(s) for s in index]
+        # The model puts a blank before what it reads: the stretch's own, or one too many before a line end.
+        b_ids = model.encode([s.removeprefix(" ") for s in index], num_threads=1)
+        blank = [model.piece_to_id("▁")]
+        b_ids = [blank if s == " " else ids[1:] if s[0] == "\n" else ids for s, ids in zip(index, b_ids, strict=True)]
+        same = np.array([b"".join([b_bytes[i] for i in ids]) == s.encode() for s, ids in zip(index, b_ids, strict=True)], bool)
+        sides = [_Side([i if ok else [] for i, ok in zip(ids, same, strict=True)], n) for ids, n in ((a_ids, a_lengths), (b_ids, b_lengths))]
+        for at in range(0, len(index), STRETCHES):
+            # Both sides end with every stretch, so many stretches can be cut in one go.
+            spans = [slice(side.starts[at], side.starts[at : at + STRETCHES][-1] + side.n[at : at + STRETCHES][-1]) for side in sides]
+            cuts = common_cuts(*[side.ends[span].tolist() for side, span in zip(sides, spans, strict=True)])
+            for side, span, cut in zip(sides, spans, cuts, strict=True):
+                side.last[span.start + np.array(cut, np.int64) - 1] = True
         found: list[tuple | None] = []
         for text in texts:
-            text = text.as_py() or ""
-            spaced, b = " " + text, model.encode(text, num_threads=1)
-            if not text or b"".join([b_bytes[i] for i in b]) != spaced.encode():
+            stretches = np.array(text, np.int64)
+            if not text or not same[stretches].all():
                 found.append(None)
                 continue
-            a, b = np.array([i for p in pieces(spaced) for i in encoding.encode_ordinary(p)], np.int32), np.array(b, np.int32)
-            a_sizes, b_sizes = common_groups(np.cumsum(a_lengths[a]).tolist(), np.cumsum(b_lengths[b]).tolist())
-            (a_ids, a_cuts), (b_ids, b_cuts) = _packed(a, a_sizes, len(a_lengths)), _packed(b, b_sizes, len(b_lengths))
-            found.append((len(a), len(b), len(a_sizes), a_ids, b_ids, a_cuts, b_cuts))
+            (n_a, n_groups, a, a_cuts), (n_b, _, b, b_cuts) = (side.packed(stretches) for side in sides)
+            found.append((n_a, n_b, n_groups, a, b, a_cuts, b_cuts))
         kinds = [("n_a", pa.int32()), ("n_b", pa.int32()), ("n_groups", pa.int32())]
         kinds += [(name, pa.binary()) for name in ("a_ids", "b_ids", "a_cuts", "b_cuts")]
         columns = [pa.array([row and row[i] for row in found], kind) for i, (_, kind) in enumerate(kinds)]
@@ -205,12 +236,14 @@ def with_link_scores(alignments: DataFrame, a_path: str, b_path: str) -> DataFra
 
 
 @lru_cache(maxsize=1)
-def _decimals(n: int) -> list[str]:
-    """The ids below ``n`` with a comma, then with a bar, then with a semicolon behind."""
-    return [f"{i}{mark}" for mark in ",|;" for i in range(n)]
+def _decimals(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The letters of the ids below ``n`` with a comma, then a bar, then a semicolon behind, and which places they fill."""
+    written = np.array([f"{i}{mark}" for mark in ",|;" for i in range(n)], "S")
+    letters = written.view(np.uint8).reshape(len(written), -1)
+    return letters, letters > 0
 
 
-def grouped_ids(a_ids: np.ndarray, b_ids: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray) -> str:
+def grouped_ids(a_ids: np.ndarray, b_ids: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray) -> bytes:
     """The groups as ``a1,a2|b1;a3|b2,b3``."""
     n = 1 << 16
     while n <= max(a_ids.max(initial=0), b_ids.max(initial=0)):
@@ -222,7 +255,8 @@ def grouped_ids(a_ids: np.ndarray, b_ids: np.ndarray, a_sizes: np.ndarray, b_siz
     codes = np.empty(len(a_ids) + len(b_ids), np.int64)
     codes[np.arange(len(a_ids)) + np.repeat(b_last + 1 - b_sizes, a_sizes)] = a_codes
     codes[np.arange(len(b_ids)) + np.repeat(a_last + 1, b_sizes)] = b_codes
-    return "".join(map(_decimals(n).__getitem__, codes.tolist()))[:-1]
+    letters, filled = _decimals(n)
+    return letters[codes][filled[codes]].tobytes()[:-1]
 
 
 def group_digest(alignment: Column) -> Column:
@@ -237,7 +271,7 @@ def group_digest(alignment: Column) -> Column:
                 found.append("")
                 continue
             (a_ids, a_sizes), (b_ids, b_sizes) = unpacked(row, "a"), unpacked(row, "b")
-            found.append(hashlib.sha256(grouped_ids(a_ids, b_ids, a_sizes, b_sizes).encode()).hexdigest())
+            found.append(hashlib.sha256(grouped_ids(a_ids, b_ids, a_sizes, b_sizes)).hexdigest())
         return pa.array(found, pa.string())
 
     return digest(alignment)

@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 
 from rostersnap.llm import token_alignment
 
-TEXTS = ["Hello there, über-cool world!", "  two  blanks\n\tand <|endoftext|> 漢字 é", None, "", "the the the", "ﬁne ①", "long " * 30_000, "the the the"]
+TEXTS = ["tabs\t\t and\n  lines\n\n x \x1c y\u00a0 z  ", " ", "Hello there, über-cool world!", "  two  blanks\n\tand <|endoftext|> 漢字 é", None, "", "the the the", "ﬁne ①", "long " * 30_000, "the the the"]
 
 
 @pytest.fixture(scope="module")
@@ -68,10 +68,11 @@ def test_links_match_separate_encodings(spark, paths, monkeypatch, common):
     found = {r["doc_id"]: (r["n_links"], r["n_best"], r["count_sum"]) for r in token_alignment.with_link_scores(rows, *paths).collect()}
     expected = {k: (len(v), sum(counts[p] == most[p[1]] for p in v), sum(counts[p] for p in v)) for k, v in links.items()}
     assert found == {i: expected.get(i, (0, 0, 0)) for i in range(len(TEXTS))}
-    assert links[1] and token_alignment.with_link_scores(rows.limit(0), *paths).count() == 0
+    assert links[3] and token_alignment.with_link_scores(rows.limit(0), *paths).count() == 0
 
 
 def test_groups_as_text():
-    sizes = token_alignment.common_groups([2, 5, 9], [5, 7, 9])
-    assert [s.tolist() for s in sizes] == [[2, 1], [1, 2]]
-    assert token_alignment.grouped_ids(np.array([1, 2, 3]), np.array([4, 5, 70_000]), *sizes) == "1,2|4;3|5,70000"
+    cuts = token_alignment.common_cuts([2, 5, 9], [5, 7, 9])
+    assert cuts == ([2, 3], [1, 3])
+    sizes = [np.diff(c, prepend=0) for c in cuts]
+    assert token_alignment.grouped_ids(np.array([1, 2, 3]), np.array([4, 5, 70_000]), *sizes) == b"1,2|4;3|5,70000"
