@@ -16,6 +16,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rostersnap.sources.workspace import new_work_dir
+
 #: Sentences by which each family of licences is usually recognised.
 TEMPLATES = {
     "apache": ["licensed under the apache license version 2.0", "apache license version 2.0 january 2004"],
@@ -72,6 +74,10 @@ def train(docs: DataFrame) -> LogisticRegressionModel:
     rows += [(o + t, float(len(TEMPLATES))) for t in OTHER_SENTENCES for o in OPENINGS]
     cue = F.lower("paragraph").rlike("licen[cs]e|copyright|permission|redistribut")
     sample = paragraphs(docs).filter(~cue).select("paragraph").orderBy(F.xxhash64("paragraph"), "paragraph").limit(SAMPLE_PARAGRAPHS)
+    # Written before features are made of it, so each task passes on only its first paragraphs.
+    path = f"{new_work_dir(docs.sparkSession, 'licences')}/sample"
+    sample.write.parquet(path)
+    sample = docs.sparkSession.read.parquet(path)
     known = docs.sparkSession.createDataFrame(rows, "paragraph string, label double").withColumn("weight", F.lit(10.0))
     data = known.union(sample.select("paragraph", F.lit(float(len(TEMPLATES))), F.lit(1.0)))
     return LogisticRegression(family="multinomial", regParam=1e-4, maxIter=60, weightCol="weight").fit(_vectors(data))

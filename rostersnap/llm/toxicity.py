@@ -22,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rostersnap.sources.workspace import new_work_dir
+
 #: Common English insults.
 INSULTS = (
     "bastard clown coward creep disgusting dumb fool freak garbage idiot imbecile jerk liar loser lowlife moron parasite"
@@ -39,6 +41,8 @@ MAX_LABELLED = 20_000
 SMOOTHING = 3.0
 #: Words are counted by weight (a log odds ratio) in steps of this width; those below the first step aren't.
 STEP, STEPS = 0.8, 4
+#: Words whose result a task remembers. Tasks reuse Python processes, so what these keep is never freed.
+CACHED_WORDS = 1 << 15
 WORD = re.compile(r"[^\W\d_]+")
 TOKEN = re.compile(r"[^\W\d_]+|[\"“”«»„]")
 FEATURES = ("plain", "aimed", "quoted", "misspelt")
@@ -92,7 +96,7 @@ class Finder:
         # One edit leaves the first two or the last three letters of a term as they are.
         self.heads = frozenset(t[:2] for t in terms if len(t) >= FUZZY_LENGTH)
         self.tails = frozenset(t[-3:] for t in terms if len(t) >= FUZZY_LENGTH)
-        self.distance = lru_cache(maxsize=200_000)(lambda word: nearest_distance(word, self.trie))
+        self.distance = lru_cache(maxsize=CACHED_WORDS)(lambda word: nearest_distance(word, self.trie))
 
     def counts(self, text: str) -> list[int]:
         words = TOKEN.findall(text.lower())
@@ -142,7 +146,7 @@ class Evidence:
 
     @cached_property
     def known_step(self) -> Callable[[str, int | None], int]:
-        return lru_cache(maxsize=200_000)(self.step)
+        return lru_cache(maxsize=CACHED_WORDS)(self.step)
 
     def counts(self, text: str, own: int | None = None) -> list[int]:
         """Distinct words of the text, and those of them in each step."""
@@ -214,23 +218,32 @@ def fit(features: pd.DataFrame, ridge: float = 0.5) -> np.ndarray:
 
 
 def train(docs: DataFrame, labels: DataFrame) -> tuple[Evidence, np.ndarray]:
-    """Evidence and weights from the labelled documents. Null labels are left out."""
+    """Evidence and weights from the labelled documents.
+
+    Null labels and labels without a document are left out; a document labelled twice is
+    toxic if one label says so. Null texts count as empty.
+    """
+    spark = docs.sparkSession
+    work = new_work_dir(spark, "toxicity")
     marks = labels.filter("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    marks = marks.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_LABELLED)
-    labelled = docs.select("doc_id", "text").join(marks, "doc_id")
+    marks.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_LABELLED).write.parquet(f"{work}/marks")
+    # At most MAX_LABELLED ids travel to the texts, which stay where they are.
+    chosen = F.broadcast(spark.read.parquet(f"{work}/marks"))
+    docs.select("doc_id", "text").join(chosen, "doc_id").write.parquet(f"{work}/labelled")
+    labelled = spark.read.parquet(f"{work}/labelled")
     evidence = learned_evidence(labelled)
     rows = labelled.select(find_counts(F.col("text"), evidence, F.col("toxic")).alias("features"), "toxic")
     return evidence, fit(rows.groupBy("features", "toxic").agg(F.count("*").alias("n")).toPandas())
 
 
 def with_score(docs: DataFrame, model: tuple[Evidence, np.ndarray], score: str = "score") -> DataFrame:
-    """``docs`` with a score from 0 to 1; a null text scores like an empty one."""
+    """``docs`` with the column ``score``, from 0 to 1, which replaces one of that name; a null text scores like an empty one."""
     evidence, weights = model
-    scored = docs.withColumn("_finds", find_counts(F.col("text"), evidence))
+    row = F.struct(*[c for c in docs.columns if c != score]).alias("row")
     sum_ = F.lit(float(weights[0]))
     for i, weight in enumerate(weights[1:]):
-        sum_ = sum_ + F.col("_finds")[i] * float(weight)
-    return scored.withColumn(score, 1 / (1 + F.exp(-sum_))).drop("_finds")
+        sum_ = sum_ + F.col("finds")[i] * float(weight)
+    return docs.select(row, find_counts(F.col("text"), evidence).alias("finds")).select("row.*", (1 / (1 + F.exp(-sum_))).alias(score))
 
 
 def held_out(doc_id: Column) -> Column:
