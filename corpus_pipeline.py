@@ -17,7 +17,8 @@ from rostersnap.sources.workspace import new_work_dir
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the toxicity model doesn't reject."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
-    return toxicity.with_score(docs, toxicity.train(docs, labels), "_toxicity").filter("_toxicity < 0.5").drop("_toxicity")
+    whole = docs.select("text", F.struct("*").alias("doc"))
+    return toxicity.with_score(whole, toxicity.train(docs, labels)).filter("score < 0.5").select("doc.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
