@@ -9,7 +9,9 @@ from rostersnap.functions.dates import compact_date
 from rostersnap.operators import diff
 from rostersnap.operators.history import first_last_seen, merge_snapshot_into_intervals, validity_intervals
 from rostersnap.operators.snapshots import Snapshot, by_name, newest, rows_of, snapshot_order, stored_snapshots
-from rostersnap.plans.inputs import NAME_COL, SNAPSHOT_PREFIX, exclusion_rows, raw_fields, valid_npi
+from rostersnap.operators.lookup import lookup_enrich
+from rostersnap.plans.inputs import NAME_COL, SNAPSHOT_PREFIX, authorities, exclusion_rows, raw_fields, valid_npi
+from rostersnap.sources.dimension import AUTHORITY_KEY
 from rostersnap.sources.local import small_table
 from rostersnap.sources.tables import publish_table, read_published, session_conf
 from rostersnap.sources.workspace import new_work_dir
@@ -272,8 +274,44 @@ def reinstatement_events(spark: SparkSession, tables_dir: str, prefix: str = SNA
         F.coalesce(F.col("last_reindate") <= F.col("_gone_on"), F.lit(False)).alias("reinstated_by_removal"),
     )
 
+
+def exact_quantiles(values: DataFrame, group: str, value: str, shares: dict[str, float]) -> DataFrame:
+    """Per group: for each share, the smallest value with at least that share of the rows at or below it.
+
+    Only the counts of distinct values are sorted, so a group of any number of rows is summed up by all tasks first.
+    """
+    counts = values.groupBy(group, value).agg(F.count("*").alias("_n"))
+    ordered = Window.partitionBy(group)
+    placed = counts.withColumns({"_to": F.sum("_n").over(ordered.orderBy(value)), "_all": F.sum("_n").over(ordered)})
+    found = [F.min(F.when(F.col("_to") >= F.col("_all") * share, F.col(value))).alias(name) for name, share in shares.items()]
+    return placed.groupBy(group).agg(F.sum("_n").alias("rows"), *found)
+
+
+def reinstatement_lag(spark: SparkSession, tables_dir: str, prefix: str = SNAPSHOT_PREFIX) -> DataFrame:
+    """Per legal authority: days from a recorded reinstatement date to the provider number's removal from the list.
+
+    A number is removed when a snapshot lists it and the next one doesn't. Each removal counts once per distinct
+    authority and date on the number's last rows. Keys without an authority fall together under null.
+    """
+    rows = exclusion_rows(spark, tables_dir)
+    snaps = stored_snapshots(rows, prefix)
+    order = snapshot_order(spark, snaps)
+    listed = rows.filter(valid_npi()).join(F.broadcast(order.select(NAME_COL, "seq")), NAME_COL)
+    held = F.collect_set(F.struct(F.coalesce("EXCLTYPE", F.lit("")).alias("excltype"), compact_date("REINDATE").alias("reindate")))
+    per_file = listed.groupBy("NPI", "seq").agg(held.alias("held"))
+    next_seen = F.lead("seq").over(Window.partitionBy("NPI").orderBy("seq"))
+    gone = per_file.withColumn("next_seen", next_seen).filter("next_seen is null or next_seen > seq + 1")
+    removed = order.select((F.col("seq") - 1).alias("seq"), F.col("snapshot_date").alias("removed_on"))
+    dated = gone.join(F.broadcast(removed), "seq").select("NPI", "seq", "removed_on", F.inline("held")).filter("reindate is not null")
+    named = lookup_enrich(dated, authorities(spark, tables_dir), AUTHORITY_KEY, ["ssa_num"])
+    lags = named.select("NPI", "seq", "ssa_num", F.datediff("removed_on", "reindate").cast("bigint").alias("lag")).distinct()
+    shares = {"min_days": 0.0, "p25_days": 0.25, "median_days": 0.5, "p75_days": 0.75, "max_days": 1.0}
+    return exact_quantiles(lags, "ssa_num", "lag", shares).withColumnRenamed("rows", "lags")
+
+
 # Jobs of this module that take (spark, tables_dir).
 JOBS = (
+    "reinstatement_lag",
     "reinstatement_events",
     "listing_changes",
     "authority_changes",

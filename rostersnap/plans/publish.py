@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from rostersnap.sources.landing import land_snapshots as land
 from rostersnap.sources.landing import landed_files
 from rostersnap.sources.landing import landed_row_counts
 from rostersnap.sources.tables import publish_table, read_history, read_published, upsert_history
+from rostersnap.sources.versions import VersionedTable
 from rostersnap.sources.workspace import new_work_dir
 
 
@@ -107,6 +109,49 @@ def snapshot_history_backfill(spark: SparkSession, tables_dir: str, prefix: str
     return read_history(spark, path, history.columns)
 
 
+def published_table_versions(spark: SparkSession, tables_dir: str, prefix: str = SNAPSHOT_PREFIX, name: str | None = None) -> DataFrame:
+    """Publish every snapshot in turn under one table name; describe the versions still stored.
+
+    All snapshots are cleaned and enriched in one pass, and each is then published from its own partition.
+    """
+    history = history_rows(spark, tables_dir, prefix)
+    work = new_work_dir(spark, "versions")
+    upsert_history(history, f"{work}/history")
+    stored = read_history(spark, f"{work}/history")
+    table = VersionedTable(spark, name or f"exclusions_{work.rpartition('-')[2]}")
+    for snapshot in stored_snapshots(exclusion_rows(spark, tables_dir), prefix):
+        rows = stored.filter((F.col("snapshot_date") == F.lit(snapshot.date)) & (F.col(NAME_COL) == snapshot.name))
+        table.publish(rows.select(*[c for c in history.columns if c != NAME_COL]), snapshot.name)
+    versions = table.versions()
+    found = [
+        spark.table(version.table).agg(
+            F.lit(version.source).alias(NAME_COL),
+            F.to_date(F.max("_input_file_date")).alias("snapshot_date"),
+            F.count("*").alias("rows"),
+            F.count("ssa_num").alias("matched_rows"),
+            F.lit(version == versions[-1]).alias("current"),
+        )
+        for version in versions
+    ]
+    return reduce(DataFrame.union, found)
+
+
+def minimum_term_check(spark: SparkSession, tables_dir: str, prefix: str = SNAPSHOT_PREFIX) -> DataFrame:
+    """Exclusions of the newest snapshot whose authority states a term in years, and whether it has passed.
+
+    29 February becomes 28 February where the last year has none; a term that ends after the year 9999 never passes.
+    """
+    years = F.regexp_extract("excl_description", r"(?i)(?:term|period): ([0-9]+) year", 1)
+    stated = clean_latest_snapshot(spark, tables_dir, prefix).withColumn("term_years", years.try_cast("int"))
+    last_year = F.year("excldate") + F.col("term_years").cast("bigint")
+    ended = stated.filter("excldate is not null and term_years is not null").withColumn(
+        "earliest_end", F.when(last_year <= 9999, F.add_months("excldate", F.when(last_year <= 9999, F.col("term_years")) * 12))
+    )
+    passed = F.coalesce(F.col("earliest_end") <= F.to_date("_input_file_date"), F.lit(False)).alias("passed")
+    names = ["npi", "lastname", "firstname", "busname", "excltype", "ssa_num", "excldate", "term_years", "earliest_end"]
+    return ended.select(*names, passed)
+
+
 def quarantine_invalid_rows(spark: SparkSession, tables_dir: str, prefix: str = SNAPSHOT_PREFIX) -> DataFrame:
     """Split the newest snapshot into published rows and quarantined rows with reasons.
 
@@ -141,6 +186,8 @@ JOBS = (
     "ingest_latest_exclusions",
     "ingest_latest_exclusions_parity",
     "publish_exclusions_table",
+    "published_table_versions",
+    "minimum_term_check",
     "snapshot_history_backfill",
     "quarantine_invalid_rows",
 )
