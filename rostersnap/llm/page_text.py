@@ -22,12 +22,28 @@ BLOCK_TAGS = frozenset(
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 SILENT_TAGS = frozenset("head script style noscript template iframe svg object select textarea button title".split())
+#: Elements that end without a tag of their own when one of these starts, unless a list, table or menu lies between.
+ENDED_BY = {
+    "li": {"li"},
+    "dt": {"dt", "dd"},
+    "dd": {"dt", "dd"},
+    "td": {"td", "th", "tr", "tbody", "tfoot"},
+    "th": {"td", "th", "tr", "tbody", "tfoot"},
+    "tr": {"tr", "tbody", "tfoot"},
+    "thead": {"tbody", "tfoot"},
+    "tbody": {"tbody", "tfoot"},
+    "option": {"option"},
+}
+CONTAINERS = frozenset("ul ol menu dl table select".split())
+HEAD_TAGS = frozenset("base link meta noscript script style template title".split())
 BOILERPLATE_TAGS = frozenset("nav footer aside form menu dialog".split())
-BOILERPLATE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|modal|nav|navbar|navigation"
-    r"|newsletter|notice|popup|promo|related|replies|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
-    re.IGNORECASE,
+BOILERPLATE_WORDS = (
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|modal|nav|navbar|navigation"
+    r"|newsletter|notice|popup|promo|related|replies|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)"
 )
+#: Outside an article a part of a name is enough, as in "site-menu"; inside one only whole names or "post-comments" and its like count.
+BOILERPLATE_NAMES = re.compile(rf"(?:^|[\s_-]){BOILERPLATE_WORDS}(?:$|[\s_-])", re.IGNORECASE)
+WHOLE_NAMES = re.compile(rf"(?:^|\s)(?:(?:post|entry|article|page|site)[_-])?{BOILERPLATE_WORDS}(?:$|\s)", re.IGNORECASE)
 STOP_WORDS = frozenset(
     "a an and are as at be by for from had has have in is it not of on or that the this to was were which with"
     " au aux avec ce dans de des du elle en est et il la le les ne pas pour que qui sur un une"
@@ -55,7 +71,19 @@ class _Blocks(HTMLParser):
             self.blocks.append((text, self.linked, article, boilerplate or named))
         self.parts, self.linked = [], 0
 
+    def end_implied(self, tag: str) -> None:
+        """End the elements that authors may leave open before ``tag``."""
+        if self.open[-1][0] == "head" and tag not in HEAD_TAGS:
+            self.open.pop()
+        for i in range(len(self.open) - 1, 0, -1):
+            if tag in ENDED_BY.get(self.open[i][0], ()):
+                self.end_block()
+                del self.open[i:]
+            elif self.open[i][0] in CONTAINERS:
+                break
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self.end_implied(tag)
         if tag == "br":
             self.parts.append("\n")
         if tag in BLOCK_TAGS:
@@ -71,7 +99,7 @@ class _Blocks(HTMLParser):
         given = dict(attrs)
         names = f"{given.get('class') or ''} {given.get('id') or ''} {given.get('role') or ''}"
         marked = tag in BOILERPLATE_TAGS or tag == "header" and not article
-        own_name = bool(BOILERPLATE_NAMES.search(names))
+        own_name = bool((WHOLE_NAMES if article else BOILERPLATE_NAMES).search(names))
         if tag in ("article", "main"):
             # A wrapper such as "content-sidebar-wrap" says nothing about the article in it; comments can be articles too.
             named = named and (article or own_name)
@@ -96,9 +124,9 @@ class _Blocks(HTMLParser):
             self.linked += self.links * len(data.strip())
 
 
-def _first_label(text: str, linked: int, boilerplate: bool) -> bool | None:
-    """Text (True), not text (False) or undecided (None)."""
-    if boilerplate or linked > MOST_LINKED * len(text):
+def _first_label(text: str, linked: int, article: bool) -> bool | None:
+    """Text (True), not text (False) or undecided (None). Links in an article belong to it."""
+    if not article and linked > MOST_LINKED * len(text):
         return False
     words = text.lower().split()
     stops = sum(w.strip(".,;:!?*%$#&\"'()") in STOP_WORDS for w in words)
@@ -113,7 +141,7 @@ def main_text(html: str | None) -> str:
     page.end_block()
     has_article = any(article and not boilerplate for _, _, article, boilerplate in page.blocks)
     part = [b for b in page.blocks if not b[3] and (b[2] or not has_article)]
-    labels = [_first_label(text, linked, boilerplate) for text, linked, _, boilerplate in part]
+    labels = [_first_label(text, linked, article) for text, linked, article, _ in part]
     before, after, last = [], [], None
     for i, label in enumerate(labels):
         last = (i, label) if label is not None else last

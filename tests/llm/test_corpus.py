@@ -135,6 +135,23 @@ def test_page_text_keeps_articles_in_named_wrappers():
     assert page_text.main_text(f"<div id='has-sidebar'><article><p>Short one.</p></article></div>{comments}") == "Short one."
 
 
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ("<html><head><title>T</title><body><p>Short one.</p>", "Short one."),
+        ("<head><meta charset=utf-8><p>Short one.", "Short one."),
+        ("<article><ul><li class=share>Share<li>Real item<li>Next <ul><li>inner</ul></ul></article>", "Real item\nNext\ninner"),
+        ("<article><table><tr><td class=ad>Buy<td>Cell<tr><td>Low</table></article>", "Cell\nLow"),
+        ("<article><dl><dt class=promo>Buy<dd>Real</dl></article>", "Real"),
+        ("<article><h1>Title</h1><p><a>Read the report</a></p><p>Short text.</p></article>", "Title\nRead the report\nShort text."),
+        ("<article><p class='notice-period'>One month.</p><p id='related-work'>Others.</p><p class='notice'>Cookies</p></article>", "One month.\nOthers."),
+        ("", ""),
+    ],
+)
+def test_page_text_without_optional_end_tags(page, text):
+    assert page_text.main_text(page) == text
+
+
 def test_misspelt_insults_are_found():
     trie = toxicity.build_trie(["stupid", "scum"])
     distances = [toxicity.nearest_distance(w, trie) for w in ("stupid", "stupiid", "stpid", "stopid", "stooopid", "scam", "")]
