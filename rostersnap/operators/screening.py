@@ -1,165 +1,58 @@
-"""Fuzzy name screening that stays linear in the number of names.
+"""Find parties on a list that are likely the same despite how their names are spelled.
 
-Names are folded so that accent, case, spacing and punctuation differences
-vanish, then grouped into phonetic blocks (Soundex of the surname or entity
-name plus an initial). Within a block, every name is compared once with the
-block's representative, its most frequent folded spelling, by edit distance.
-This never pairs names with each other, so a crowded block costs one
-aggregation and one join, not a quadratic number of comparisons; a hot block is
-reduced map-side and split by adaptive skew handling in the join.
-
-Screening an outside roster uses the same folding and blocks: each roster name
-is compared with the list's representative of its block and counted against
-the list's exact folded matches, again without enumerating pairs.
+Names are folded first, in every script, so case, accents, spaces and punctuation don't
+matter, and all spellings with one folded name are a group. Different folded names are
+then paired by the index of pieces in ``matching``, which meets every pair up to two
+edits apart without comparing all names.
 """
 
 from __future__ import annotations
 
-import unicodedata
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Latin letters with a stroke have no Unicode decomposition; the plain letter each folds to.
-STROKED_FROM = "ØøĐđŁłĦħŦŧ"
-STROKED_TO = "OODDLLHHTT"
-
-
-def _folding_table() -> tuple[str, str]:
-    """Lower-case ASCII letters and accented Latin letters (U+00C0 to U+017F) with the
-    plain upper-case letter each one folds to, derived from Unicode decomposition."""
-    src, dst = list(STROKED_FROM), list(STROKED_TO)
-    for code in [*range(ord("a"), ord("z") + 1), *range(0xC0, 0x180)]:
-        ch = chr(code)
-        base = unicodedata.normalize("NFD", ch)[0].upper()
-        if len(base) == 1 and base.isascii() and base.isalpha() and base != ch and ch not in src:
-            src.append(ch)
-            dst.append(base)
-    return "".join(src), "".join(dst)
-
-
-FOLD_FROM, FOLD_TO = _folding_table()
-
-
-def fold_name(col: Column) -> Column:
-    """Upper-case, accents folded, punctuation dropped, spaces collapsed and trimmed.
-
-    Folding uses one ``translate`` table instead of Unicode case mapping, which is
-    several times cheaper per row; letters outside the table are dropped, as
-    any non-Latin letter would be after upper-casing too.
-    """
-    folded = F.translate(col, FOLD_FROM, FOLD_TO)
-    letters = F.regexp_replace(folded, "[^A-Z0-9 ]", "")
-    return F.trim(F.regexp_replace(letters, " +", " "))
-
+from rostersnap.operators.matching import MAX_EDITS, fold, similar_names
 
-def compact(col: Column) -> Column:
-    """A folded name without spaces, so spacing differences do not matter."""
-    return F.regexp_replace(col, " ", "")
-
-
-def allowed_distance(length: Column) -> Column:
-    """Edit distance still counted as a spelling variant: 1 up to 8 letters, else 2."""
-    return F.when(length <= 8, F.lit(1)).otherwise(F.lit(2))
+#: Folded names up to this length may differ by one edit, longer ones by two.
+SHORT_NAME = 8
 
 
 def party_names(rows: DataFrame) -> DataFrame:
-    """Distinct parties with folded keys: ``party_kind, lastname, firstname, busname, name_key, match_key, block_key, rows``.
+    """``(kind, folded, spellings, rows)``: every folded name with the ways it is stored and its number of rows.
 
-    Rows are first reduced to distinct (last, first, business) names with their
-    counts, combined map-side, so the string folding and phonetic coding run
-    once per distinct name rather than once per row.
+    A party with a last name is a person, named by last and first name; others go by
+    their business name. Parties without letters and digits are left out.
     """
-    names = rows.groupBy(
-        F.coalesce(F.col("LASTNAME"), F.lit("")).alias("lastname"),
-        F.coalesce(F.col("FIRSTNAME"), F.lit("")).alias("firstname"),
-        F.coalesce(F.col("BUSNAME"), F.lit("")).alias("busname"),
-    ).agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
-    last, first, bus = fold_name(F.col("lastname")), fold_name(F.col("firstname")), fold_name(F.col("busname"))
-    person = last != ""
-    name_key = F.when(person, F.concat_ws(" ", last, first)).otherwise(bus)
-    block = F.when(person, F.concat(F.soundex(compact(last)), F.lit("|"), F.substring(first, 1, 1))).otherwise(
-        F.concat(F.soundex(compact(bus)), F.lit("|"), F.substring(compact(bus), 1, 2))
-    )
-    kind = F.when(person, F.lit("P:")).otherwise(F.lit("E:"))
-    keyed = names.select(
-        F.when(person, F.lit("person")).otherwise(F.lit("entity")).alias("party_kind"),
-        "lastname",
-        "firstname",
-        "busname",
-        name_key.alias("name_key"),
-        F.concat(kind, compact(name_key)).alias("match_key"),
-        F.concat(kind, block).alias("block_key"),
+    names = {c.lower(): F.coalesce(c, F.lit("")) for c in ("LASTNAME", "FIRSTNAME", "BUSNAME")}
+    stored = rows.groupBy(*[c.alias(name) for name, c in names.items()]).agg(F.count("*").alias("rows"))
+    keyed = stored.withColumns({"last": fold(F.col("lastname")), "first": fold(F.col("firstname")), "business": fold(F.col("busname"))})
+    person = F.col("last") != ""
+    spelling = F.when(person, F.concat_ws(", ", "lastname", "firstname")).otherwise(F.col("busname"))
+    named = keyed.select(
+        F.when(person, "person").otherwise("entity").alias("kind"),
+        F.when(person, F.concat("last", "first")).otherwise(F.col("business")).alias("folded"),
+        spelling.alias("spelling"),
         "rows",
     )
-    return keyed.filter(F.col("name_key") != "")
+    groups = named.filter("folded != ''").groupBy("kind", "folded")
+    return groups.agg(F.array_sort(F.collect_set("spelling")).alias("spellings"), F.sum("rows").alias("rows"))
 
 
-def block_representatives(parties: DataFrame) -> DataFrame:
-    """Per block: the folded spelling carried by the most rows (ties: the greatest key).
+def similar_parties(parties: DataFrame) -> DataFrame:
+    """``(kind, spellings, rows, other_spellings, other_rows, distance)``: all likely matches among ``party_names``.
 
-    A plain aggregation, combined map-side, so a crowded block is never gathered
-    into one task.
+    A name stored in several ways matches itself, with distance 0 and no other spellings.
+    Each pair of different folded names appears once, the alphabetically smaller one first.
     """
-    per_key = parties.groupBy("block_key", "match_key").agg(F.sum("rows").alias("_r"))
-    best = per_key.groupBy("block_key").agg(F.max(F.struct("_r", "match_key")).alias("_best"))
-    return best.select("block_key", F.col("_best.match_key").alias("representative"))
-
-
-def screen_parties(parties: DataFrame) -> DataFrame:
-    """Each party with its block representative, edit distance to it, and whether that is a likely match."""
-    reps = block_representatives(parties)
-    joined = parties.join(reps, "block_key")
-    dist = F.levenshtein(F.col("match_key"), F.col("representative"))
-    spelled = joined.withColumn("distance", dist)
-    same = F.col("distance") <= allowed_distance(F.length(F.col("representative")) - 2)
-    variants = spelled.groupBy("match_key").agg(F.count(F.lit(1)).cast("bigint").alias("spellings"))
-    return (
-        spelled.withColumn("likely_same", same)
-        .join(variants, "match_key")
-        .select(
-            "party_kind",
-            "lastname",
-            "firstname",
-            "busname",
-            "name_key",
-            "match_key",
-            "block_key",
-            "representative",
-            "distance",
-            "likely_same",
-            "spellings",
-            "rows",
-        )
-    )
-
-
-def screen_roster(roster: DataFrame, listed_parties: DataFrame) -> DataFrame:
-    """Screen outside roster rows (``LASTNAME, FIRSTNAME, BUSNAME`` plus any columns) against the list.
-
-    Adds ``exact_list_rows`` (list rows with the same folded name), the list's
-    ``representative`` for the roster name's block, the edit ``distance`` to it
-    and ``flagged`` (an exact folded match or a likely spelling variant).
-    """
-    keys = party_names(roster.select("LASTNAME", "FIRSTNAME", "BUSNAME")).select(
-        F.col("lastname").alias("_last"),
-        F.col("firstname").alias("_first"),
-        F.col("busname").alias("_bus"),
-        "match_key",
-        "block_key",
-    ).distinct()
-    exact = listed_parties.groupBy("match_key").agg(F.sum("rows").cast("bigint").alias("exact_list_rows"))
-    reps = block_representatives(listed_parties)
-    scored = keys.join(exact, "match_key", "left").join(reps, "block_key", "left")
-    dist = F.levenshtein(F.col("match_key"), F.col("representative"))
-    scored = scored.withColumn("distance", dist).withColumn(
-        "flagged",
-        F.coalesce(F.col("exact_list_rows") > 0, F.lit(False))
-        | F.coalesce(F.col("distance") <= allowed_distance(F.length("representative") - 2), F.lit(False)),
-    )
-    on = [
-        F.coalesce(roster["LASTNAME"], F.lit("")) == scored["_last"],
-        F.coalesce(roster["FIRSTNAME"], F.lit("")) == scored["_first"],
-        F.coalesce(roster["BUSNAME"], F.lit("")) == scored["_bus"],
-    ]
-    return roster.join(scored, on, "left").drop("_last", "_first", "_bus")
+    # Only the names themselves are paired; what is stored about them is joined to the matches.
+    names = parties.select("kind", "folded")
+    near = similar_names(names, names, "kind", "folded").filter("a.folded < b.folded")
+    near = near.select("a.kind", F.col("a.folded").alias("folded"), F.col("b.folded").alias("other")).distinct()
+    distance = F.levenshtein("folded", "other")
+    allowed = F.when(F.least(F.length("folded"), F.length("other")) <= SHORT_NAME, 1).otherwise(MAX_EDITS)
+    close = near.withColumn("distance", distance).filter(F.col("distance") <= allowed)
+    others = parties.select("kind", F.col("folded").alias("other"), F.col("spellings").alias("other_spellings"), F.col("rows").alias("other_rows"))
+    columns = ["kind", "spellings", "rows", "other_spellings", "other_rows", "distance"]
+    pairs = close.join(parties, ["kind", "folded"]).join(others, ["kind", "other"]).select(columns)
+    none = {"other_spellings": F.array().cast("array<string>"), "other_rows": F.lit(0).cast("bigint"), "distance": F.lit(0)}
+    return pairs.union(parties.filter(F.size("spellings") > 1).withColumns(none).select(columns))

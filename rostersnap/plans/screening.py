@@ -5,15 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rostersnap.operators.screening import party_names, screen_parties
+from rostersnap.operators.screening import party_names, similar_parties
 from rostersnap.plans.inputs import NAME_COL, SNAPSHOT_PREFIX, exclusion_rows
 
 
 def fuzzy_name_screening(spark: SparkSession, tables_dir: str, prefix: str = SNAPSHOT_PREFIX) -> DataFrame:
-    """Every distinct party name on the list, matched to its block's main spelling despite
-    accent, case, spacing, punctuation and small spelling differences."""
+    """All parties on the list that are likely the same despite accents, case, spaces, punctuation or up to two typing errors."""
     rows = exclusion_rows(spark, tables_dir).filter(F.col(NAME_COL).startswith(prefix))
-    return screen_parties(party_names(rows))
+    return similar_parties(party_names(rows))
 
 
 # Jobs of this module that take (spark, tables_dir).

@@ -56,6 +56,16 @@ def diff_rows(expected: list[tuple], actual: list[tuple], limit: int = 5) -> str
     return f"{sum(e.values())} expected, {sum(a.values())} got; missing {missing}; unexpected {extra}"
 
 
+def edits(a: str, b: str) -> int:
+    """Insertions, deletions and replacements between two texts."""
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        row, above = [i], row
+        for j, y in enumerate(b, 1):
+            row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (x != y)))
+    return row[-1]
+
+
 def assert_same(df: DataFrame, tables_dir: str, sql: str) -> None:
     ecols, erows = duck_rows(tables_dir, sql)
     acols, arows = spark_rows(df)

@@ -4,8 +4,9 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
+from compare import edits
 from rostersnap.functions.dates import is_compact_date
-from rostersnap.operators.screening import fold_name, party_names, screen_parties, screen_roster
+from rostersnap.operators.screening import party_names, similar_parties
 from rostersnap.plans import records, reports
 from rostersnap.plans.inputs import exclusion_rows, raw_fields
 
@@ -101,18 +102,20 @@ def test_age_quantiles_within_one_percent_of_rank(spark, tables):
             assert ranks and min(abs(rk - target) for rk in ranks) <= 0.01 * n + 1, (name, col)
 
 
-def test_screening_folds_accents_spacing_and_punctuation(spark):
-    # Made-up names that differ only in accents, case, spacing and punctuation.
-    names = spark.createDataFrame(
-        [("JOSÉ", "VALLÉRIO", ""), ("jose", "Vallerio ", ""), ("", "", "ACME, INC."), ("", "", "Acme Inc"), ("", "", "ACMEE INC")],
-        "FIRSTNAME string, LASTNAME string, BUSNAME string",
-    )
-    assert [r[0] for r in names.select(fold_name(F.col("LASTNAME"))).collect()][:2] == ["VALLERIO", "VALLERIO"]
-    parties = party_names(names)
-    screened = {(r["lastname"], r["busname"]): r for r in screen_parties(parties).collect()}
-    assert screened[("VALLÉRIO", "")]["match_key"] == screened[("Vallerio ", "")]["match_key"]
-    assert screened[("", "ACME, INC.")]["match_key"] == screened[("", "Acme Inc")]["match_key"]
-    assert screened[("", "ACMEE INC")]["likely_same"]
-    roster = spark.createDataFrame([("Jose", "Valerio", ""), ("Ann", "Other", "")], "FIRSTNAME string, LASTNAME string, BUSNAME string")
-    flagged = {r["LASTNAME"]: r["flagged"] for r in screen_roster(roster, parties).collect()}
-    assert flagged == {"Valerio": True, "Other": False}
+def test_similar_parties_match_brute_force(spark, tables):
+    # Names made up to differ in accents, scripts, spacing and typing errors, beside those of the tables.
+    made_up = [("JOSÉ", "VALLÉRIO", ""), ("jose", "Vallerio ", ""), ("", "", "ACME, INC."), ("", None, "Acme Inc"), ("", "", "ACMEE INC"),
+               ("ОЛЕГ", "ИВАНОВ", ""), ("ОЛЕГ", "ИВАНОВА", ""), ("AN", "NGUYỄN", ""), ("An", "Nguyen", ""), ("", "", "?!"), ("", "Ng", ""), ("", "N", "")]
+    names = spark.createDataFrame(made_up, "FIRSTNAME string, LASTNAME string, BUSNAME string")
+    stored = exclusion_rows(spark, tables).filter("snapshot_file = 'excl_r_20241215.csv'").select(names.columns).union(names)
+    parties = party_names(stored)
+    known = [(r["kind"], r["folded"], tuple(r["spellings"])) for r in parties.collect()]
+    expected = {(s, ()) for _, _, s in known if len(s) > 1}
+    for kind, name, spellings in known:
+        for other_kind, other, other_spellings in known:
+            limit = 1 if min(len(name), len(other)) <= 8 else 2
+            if kind == other_kind and name < other and abs(len(name) - len(other)) <= limit and edits(name, other) <= limit:
+                expected.add((spellings, other_spellings))
+    found = [(tuple(r["spellings"]), tuple(r["other_spellings"])) for r in similar_parties(parties).collect()]
+    assert set(found) == expected and len(found) == len(expected)
+    assert {(("ИВАНОВА, ОЛЕГ",), ("ИВАНОВ, ОЛЕГ",)), (("NGUYỄN, AN", "Nguyen, An"), ())} <= expected

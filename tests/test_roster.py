@@ -6,6 +6,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from compare import edits
 from rostersnap.operators.matching import LISTED, folded, members_with_keys
 from rostersnap.plans import roster
 from rostersnap.sources.workspace import new_work_dir
@@ -21,15 +22,6 @@ def real_date(text):
         return None
 
 
-def edits(a, b):
-    row = list(range(len(b) + 1))
-    for i, x in enumerate(a, 1):
-        row, above = [i], row
-        for j, y in enumerate(b, 1):
-            row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (x != y)))
-    return row[-1]
-
-
 def basis(member, party):
     """The first test that holds between a roster row and a listed row, both as dictionaries."""
     names = {k: folded(member[k]) for k in ("last_name", "first_name", "business_name")}
