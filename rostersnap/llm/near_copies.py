@@ -8,14 +8,17 @@ most one error. Each chunk is therefore indexed four times, leaving out one valu
 each time, and every such pair meets under a common key.
 
 Keys with many documents are never paired out. First each document is compared with
-the most central document of each of its keys. Only keys that still hold more than
-one group are then searched for links between different groups. Each link is
-confirmed on the full shingle sets.
+the most central document of each of its keys, on the full shingle sets. Only keys that
+still hold more than one group are then searched for links between different groups.
+Their documents are packed into blocks of bounded size, and blocks that share a key meet
+once. There every document is held against all others at once, and one link is enough
+for two groups.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -35,6 +38,8 @@ MAX_DISTANCE = 2 * CHUNKS - 1
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _LOWER = {upper: upper + 32 for upper in range(65, 91)}
 _SEEDS = np.random.default_rng(7).integers(1, 2**63, SIGNATURE, dtype=np.uint64) | np.uint64(1)
+#: Shingles in a block of documents, about; a longer document is a block by itself.
+BLOCK_SHINGLES = 100_000
 _NIBBLES = 0x1111111111111111
 _DESCRIBED = "struct<n:long,set_a:long,set_b:long,sketch:array<long>,keys:array<long>>"
 
@@ -140,6 +145,64 @@ def _components(classes: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
+def links_between(first: list[dict], second: list[dict]) -> Iterator[tuple[int, int]]:
+    """One pair of similar documents for any two groups that have one.
+
+    Documents are ``doc_id``, ``component`` and ``set``, the bytes of their shingles.
+    """
+    sets = [np.frombuffer(doc["set"], np.uint64) for doc in (*first, *second)]
+    sizes = np.array([len(s) for s in sets])
+    _, numbered = np.unique(np.concatenate(sets), return_inverse=True)
+    ends = np.cumsum(sizes)
+    theirs, starts = numbered[ends[len(first) - 1] :], ends[len(first) - 1 : -1] - ends[len(first) - 1]
+    groups = np.array([doc["component"] for doc in second])
+    here, linked = np.zeros(numbered.max() + 1, bool), set()
+    for i, doc in enumerate(first):
+        own = numbered[ends[i] - sizes[i] : ends[i]]
+        here[own] = True
+        common = np.add.reduceat(here[theirs], starts, dtype=np.int64)
+        here[own] = False
+        similar = 100 * common >= MIN_PERCENT * (sizes[i] + sizes[len(first) :] - common)
+        for j in np.flatnonzero(similar & (groups != doc["component"])):
+            pair = frozenset((doc["component"], int(groups[j])))
+            if pair not in linked:
+                linked.add(pair)
+                yield doc["doc_id"], second[j]["doc_id"]
+
+
+def _block_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for i in range(batch.num_rows):
+            first, second = (column[i].as_py() for column in batch.columns)
+            found = list(links_between(first, second))
+            yield pa.record_batch({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+
+def _links_across(keyed: DataFrame, grouped: DataFrame, texts: DataFrame, work: str) -> DataFrame:
+    """Links ``(a, b)`` between different groups of ``grouped`` whose documents share a key."""
+    spark = keyed.sparkSession
+    placed = keyed.select("key", "doc_id").join(grouped.select("doc_id", "component", "n"), "doc_id")
+    mixed = placed.groupBy("key").agg(F.min("component").alias("home"), F.max("component").alias("high")).filter("home < high")
+    placed.join(mixed.select("key", "home"), "key").write.parquet(f"{work}/mixed")
+    mixed = spark.read.parquet(f"{work}/mixed")
+    # Documents near the same group come into the same blocks, so few blocks share a key.
+    homes = mixed.groupBy("doc_id", "component", "n").agg(F.min("home").alias("home"))
+    parts = homes.groupBy("home").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("parts"))
+    block = F.xxhash64("home", F.pmod(F.xxhash64("doc_id"), F.col("parts"))).alias("block")
+    homes.join(parts, "home").select("doc_id", "component", block).write.parquet(f"{work}/blocks")
+    blocks = spark.read.parquet(f"{work}/blocks")
+    shared = mixed.select("key", "doc_id").join(blocks, "doc_id").select("key", "block").distinct()
+    meeting = shared.alias("x").join(shared.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.block") <= F.col("y.block")))
+    meeting = meeting.select(F.col("x.block").alias("first"), F.col("y.block").alias("second")).distinct()
+    sets = texts.join(blocks, "doc_id").select("block", "doc_id", "component", F.arrow_udf(_shingles, "binary")("text").alias("set"))
+    sets.groupBy("block").agg(F.collect_list(F.struct("doc_id", "component", "set")).alias("docs")).write.parquet(f"{work}/packed")
+    packed = spark.read.parquet(f"{work}/packed")
+    first, second = (packed.select(F.col("block").alias(c), F.col("docs").alias(f"{c}_docs")) for c in ("first", "second"))
+    both = meeting.join(first, "first").join(second, "second").select("first_docs", "second_docs")
+    both.mapInArrow(_block_links, "a long, b long").write.parquet(f"{work}/across")
+    return spark.read.parquet(f"{work}/across")
+
+
 def near_copy_groups(docs: DataFrame) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)`` for every ``doc_id`` of ``docs``.
 
@@ -174,20 +237,9 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     _components(sketches, links).write.parquet(f"{work}/grouped")
     grouped = spark.read.parquet(f"{work}/grouped")
 
-    placed = keyed.select("key", "doc_id").join(grouped, "doc_id")
-    mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    open_ = placed.join(mixed.select("key"), "key", "left_semi")
-    across = open_.alias("x").join(
-        open_.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.component") < F.col("y.component")) & _close("x", "y")
-    )
-    across = across.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
-    across.join(spark.read.parquet(f"{work}/near").select(F.col("b").alias("a"), F.col("a").alias("b")), ["a", "b"], "left_anti").join(
-        spark.read.parquet(f"{work}/near"), ["a", "b"], "left_anti"
-    ).write.parquet(f"{work}/across")
-    rest = spark.read.parquet(f"{work}/across")
-    if not rest.isEmpty():
-        links = links.union(_confirmed(rest, texts, f"{work}/more-links"))
-        _components(sketches, links).write.parquet(f"{work}/regrouped")
+    across = _links_across(keyed, grouped, texts, work)
+    if not across.isEmpty():
+        _components(sketches, links.union(across)).write.parquet(f"{work}/regrouped")
         grouped = spark.read.parquet(f"{work}/regrouped")
 
     by_set = first.join(grouped.select("doc_id", "component"), "doc_id").drop("doc_id")

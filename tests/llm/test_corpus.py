@@ -1,3 +1,4 @@
+import random
 import re
 
 import numpy as np
@@ -42,6 +43,30 @@ def test_near_copies_share_a_component(docs):
     assert not found[3]["kept"] and found[4]["kept"]
 
 
+def test_chains_of_near_copies_match_brute_force(spark):
+    # Made-up texts, each a few words away from others, so that groups hang together by single links only.
+    draw, texts = random.Random(5), [[f"w{i}" for i in range(120)]]
+    while len(texts) < 250:
+        words = list(draw.choice(texts))
+        for _ in range(draw.choice([1, 2, 3, 5])):
+            words[draw.randrange(len(words))] = f"v{draw.randrange(10**6)}"
+        texts.append(words)
+    sets = [{tuple(words[i : i + 5]) for i in range(len(words) - 4)} for words in texts]
+    parent = list(range(len(sets)))
+
+    def root(i):
+        return i if parent[i] == i else root(parent[i])
+
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= 75 * len(a | b):
+                x, y = sorted((root(i), root(j)))
+                parent[y] = x
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in near_copies.near_copy_groups(docs).collect()}
+    assert found == {i: root(i) for i in range(len(texts))} and 1 < len(set(found.values())) < 250
+
+
 def test_documents_without_an_id_pass_near_dedup(spark):
     rows = [(1, numbered(0, 80)), (2, numbered(0, 80)), (None, numbered(0, 80)), (None, None)]
     kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
