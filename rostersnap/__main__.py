@@ -18,14 +18,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from rostersnap.operators.dates import DEFAULT_DATE_COLUMNS, PARITY_DATE_COLUMNS
-from rostersnap.plans import catalog, history, ingest, publish, records, reports, roster, screening, steps
+from rostersnap.plans import catalog, history, ingest, publish, records, reports, roster, screening, steps, trends
 from rostersnap.sources.dimension import authority_dimension
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every job that takes ``(spark, tables_dir)``, by name."""
     found = {}
-    for module in (catalog, steps, publish, reports, history, records, roster, screening):
+    for module in (catalog, steps, publish, reports, history, records, roster, screening, trends):
         for name in getattr(module, "JOBS", ()):
             found[name] = getattr(module, name)
     return found

@@ -3,9 +3,9 @@
 import pytest
 
 from compare import assert_same
-from rostersnap.plans import catalog, history, oracles, publish, reports, steps
+from rostersnap.plans import catalog, history, oracles, publish, reports, steps, trends
 
-MODULES = (catalog, steps, publish, reports, history)
+MODULES = (catalog, steps, publish, reports, history, trends)
 
 
 def _job(name):
@@ -25,7 +25,8 @@ def test_job_matches_expected_sql(spark, tables, name):
     ["clean_latest_snapshot", "rows_per_snapshot", "duplicate_row_report", "row_validity_intervals",
      "snapshot_change_counts", "snapshot_diff_latest", "quarantine_invalid_rows", "coerce_dates",
      "exclusions_by_authority", "ingest_latest_exclusions", "exclusions_by_state", "listing_lag_report",
-     "reinstatement_lag", "minimum_term_check", "reinstated_still_listed", "authority_changes", "listing_changes", "reinstatement_events"],
+     "reinstatement_lag", "minimum_term_check", "reinstated_still_listed", "authority_changes", "listing_changes", "reinstatement_events",
+     "column_drift_report", "exclusion_life_table"],
 )
 def test_job_matches_expected_sql_on_odd_rows(spark, odd_tables, name):
     assert_same(_job(name)(spark, odd_tables), odd_tables, oracles.oracle_sql(name))
