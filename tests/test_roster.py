@@ -100,6 +100,28 @@ def test_exposure_counts_each_day_once(spark, world, strong):
     assert {r[0]: tuple(r)[1:] for r in roster.roster_exposure(spark, folder).collect()} == expected and expected
 
 
+def test_payments_to_excluded_members(spark, world, strong):
+    folder, files, _, _ = world
+    days = [dt.date(2012, 1, 1) + DAY * 97 * n for n in range(50)] + [day for (day, _), _ in files] + [None]
+    # Made-up payments: every member is paid on each of these days.
+    paid = spark.createDataFrame([(i, day) for i, day in enumerate(days)], "payment long, paid_on date")
+    members = spark.read.parquet(f"{folder}/outside_roster.parquet").select("member_id")
+    expected = {}
+    for member, matched in strong.items():
+        until = {}
+        for i, ((day, _), parties) in enumerate(files):
+            for party in matched & parties:
+                if since := real_date(party[-1]):
+                    until[since] = files[i + 1][0][0] - DAY if i + 1 < len(files) else day
+        for i, day in enumerate(days[:-1]):
+            if covering := [since for since, last in until.items() if since <= day <= last]:
+                in_force = [parties for (listed, _), parties in files if listed <= day]
+                expected[i, member] = (day, min(covering), bool(matched & in_force[-1]) if in_force else None)
+    found = roster.excluded_payments(spark, folder, paid.join(members, how="cross")).collect()
+    assert {(r["payment"], r["member_id"]): (r["paid_on"], r["excluded_since"], r["listed_then"]) for r in found} == expected
+    assert len(found) == len(expected) and {v[2] for v in expected.values()} == {True, False, None}
+
+
 def test_overlaps_gaps_and_open_ends(spark):
     d = lambda n: dt.date(2024, 1, n)
     exclusions = [(1, d(1), d(10)), (1, d(2), d(4)), (1, d(8), d(12)), (1, d(20), d(25)), (2, d(5), d(4)), (3, d(1), d(3))]
