@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import astuple
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,13 +13,15 @@ from rostersnap.operators import quality
 from rostersnap.operators.dates import DEFAULT_DATE_COLUMNS, PARITY_DATE_COLUMNS
 from rostersnap.operators.snapshots import by_name, newest, newest_on_or_before, rows_of, stored_snapshots
 from rostersnap.plans.ingest import ingest_latest, prepare_history, prepare_stored
-from rostersnap.plans.inputs import NAME_COL, SNAPSHOT_PREFIX, authorities, exclusion_rows, raw_fields
+from rostersnap.plans.inputs import NAME_COL, NO_NPI, SNAPSHOT_PREFIX, authorities, exclusion_rows, raw_fields
 from rostersnap.sources.csv import csv_string_scan as scan
 from rostersnap.sources.csv import read_header
 from rostersnap.sources.dimension import AUTHORITY_KEY
+from rostersnap.sources.guard import publish_if_whole
 from rostersnap.sources.landing import land_snapshots as land
 from rostersnap.sources.landing import landed_files
 from rostersnap.sources.landing import landed_row_counts
+from rostersnap.sources.local import small_table
 from rostersnap.sources.tables import publish_table, read_history, read_published, upsert_history
 from rostersnap.sources.versions import VersionedTable
 from rostersnap.sources.workspace import new_work_dir
@@ -136,6 +139,28 @@ def published_table_versions(spark: SparkSession, tables_dir: str, prefix: str =
     return reduce(DataFrame.union, found)
 
 
+def guarded_publish(spark: SparkSession, arrivals: DataFrame, names: list[str], dim: DataFrame, name: str | None = None) -> DataFrame:
+    """Publish the snapshots ``names`` in turn from raw rows, refusing broken downloads; one row per arrival.
+
+    A snapshot without rows, or without over a tenth of the provider numbers last published, is refused. The last two
+    columns describe the published table after each arrival. ``name`` is the table's, by default a new one.
+    """
+    work = new_work_dir(spark, "guarded")
+    history = prepare_history(rows_of(arrivals, names), dim, NAME_COL)
+    upsert_history(history, f"{work}/history")
+    stored = read_history(spark, f"{work}/history", history.columns)
+    table, log = VersionedTable(spark, name or f"exclusions_{work.rpartition('-')[2]}"), []
+    for snapshot in names:
+        decision = publish_if_whole(table, rows_of(stored, snapshot).drop(NAME_COL), snapshot, "npi", NO_NPI)
+        shown = (None, None)
+        if table.versions():
+            shown = spark.table(table.name).agg(F.to_date(F.max("_input_file_date")), F.count("*")).first()
+        log.append((snapshot, *astuple(decision), *shown))
+    return small_table(
+        spark, log, "snapshot_file string, compared_with string, known_npis bigint, missing_npis bigint, accepted boolean, published_date date, published_rows bigint"
+    )
+
+
 def minimum_term_check(spark: SparkSession, tables_dir: str, prefix: str = SNAPSHOT_PREFIX) -> DataFrame:
     """Exclusions of the newest snapshot whose authority states a term in years, and whether it has passed.
 

@@ -5,6 +5,7 @@ import pytest
 
 from rostersnap.plans.history import exact_quantiles
 from rostersnap.plans.records import party_master
+from rostersnap.sources.guard import Decision, publish_if_whole
 from rostersnap.sources.tables import SchemaDriftError
 from rostersnap.sources.versions import VersionedTable
 
@@ -61,3 +62,16 @@ def test_parties_share_no_number_and_are_the_same_in_every_run(spark, odd_tables
     assert len(numbers) == len(set(numbers)) > 0 and not {"", "0000000000"} & set(numbers)
     assert all(p[c] == sorted(set(p[c])) for p in parties for c in ("npis", "last_names", "business_names"))
     assert Counter(map(str, parties)) == Counter(map(str, party_master(spark, odd_tables).collect()))
+
+
+def test_truncated_deliveries_are_refused(spark):
+    table = VersionedTable(spark, f"guarded_{uuid.uuid4().hex}")
+    rows = lambda *numbers: spark.createDataFrame([(n,) for n in numbers], "npi string")
+    whole = [str(n) for n in range(10)]
+    assert publish_if_whole(table, rows(), "empty", "npi") == Decision(None, None, None, False) and table.versions() == []
+    assert publish_if_whole(table, rows(*whole, "", "", None), "first", "npi").accepted
+    assert publish_if_whole(table, rows(*whole[2:], "new"), "cut", "npi") == Decision("first", 10, 2, False)
+    assert publish_if_whole(table, rows(), "empty", "npi") == Decision("first", 10, 10, False)
+    assert spark.table(table.name).count() == 13
+    assert publish_if_whole(table, rows(*whole[1:]), "second", "npi") == Decision("first", 10, 1, True)
+    assert spark.table(table.name).count() == 9
