@@ -40,9 +40,9 @@ def loaded_snapshots(spark: SparkSession, log_path: str) -> DataFrame:
 
 
 def pending_snapshots(spark: SparkSession, root: str, prefix: str, log_path: str) -> list[dict]:
-    """Dated, non-empty landed snapshots not in the load log with the same size and write time."""
+    """Dated landed snapshots, empty ones included, that aren't in the load log with the same size and write time."""
     catalog = listing_check(list_landing(spark, root), landing_root(spark, root), prefix)
-    fresh = catalog.filter("problem is null").join(
+    fresh = catalog.filter("problem is null or problem = 'empty'").join(
         loaded_snapshots(spark, log_path).select(
             F.col("snapshot_file").alias("snapshot_name"), "total_bytes", "last_modified"
         ),
@@ -69,13 +69,13 @@ def load_snapshots(
         ChosenSnapshot(p["snapshot_name"], p["snapshot_date"], landed_files(spark, root, p["snapshot_name"]))
         for p in pending
     ]
-    raw = read_landed(spark, root, [c for c in chosen if c.data_files])
     partitions = {c.name: snapshot_partition(spark, history_path, c.date, c.name) for c in chosen}
     again = [c for c in chosen if partitions[c.name]]
     filled = set()
     if readable := [c for c in again if c.data_files]:
         filled = {r[0] for r in read_landed(spark, root, readable).select("snapshot_file").distinct().collect()}
-    upsert_history(prepare_history(raw, dim, "snapshot_file", date_columns), history_path)
+    if any(c.data_files for c in chosen):
+        upsert_history(prepare_history(read_landed(spark, root, chosen), dim, "snapshot_file", date_columns), history_path)
     for c in again:
         if c.name not in filled:
             empty_partition(spark, history_path, partitions[c.name])

@@ -10,6 +10,8 @@ from rostersnap.sources.dimension import authority_dimension
 # Snapshot files of the exclusion list are named excl_<yyyyMMdd>.csv.
 SNAPSHOT_PREFIX = "excl"
 NAME_COL = "snapshot_file"
+# Folder whose entries are the landed snapshots, as it stands in the stored listing.
+LANDING_ROOT = "/landing/excl_src/"
 # Provider numbers that stand for "no number".
 NO_NPI = ("0000000000", "")
 
@@ -35,18 +37,5 @@ def listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "snapshot_files")
 
 
-def listing_root(listing_df: DataFrame) -> str:
-    """The folder the listing was taken of: the deepest folder common to all paths."""
-    bounds = listing_df.agg(F.min("path").alias("lo"), F.max("path").alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
-        raise ValueError("the listing is empty")
-    lo, hi = bounds["lo"], bounds["hi"]
-    n = 0
-    while n < min(len(lo), len(hi)) and lo[n] == hi[n]:
-        n += 1
-    common = lo[:n]
-    return common[: common.rfind("/") + 1]
-
-
 def valid_npi(col: str = "NPI") -> F.Column:
     return F.col(col).isNotNull() & ~F.col(col).isin(*NO_NPI)

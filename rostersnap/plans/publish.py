@@ -104,10 +104,13 @@ def history_rows(spark: SparkSession, tables_dir: str, prefix: str = SNAPSHOT_PR
     return prepare_history(rows_of(rows, dated), authorities(spark, tables_dir), NAME_COL)
 
 
-def snapshot_history_backfill(spark: SparkSession, tables_dir: str, prefix: str = SNAPSHOT_PREFIX) -> DataFrame:
-    """Load all dated snapshots into a history table partitioned by snapshot; read it back."""
+def snapshot_history_backfill(spark: SparkSession, tables_dir: str, prefix: str = SNAPSHOT_PREFIX, path: str | None = None) -> DataFrame:
+    """Load all dated snapshots into the history table at ``path`` (by default a new one), by snapshot; read it back.
+
+    The rows of a snapshot replace its earlier ones, so a run may be repeated after a stop.
+    """
     history = history_rows(spark, tables_dir, prefix)
-    path = f"{new_work_dir(spark, 'history')}/history"
+    path = path or f"{new_work_dir(spark, 'history')}/history"
     upsert_history(history, path)
     return read_history(spark, path, history.columns)
 

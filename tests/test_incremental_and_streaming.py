@@ -2,11 +2,11 @@ import datetime as dt
 import os
 import time
 from pathlib import Path
-import time
 
 from pyspark.sql import functions as F
 
 from rostersnap.plans.incremental import incremental_ingest, load_snapshots, loaded_snapshots, pending_snapshots
+from rostersnap.plans.publish import snapshot_history_backfill
 from rostersnap.sources.dimension import dimension_from_text
 from rostersnap.sources.landing import land_snapshot
 from rostersnap.sources.tables import read_history, read_published
@@ -45,6 +45,13 @@ def test_incremental_runs_load_each_snapshot_once_and_survive_a_stop(spark, scra
     assert _history(spark, history) == [("excl_20240101.csv", "9"), ("excl_20240201.csv", "2"), ("excl_20240201.csv", "3")]
     assert loaded_snapshots(spark, log).count() == 3
 
+    # Landed again as a file of zero bytes: its rows go, those of the other snapshot stay.
+    for part in Path(root, "excl_20240201.csv").iterdir():
+        part.write_bytes(b"")
+    assert incremental_ingest(spark, root, "excl", dim, history, log) == ["excl_20240201.csv"]
+    assert incremental_ingest(spark, root, "excl", dim, history, log) == []
+    assert _history(spark, history) == [("excl_20240101.csv", "9")]
+
 
 def test_stream_publishes_only_newer_snapshots(spark, scratch):
     root, table, checkpoint = f"{scratch}/landing", f"{scratch}/published", f"{scratch}/checkpoint"
@@ -77,3 +84,9 @@ def test_stream_keeps_newer_snapshots_with_old_write_times(spark, scratch):
         os.utime(part, (old, old))
     start_refresh(spark, root, "excl", dim, table, checkpoint).awaitTermination()
     assert [r["npi"] for r in read_published(spark, table).collect()] == ["b"]
+
+
+def test_backfill_may_be_repeated(spark, small_tables, scratch):
+    first = snapshot_history_backfill(spark, small_tables, path=f"{scratch}/history").groupBy("snapshot_file").count().collect()
+    again = snapshot_history_backfill(spark, small_tables, path=f"{scratch}/history").groupBy("snapshot_file").count().collect()
+    assert sorted(first) == sorted(again) != []
