@@ -2,7 +2,9 @@
 
 A multinomial logistic regression over hashed words and word pairs tells licence
 families apart. It learns from the notices below and from a bounded sample of the
-corpus' own paragraphs as the class ``unknown``. A family counts only if its
+corpus' own paragraphs as the class ``unknown``. How far a family must lead over
+``unknown`` is calibrated on notices and paragraphs kept out of that fit, among them
+those that speak of licences but grant none. A family counts only if its calibrated
 probability reaches ``MIN_PROBABILITY`` and the paragraph holds most word pairs of
 one of its templates. All steps are DataFrame functions and Spark's own
 feature and regression stages; no Python runs on the rows.
@@ -10,9 +12,11 @@ feature and regression stages; no Python runs on the rows.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,15 +24,19 @@ from rostersnap.sources.workspace import new_work_dir
 
 #: Sentences by which each family of licences is usually recognised.
 TEMPLATES = {
-    "apache": ["licensed under the apache license version 2.0", "apache license version 2.0 january 2004"],
+    "apache": ["licensed under the apache license version 2.0", "apache license version 2.0 january 2004", "license identifier apache 2.0"],
     "mit": [
         "released under the mit license",
         "permission is hereby granted free of charge to any person obtaining a copy of this software",
+        "license identifier mit",
     ],
-    "gpl": ["gnu general public license", "this program is free software you can redistribute it and or modify it"],
-    "lgpl": ["gnu lesser general public license"],
-    "bsd": ["bsd 3 clause license", "redistribution and use in source and binary forms with or without modification are permitted"],
-    "mpl": ["subject to the terms of the mozilla public license"],
+    "gpl": ["gnu general public license", "this program is free software you can redistribute it and or modify it", "license identifier gpl"],
+    "lgpl": ["gnu lesser general public license", "license identifier lgpl"],
+    "agpl": ["gnu affero general public license", "license identifier agpl"],
+    "isc": ["permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted", "license identifier isc"],
+    "boost": ["distributed under the boost software license version 1.0", "license identifier bsl 1.0"],
+    "bsd": ["bsd 3 clause license", "license identifier bsd", "redistribution and use in source and binary forms with or without modification are permitted"],
+    "mpl": ["subject to the terms of the mozilla public license", "license identifier mpl 2.0"],
     "creative_commons": ["licensed under cc by 4.0", "licensed under cc by nc 4.0", "licensed under a creative commons attribution license"],
 }
 #: Sentences that speak of licences but grant none.
@@ -39,11 +47,18 @@ OTHER_SENTENCES = [
     "this work is under review",
 ]
 OPENINGS = ["", "this work is ", "this software is ", "the code is ", "this file is "]
+#: Kept out of the fit, for calibration: other openings of notices, and other sentences that grant nothing.
+HELD_OUT_OPENINGS = ["all files here are ", "the text below is "]
+HELD_OUT_SENTENCES = [
+    "the museum charges a license fee for each picture",
+    "copyright law protects software and music",
+    "ask the owner for permission before you enter",
+    "the general public may visit the version on display free of charge",
+]
 SAMPLE_PARAGRAPHS = 2000
 FEATURES = 1 << 14
 MIN_PROBABILITY = 0.5
 MIN_TEMPLATE_SHARE = 0.6
-UNKNOWN = "unknown"
 
 
 def paragraph_words(text: Column) -> Column:
@@ -67,38 +82,72 @@ def _vectors(rows: DataFrame) -> DataFrame:
     return HashingTF(numFeatures=FEATURES, binary=True, inputCol="grams", outputCol="features").transform(grams)
 
 
-def train(docs: DataFrame) -> LogisticRegressionModel:
-    """Fit on the notices, with at most ``SAMPLE_PARAGRAPHS`` corpus paragraphs as unknown text."""
-    families = [*TEMPLATES, UNKNOWN]
-    rows = [(o + t, float(families.index(f))) for f, ts in TEMPLATES.items() for t in ts for o in OPENINGS]
-    rows += [(o + t, float(len(TEMPLATES))) for t in OTHER_SENTENCES for o in OPENINGS]
-    cue = F.lower("paragraph").rlike("licen[cs]e|copyright|permission|redistribut")
-    sample = paragraphs(docs).filter(~cue).select("paragraph").orderBy(F.xxhash64("paragraph"), "paragraph").limit(SAMPLE_PARAGRAPHS)
-    # Written before features are made of it, so each task passes on only its first paragraphs.
-    path = f"{new_work_dir(docs.sparkSession, 'licences')}/sample"
-    sample.write.parquet(path)
-    sample = docs.sparkSession.read.parquet(path)
-    known = docs.sparkSession.createDataFrame(rows, "paragraph string, label double").withColumn("weight", F.lit(10.0))
-    data = known.union(sample.select("paragraph", F.lit(float(len(TEMPLATES))), F.lit(1.0)))
-    return LogisticRegression(family="multinomial", regParam=1e-4, maxIter=60, weightCol="weight").fit(_vectors(data))
+@dataclass(frozen=True)
+class LicenceModel:
+    """The classifier, and the slope and offset that turn a family's lead over ``unknown`` into a probability."""
+
+    classifier: LogisticRegressionModel
+    slope: float
+    offset: float
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """``rows`` of paragraphs with their word pairs, best family (by number), ``lead`` and ``probability``."""
+        scored = self.classifier.transform(_vectors(rows)).withColumn("_raw", vector_to_array("rawPrediction"))
+        known = F.slice("_raw", 1, len(TEMPLATES))
+        best = scored.withColumns({"best": F.array_position(known, F.array_max(known)) - 1, "lead": F.array_max(known) - F.col("_raw")[len(TEMPLATES)]})
+        chance = 1 / (1 + F.exp(-(F.col("lead") * self.slope + self.offset)))
+        return best.select(*rows.columns, "grams", "best", "lead", chance.alias("probability"))
 
 
-def find_licences(docs: DataFrame, model: LogisticRegressionModel | None = None) -> DataFrame:
-    """``(doc_id, family, probability, paragraph)`` of every confirmed notice."""
-    scored = (model or train(docs)).transform(_vectors(paragraphs(docs))).filter(F.col("prediction") < len(TEMPLATES))
+def template_share(family: Column) -> Column:
+    """Largest share of the word pairs of a template of ``family`` that the paragraph holds."""
     share = F.lit(0.0)
     for i, templates in enumerate(TEMPLATES.values()):
         for template in templates:
             words = template.split()
             pairs = F.array(*[F.lit(f"{a} {b}") for a, b in zip(words, words[1:], strict=False)])
             found = F.size(F.array_intersect("grams", pairs)) / F.size(F.array_distinct(pairs))
-            share = F.greatest(share, F.when(F.col("prediction") == i, found).otherwise(0.0))
-    family = F.element_at(F.array(*map(F.lit, TEMPLATES)), F.col("prediction").cast("int") + 1)
-    chance = F.array_max(vector_to_array("probability"))
-    confirmed = scored.withColumn("share", share).filter(F.col("share") >= MIN_TEMPLATE_SHARE)
-    return confirmed.select("doc_id", family.alias("family"), chance.alias("probability"), "paragraph").filter(
-        F.col("probability") >= MIN_PROBABILITY
-    )
+            share = F.greatest(share, F.when(family == i, found).otherwise(0.0))
+    return share
+
+
+def sample_paragraphs(docs: DataFrame) -> DataFrame:
+    """``(paragraph, cue)``: at most ``SAMPLE_PARAGRAPHS`` each with and without a word typical of licences."""
+    cue = F.lower("paragraph").rlike("licen[cs]e|copyright|permission|redistribut")
+    marked = paragraphs(docs).select("paragraph", cue.alias("cue"))
+    # Written before features are made of it, so each task passes on only its first paragraphs.
+    path = f"{new_work_dir(docs.sparkSession, 'licences')}/sample"
+    for wanted in (F.col("cue"), ~F.col("cue")):
+        marked.filter(wanted).orderBy(F.xxhash64("paragraph"), "paragraph").limit(SAMPLE_PARAGRAPHS).write.mode("append").parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
+def train(docs: DataFrame) -> LicenceModel:
+    """Fit on the notices and sampled paragraphs without licence words; calibrate on held-out ones and those with such words."""
+    spark, unknown = docs.sparkSession, float(len(TEMPLATES))
+    notices = [(t, float(i)) for i, ts in enumerate(TEMPLATES.values()) for t in ts]
+    rows = [(o + t, label) for t, label in [*notices, *[(t, unknown) for t in OTHER_SENTENCES]] for o in OPENINGS]
+    sample = sample_paragraphs(docs)
+    known = spark.createDataFrame(rows, "paragraph string, label double").withColumn("weight", F.lit(10.0))
+    data = known.union(sample.filter("not cue").select("paragraph", F.lit(unknown), F.lit(1.0)))
+    classifier = LogisticRegression(family="multinomial", regParam=1e-4, maxIter=60, weightCol="weight").fit(_vectors(data))
+
+    held_out = [(o + t, 1.0) for t, _ in notices for o in HELD_OUT_OPENINGS] + [(t, 0.0) for t in HELD_OUT_SENTENCES]
+    mentions = sample.filter("cue").select("paragraph", F.lit(0.0).alias("label"))
+    judged = LicenceModel(classifier, 1.0, 0.0).transform(spark.createDataFrame(held_out, "paragraph string, label double").union(mentions))
+    # A sampled paragraph that holds a template may be a notice, so it teaches nothing here.
+    clear = judged.filter((F.col("label") == 1) | (template_share(F.col("best")) < MIN_TEMPLATE_SHARE))
+    leads = clear.select("label", array_to_vector(F.array("lead")).alias("features"))
+    calibration = LogisticRegression(family="binomial", regParam=1e-3).fit(leads)
+    return LicenceModel(classifier, float(calibration.coefficients[0]), float(calibration.intercept))
+
+
+def find_licences(docs: DataFrame, model: LicenceModel | None = None) -> DataFrame:
+    """``(doc_id, family, probability, paragraph)`` of every confirmed notice; null and empty texts have none."""
+    scored = (model or train(docs)).transform(paragraphs(docs)).filter(F.col("probability") >= MIN_PROBABILITY)
+    family = F.element_at(F.array(*map(F.lit, TEMPLATES)), F.col("best").cast("int") + 1)
+    confirmed = scored.filter(template_share(F.col("best")) >= MIN_TEMPLATE_SHARE)
+    return confirmed.select("doc_id", family.alias("family"), "probability", "paragraph")
 
 
 def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
