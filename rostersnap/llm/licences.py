@@ -77,9 +77,9 @@ def paragraphs(docs: DataFrame) -> DataFrame:
 
 
 def _vectors(rows: DataFrame) -> DataFrame:
-    words = rows.withColumn("words", paragraph_words(F.col("paragraph")))
-    grams = words.withColumn("grams", F.concat("words", word_pairs(F.col("words"))))
-    return HashingTF(numFeatures=FEATURES, binary=True, inputCol="grams", outputCol="features").transform(grams)
+    # The outer transform binds the words once per paragraph; else they would be found again for each use.
+    grams = F.transform(F.array(paragraph_words(F.col("paragraph"))), lambda words: F.concat(words, word_pairs(words)))[0]
+    return HashingTF(numFeatures=FEATURES, binary=True, inputCol="grams", outputCol="features").transform(rows.withColumn("grams", grams))
 
 
 @dataclass(frozen=True)
@@ -92,11 +92,17 @@ class LicenceModel:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """``rows`` of paragraphs with their word pairs, best family (by number), ``lead`` and ``probability``."""
-        scored = self.classifier.transform(_vectors(rows)).withColumn("_raw", vector_to_array("rawPrediction"))
-        known = F.slice("_raw", 1, len(TEMPLATES))
-        best = scored.withColumns({"best": F.array_position(known, F.array_max(known)) - 1, "lead": F.array_max(known) - F.col("_raw")[len(TEMPLATES)]})
-        chance = 1 / (1 + F.exp(-(F.col("lead") * self.slope + self.offset)))
-        return best.select(*rows.columns, "grams", "best", "lead", chance.alias("probability"))
+        scored = self.classifier.transform(_vectors(rows))
+
+        def decide(raw: Column) -> Column:
+            known = F.slice(raw, 1, len(TEMPLATES))
+            best = F.array_max(known)
+            return F.struct((F.array_position(known, best) - 1).alias("best"), (best - raw[len(TEMPLATES)]).alias("lead"))
+
+        # Bound once as well: a filter on the probability would run the classifier for each use.
+        decided = F.transform(F.array(vector_to_array("rawPrediction")), decide)[0].alias("decided")
+        judged = scored.select(*rows.columns, "grams", decided).select(*rows.columns, "grams", "decided.*")
+        return judged.withColumn("probability", 1 / (1 + F.exp(-(F.col("lead") * self.slope + self.offset))))
 
 
 def template_share(family: Column) -> Column:
