@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -67,7 +68,7 @@ def piece_bounds(length: Column) -> list[tuple[Column, Column]]:
 
 
 def _piece(number: int, length: Column, text: Column) -> Column:
-    return F.struct(F.lit(number).alias("piece"), length.alias("length"), text.alias("letters"))
+    return F.xxhash64(F.lit(number), length, text)
 
 
 def own_pieces(name: Column) -> Column:
@@ -77,12 +78,17 @@ def own_pieces(name: Column) -> Column:
 
 
 def possible_pieces(name: Column) -> Column:
-    """Every piece that a name up to two edits away may share with ``name``."""
+    """Every piece that must be tried to meet each name up to two edits away from ``name``.
+
+    Of the edits, at most ``i`` stand before piece ``i`` and at most ``MAX_EDITS - i`` after it for some whole piece,
+    so it is shifted by no more than that, counted from the start and from the end of the name.
+    """
     found = []
     for more in range(-MAX_EDITS, MAX_EDITS + 1):
         length = F.length(name) + more
         for i, (start, n) in enumerate(piece_bounds(length)):
-            for shift in range(-MAX_EDITS, MAX_EDITS + 1):
+            after = MAX_EDITS - i
+            for shift in range(max(-i, -more - after), min(i, -more + after) + 1):
                 at = start + shift
                 inside = (length > 0) & (at >= 1) & (at + n - 1 <= F.length(name))
                 found.append(F.when(inside, _piece(i, length, F.substring(name, at, n))))
@@ -92,11 +98,16 @@ def possible_pieces(name: Column) -> Column:
 def similar_names(left: DataFrame, right: DataFrame, on: str, name: str) -> DataFrame:
     """``(left.*, right.*)`` as structs ``a`` and ``b`` with equal ``on`` and ``name`` at most two edits apart.
 
-    Null keys and empty names match nothing. A pair may appear once for each piece it shares.
+    Null keys and empty names match nothing. A pair may appear once for each piece it shares. Pieces are many times
+    the rows they come from, so both sides are shuffled and sorted, never sent whole to every task.
     """
-    a = left.filter(F.col(name) != "").select(F.struct("*").alias("a"), F.col(on).alias("on"), F.explode(possible_pieces(F.col(name))).alias("key"))
-    b = right.filter(F.col(name) != "").select(F.struct("*").alias("b"), F.col(on).alias("on"), F.explode(own_pieces(F.col(name))).alias("key"))
-    return a.join(b, ["on", "key"]).filter(F.levenshtein(f"a.{name}", f"b.{name}", MAX_EDITS) >= 0).select("a", "b")
+
+    def pieces(df: DataFrame, side: str, cut: Callable[[Column], Column]) -> DataFrame:
+        named = df.filter((F.col(name) != "") & F.col(on).isNotNull())
+        return named.select(F.struct("*").alias(side), F.explode(cut(F.col(name))).alias("piece")).withColumn("key", F.xxhash64(f"{side}.{on}", "piece")).drop("piece")
+
+    met = pieces(left, "a", possible_pieces).hint("merge").join(pieces(right, "b", own_pieces), "key")
+    return met.filter((F.col(f"a.{on}") == F.col(f"b.{on}")) & (F.levenshtein(f"a.{name}", f"b.{name}", MAX_EDITS) >= 0)).select("a", "b")
 
 
 def matches(members: DataFrame, parties: DataFrame, bases: tuple[str, ...] = BASES) -> DataFrame:

@@ -1,6 +1,9 @@
+import itertools
+
 from pyspark.sql import functions as F
 
 from rostersnap.operators.lookup import lookup_enrich
+from rostersnap.operators.matching import similar_names
 from rostersnap.operators.records import connected_components
 
 
@@ -51,3 +54,13 @@ def test_landing_splits_a_hot_snapshot_over_several_files(spark, scratch):
     assert len(hot) > 1
     counts = dict(landed_row_counts(spark, f"{scratch}/landing", ["cold_20240101.csv", "hot_20240201.csv"], ["A"]).collect())
     assert counts == {"cold_20240101.csv": 2000, "hot_20240201.csv": 18000}
+
+
+def test_similar_names_are_found_without_sending_one_side_to_every_task(spark):
+    """Pairs up to two edits apart all meet, though their pieces are shuffled; the names are made up."""
+    words = ["".join(w) for n in range(1, 6) for w in itertools.product("AB", repeat=n)] + ["MARLOWE", "MARLOW", "HARLOWE", "MRALOWE", "OMARLOWE"]
+    names = spark.range(1).select(F.lit("k").alias("kind"), F.explode(F.array(*map(F.lit, words))).alias("name"))
+    found = similar_names(names, names, "kind", "name")
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    near = names.alias("a").crossJoin(names.alias("b")).filter("levenshtein(a.name, b.name) <= 2").select("a.name", "b.name")
+    assert set(found.select("a.name", "b.name").collect()) == set(near.collect())
