@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from rostersnap.operators.lookup import lookup_enrich
 from rostersnap.operators.matching import similar_names
 from rostersnap.operators.records import connected_components
+from rostersnap.operators.screening import shortened_forms
 
 
 def test_lookup_above_the_broadcast_bound_uses_a_shuffle_join_with_the_same_rows(spark):
@@ -64,3 +65,10 @@ def test_similar_names_are_found_without_sending_one_side_to_every_task(spark):
     assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
     near = names.alias("a").crossJoin(names.alias("b")).filter("levenshtein(a.name, b.name) <= 2").select("a.name", "b.name")
     assert set(found.select("a.name", "b.name").collect()) == set(near.collect())
+
+
+def test_names_that_share_only_a_first_name_are_not_compared():
+    """Parties are compared if they share a shortened form; the names are made up."""
+    forms = {name: set(shortened_forms(name).tolist()) for name in ("MARLOWEFENNICK", "HARLOWFENNICK", "QUINSONFENNICK", "BELBELFENNICK")}
+    close = {pair for pair in itertools.combinations(forms, 2) if forms[pair[0]] & forms[pair[1]]}
+    assert close == {("MARLOWEFENNICK", "HARLOWFENNICK")}
