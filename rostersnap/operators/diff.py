@@ -3,7 +3,8 @@
 A row is the tuple of its raw fields with null read as ``''``, compared exactly.
 Counting copies per tuple is an aggregation keyed by the whole tuple, so the
 work spreads evenly however skewed single columns are, and copies inside one
-task are combined before the shuffle.
+task are combined before the shuffle. Where only numbers of tuples are asked for,
+the key is the tuple's SHA-256 digest, a fraction of its size in memory.
 """
 
 from __future__ import annotations
@@ -20,10 +21,19 @@ def _cols(names: Sequence[str]) -> list[F.Column]:
     return [F.col(f"`{c}`") for c in names]
 
 
-def tuple_copies(rows: DataFrame, fields: Sequence[str], name_col: str = "snapshot_file") -> DataFrame:
-    """``(name, *fields, copies)``: how often each distinct tuple occurs in each snapshot."""
-    blanked = blank_nulls(rows.select(F.col(name_col), *_cols(fields)), fields)
-    return blanked.groupBy(name_col, *fields).agg(F.count(F.lit(1)).alias("copies"))
+def tuple_digest(fields: Sequence[str]) -> F.Column:
+    """SHA-256 of a tuple of texts, null read as ``''``; their lengths lead, so no two tuples are written alike."""
+    texts = [F.coalesce(c, F.lit("")) for c in _cols(fields)]
+    return F.unhex(F.sha2(F.concat(F.concat_ws(",", *[F.octet_length(t).cast("string") for t in texts]), F.lit(";"), *texts), 256))
+
+
+def tuple_copies(rows: DataFrame, fields: Sequence[str], name_col: str = "snapshot_file", **kept: F.Column) -> DataFrame:
+    """``(name, digest, *kept, copies)``: how often each distinct tuple occurs in each snapshot.
+
+    ``kept`` are small values computed from the tuple.
+    """
+    keyed = rows.select(F.col(name_col), tuple_digest(fields).alias("digest"), *[c.alias(k) for k, c in kept.items()])
+    return keyed.groupBy(*keyed.columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def snapshot_diff(

@@ -22,16 +22,16 @@ def _blank(col: str) -> F.Column:
 def snapshot_sizes(
     rows: DataFrame, fields: Sequence[str], no_key: F.Column, name_col: str = "snapshot_file"
 ) -> DataFrame:
-    """Per snapshot: rows, distinct tuples and rows matching ``no_key`` (on blanked fields).
+    """Per snapshot: rows, distinct tuples and rows matching ``no_key`` (null read as no match).
 
     Two aggregations: by (snapshot, tuple), which spreads evenly, then by
     snapshot over the much smaller counts.
     """
-    copies = tuple_copies(rows, fields, name_col)
+    copies = tuple_copies(rows, fields, name_col, no_key=no_key)
     return copies.groupBy(name_col).agg(
         F.sum("copies").cast("bigint").alias("rows"),
         F.count(F.lit(1)).cast("bigint").alias("distinct_rows"),
-        F.sum(F.when(no_key, F.col("copies")).otherwise(0)).cast("bigint").alias("no_npi_rows"),
+        F.sum(F.when(F.col("no_key"), F.col("copies")).otherwise(0)).cast("bigint").alias("no_npi_rows"),
     )
 
 

@@ -33,7 +33,7 @@ def newest_rows(spark: SparkSession, tables_dir: str, prefix: str = SNAPSHOT_PRE
 def rows_per_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per stored snapshot file: its date, rows, distinct rows and rows without a provider number."""
     rows = exclusion_rows(spark, tables_dir)
-    sizes = quality.snapshot_sizes(rows, raw_fields(rows), F.col("NPI").isin(*NO_NPI), NAME_COL)
+    sizes = quality.snapshot_sizes(rows, raw_fields(rows), F.coalesce("NPI", F.lit("")).isin(*NO_NPI), NAME_COL)
     return sizes.select(NAME_COL, name_date(NAME_COL).alias("snapshot_date"), "rows", "distinct_rows", "no_npi_rows")
 
 

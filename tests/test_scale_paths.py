@@ -1,7 +1,9 @@
 import itertools
+import re
 
 from pyspark.sql import functions as F
 
+from rostersnap.operators.diff import tuple_copies
 from rostersnap.operators.lookup import lookup_enrich
 from rostersnap.operators.matching import similar_names
 from rostersnap.operators.records import connected_components
@@ -72,3 +74,18 @@ def test_names_that_share_only_a_first_name_are_not_compared():
     forms = {name: set(shortened_forms(name).tolist()) for name in ("MARLOWEFENNICK", "HARLOWFENNICK", "QUINSONFENNICK", "BELBELFENNICK")}
     close = {pair for pair in itertools.combinations(forms, 2) if forms[pair[0]] & forms[pair[1]]}
     assert close == {("MARLOWEFENNICK", "HARLOWFENNICK")}
+
+
+def grouped_by(df) -> str:
+    """The keys of all aggregations in the plan."""
+    return " ".join(re.findall(r"Aggregate\(keys=\[(.*?)\]", df._jdf.queryExecution().executedPlan().toString()))
+
+
+def test_tuples_are_counted_without_holding_their_texts(spark):
+    """Long rows take no more memory than short ones, and tuples that only look alike when joined stay apart."""
+    tuples = [("f", "ab", "c"), ("f", "a", "bc"), ("f", "a", "bc"), ("f", "", "1"), ("f", None, "1"), ("f", "x" * 5000, ""), ("g", "a", "bc")]
+    rows = spark.createDataFrame(tuples, "snapshot_file string, one string, two string")
+    copies = tuple_copies(rows, ["one", "two"])
+    assert sorted((r["snapshot_file"], r["copies"]) for r in copies.collect()) == [("f", 1), ("f", 1), ("f", 2), ("f", 2), ("g", 1)]
+    keys = grouped_by(copies)
+    assert "digest" in keys and not re.search("one|two", keys)
