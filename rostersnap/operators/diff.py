@@ -72,13 +72,13 @@ def change_counts(
     """
     links = F.broadcast(order.select(F.col("snapshot_file").alias("_f"), F.col("next_file").alias("_next")))
     tagged = rows.join(links, F.col(name_col) == F.col("_f"))
-    blanked = blank_nulls(tagged.select(F.col("_f"), F.col("_next"), *_cols(fields)), fields)
+    keyed = tagged.select("_f", "_next", tuple_digest(fields).alias("digest"))
     sides = F.array(
         F.struct(F.col("_f").alias("f"), F.lit(1).alias("cur"), F.lit(0).alias("prev")),
         F.struct(F.col("_next").alias("f"), F.lit(0).alias("cur"), F.lit(1).alias("prev")),
     )
-    spread = blanked.select(*_cols(fields), F.explode(sides).alias("_s")).filter(F.col("_s.f").isNotNull())
-    per_tuple = spread.groupBy(F.col("_s.f").alias("snapshot_file"), *_cols(fields)).agg(
+    spread = keyed.select("digest", F.explode(sides).alias("_s")).filter(F.col("_s.f").isNotNull())
+    per_tuple = spread.groupBy(F.col("_s.f").alias("snapshot_file"), "digest").agg(
         F.sum("_s.cur").alias("cur"), F.sum("_s.prev").alias("prev")
     )
     return per_tuple.groupBy("snapshot_file").agg(

@@ -3,7 +3,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from rostersnap.operators.diff import tuple_copies
+from rostersnap.operators.diff import change_counts, tuple_copies
 from rostersnap.operators.lookup import lookup_enrich
 from rostersnap.operators.matching import similar_names
 from rostersnap.operators.records import connected_components
@@ -87,5 +87,8 @@ def test_tuples_are_counted_without_holding_their_texts(spark):
     rows = spark.createDataFrame(tuples, "snapshot_file string, one string, two string")
     copies = tuple_copies(rows, ["one", "two"])
     assert sorted((r["snapshot_file"], r["copies"]) for r in copies.collect()) == [("f", 1), ("f", 1), ("f", 2), ("f", 2), ("g", 1)]
-    keys = grouped_by(copies)
-    assert "digest" in keys and not re.search("one|two", keys)
+    order = spark.createDataFrame([("f", "g"), ("g", None)], "snapshot_file string, next_file string")
+    counts = change_counts(rows, order, ["one", "two"])
+    assert {tuple(r) for r in counts.collect()} == {("f", 6, 6, 0), ("g", 1, 0, 5)}
+    for keys in (grouped_by(copies), grouped_by(counts)):
+        assert "digest" in keys and not re.search("one|two", keys)
