@@ -4,6 +4,7 @@ import re
 from pyspark.sql import functions as F
 
 from rostersnap.operators.diff import change_counts, tuple_copies
+from rostersnap.operators.drift import column_profiles
 from rostersnap.operators.lookup import lookup_enrich
 from rostersnap.operators.matching import similar_names
 from rostersnap.operators.records import connected_components
@@ -92,3 +93,15 @@ def test_tuples_are_counted_without_holding_their_texts(spark):
     assert {tuple(r) for r in counts.collect()} == {("f", 6, 6, 0), ("g", 1, 0, 5)}
     for keys in (grouped_by(copies), grouped_by(counts)):
         assert "digest" in keys and not re.search("one|two", keys)
+
+
+def test_column_profiles_hold_a_value_once_for_many_deliveries(spark):
+    """Value ``i`` of ``a`` is held by deliveries ``i`` to 149, more than fit into one number; ``b`` is empty at first."""
+    rows = spark.range(150).selectExpr("concat('d', id) AS name", "explode(sequence(0, id)) AS v", "id")
+    rows = rows.selectExpr("name", "cast(v AS string) AS a", "if(id < 100, '', 'same') AS b")
+    order = spark.range(150).selectExpr("concat('d', id) AS name", "cast(id AS int) AS seq")
+    profiles = column_profiles(rows, ["a", "b"], order, "name")
+    expected = {(f"d{i}", "a", i + 1, i + 1, 1, len(str(i))) for i in range(150)}
+    expected |= {(f"d{i}", "b", *((i + 1, 1, int(i == 100), 4) if i >= 100 else (0, 0, 0, 0))) for i in range(150)}
+    assert {tuple(r) for r in profiles.collect()} == expected
+    assert not re.search(r"value#\d+[^ ]*, name#|name#\d+[^ ]*, column_name", grouped_by(profiles))
