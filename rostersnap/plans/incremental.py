@@ -75,7 +75,8 @@ def load_snapshots(
     if readable := [c for c in again if c.data_files]:
         filled = {r[0] for r in read_landed(spark, root, readable).select("snapshot_file").distinct().collect()}
     if any(c.data_files for c in chosen):
-        upsert_history(prepare_history(read_landed(spark, root, chosen), dim, "snapshot_file", date_columns), history_path)
+        landed = prepare_history(read_landed(spark, root, chosen), dim, "snapshot_file", date_columns)
+        upsert_history(landed, history_path, by_snapshot=True)
     for c in again:
         if c.name not in filled:
             empty_partition(spark, history_path, partitions[c.name])

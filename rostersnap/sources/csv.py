@@ -105,9 +105,9 @@ def csv_string_scan(
     return df.select(cols)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: Sequence[str] = ()) -> None:
-    """Write a DataFrame as header CSV that :func:`csv_string_scan` reads back unchanged."""
-    writer = df.write.mode(mode).options(**WRITE_OPTIONS)
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: Sequence[str] = (), compression: str = "none") -> None:
+    """Write a DataFrame as header CSV that :func:`csv_string_scan` reads back unchanged, compressed or not."""
+    writer = df.write.mode(mode).options(**WRITE_OPTIONS, compression=compression)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)

@@ -70,18 +70,20 @@ def land_snapshots(
     root: str,
     name_col: str = "snapshot_file",
     fields: Sequence[str] | None = None,
+    compression: str = "none",
 ) -> list[str]:
     """Store every snapshot in ``rows`` as ``<root>/<snapshot name>``; returns the names.
 
     ``fields`` (default: every column but ``name_col``) become the header, in that
-    order. Snapshots of other names already in ``root`` are kept.
+    order. Snapshots of other names already in ``root`` are kept. ``compression`` is that of
+    the part files, such as ``gzip``.
     """
     spark = rows.sparkSession
     root = root.rstrip("/")
     fields = list(fields or [c for c in rows.columns if c != name_col])
     staging = f"{root}/_staging-{uuid.uuid4().hex[:12]}"
     staged = rows.select(F.col(name_col), *[F.col(f"`{c}`") for c in fields]).hint("rebalance", name_col)
-    write_csv(staged, staging, partition_by=[name_col])
+    write_csv(staged, staging, partition_by=[name_col], compression=compression)
 
     names = []
     marker = f"{name_col}="

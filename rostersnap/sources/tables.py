@@ -105,12 +105,13 @@ def session_conf(spark: SparkSession, key: str, value: str) -> Iterator[None]:
             spark.conf.set(key, old)
 
 
-def upsert_history(df: DataFrame, path: str) -> None:
+def upsert_history(df: DataFrame, path: str, by_snapshot: bool = False) -> None:
     """Write snapshots into the history table, replacing each snapshot's earlier rows.
 
     ``df`` needs ``snapshot_file`` and ``_input_file_date``. Rows are rebalanced on
     the partition columns so that a large snapshot is split over several tasks
-    while each task writes few files. Columns that differ from the table's fail the
+    while each task writes few files. With ``by_snapshot`` they come from files that hold
+    one snapshot each, so this is so already and nothing is shuffled. Columns that differ from the table's fail the
     load with the table unchanged.
     """
     spark = df.sparkSession
@@ -119,7 +120,9 @@ def upsert_history(df: DataFrame, path: str) -> None:
         new = _columns(df.drop(*HISTORY_PARTITIONS).schema)
         if old != new:
             raise SchemaDriftError(f"columns differ from the history table at {path}: {old} != {new}")
-    out = df.withColumn("snapshot_date", F.to_date("_input_file_date")).hint("rebalance", *HISTORY_PARTITIONS)
+    out = df.withColumn("snapshot_date", F.to_date("_input_file_date"))
+    if not by_snapshot:
+        out = out.hint("rebalance", *HISTORY_PARTITIONS)
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

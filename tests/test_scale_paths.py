@@ -9,6 +9,9 @@ from rostersnap.operators.lookup import lookup_enrich
 from rostersnap.operators.matching import similar_names
 from rostersnap.operators.records import connected_components
 from rostersnap.operators.screening import shortened_forms
+from rostersnap.sources.csv import csv_string_scan
+from rostersnap.sources.landing import land_snapshots, landed_files
+from rostersnap.sources.tables import upsert_history
 
 
 def test_lookup_above_the_broadcast_bound_uses_a_shuffle_join_with_the_same_rows(spark):
@@ -105,3 +108,16 @@ def test_column_profiles_hold_a_value_once_for_many_deliveries(spark):
     expected |= {(f"d{i}", "b", *((i + 1, 1, int(i == 100), 4) if i >= 100 else (0, 0, 0, 0))) for i in range(150)}
     assert {tuple(r) for r in profiles.collect()} == expected
     assert not re.search(r"value#\d+[^ ]*, name#|name#\d+[^ ]*, column_name", grouped_by(profiles))
+
+
+def test_files_of_one_snapshot_each_are_loaded_without_a_shuffle(spark, scratch):
+    """Compressed landed files read back unchanged, and each task writes the rows that it read."""
+    rows = spark.range(900).selectExpr("'excl_20240115.csv' AS snapshot_file", "concat(' ', id, ',\"') AS text")
+    land_snapshots(rows.repartition(3), f"{scratch}/landed", compression="gzip")
+    files = landed_files(spark, f"{scratch}/landed", "excl_20240115.csv")
+    assert files and all(f.endswith(".gz") for f in files)
+    landed = csv_string_scan(spark, files, ["text"]).selectExpr("'excl_20240115.csv' AS snapshot_file", "text", "timestamp_ntz'2024-01-15' AS _input_file_date")
+    upsert_history(landed.union(landed).union(landed), f"{scratch}/history", by_snapshot=True)
+    stored = spark.read.parquet(f"{scratch}/history")
+    assert len(stored.inputFiles()) == 3 * len(files)
+    assert sorted(r["text"] for r in stored.collect()) == sorted(3 * [r["text"] for r in rows.collect()])
