@@ -7,6 +7,7 @@ from rostersnap.operators.diff import change_counts, tuple_copies
 from rostersnap.operators.drift import column_profiles
 from rostersnap.operators.lookup import lookup_enrich
 from rostersnap.operators.matching import similar_names
+from rostersnap.operators.quality import duplicate_rows
 from rostersnap.operators.records import connected_components
 from rostersnap.operators.screening import shortened_forms
 from rostersnap.sources.csv import csv_string_scan
@@ -121,3 +122,10 @@ def test_files_of_one_snapshot_each_are_loaded_without_a_shuffle(spark, scratch)
     stored = spark.read.parquet(f"{scratch}/history")
     assert len(stored.inputFiles()) == 3 * len(files)
     assert sorted(r["text"] for r in stored.collect()) == sorted(3 * [r["text"] for r in rows.collect()])
+
+
+def test_repeated_rows_are_found_without_holding_their_texts(spark):
+    rows = spark.createDataFrame([("f", "a", None), ("f", "a", ""), ("f", "a", ""), ("f", "", "a"), ("g", "a", "")], "snapshot_file string, one string, two string")
+    found = duplicate_rows(rows, ["one", "two"])
+    assert [tuple(r) for r in found.collect()] == [("f", 1, 2)]
+    assert not re.search("one|two", grouped_by(found))
