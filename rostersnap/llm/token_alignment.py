@@ -18,9 +18,10 @@ import hashlib
 import json
 import os
 import re
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -92,14 +93,11 @@ def linked_pairs(a_ids: np.ndarray, b_ids: np.ndarray, a_lengths: np.ndarray, b_
 
 
 class _Side:
-    """One tokenizer's ids of many stretches of text, end to end."""
+    """One tokenizer's ids of many stretches of text, end to end; ``last`` marks the last token of each group."""
 
-    def __init__(self, ids: Sequence[Sequence[int]], lengths: np.ndarray) -> None:
-        self.ids = np.fromiter(chain.from_iterable(ids), "<u2" if len(lengths) <= 1 << 16 else "<u4")
-        self.last = np.zeros(len(self.ids), bool)
-        self.n = np.array([len(i) for i in ids], np.int64)
+    def __init__(self, parts: Sequence[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> None:
+        self.ids, self.last, self.n = (np.concatenate(column) for column in zip(*parts, strict=True))
         self.starts = np.cumsum(self.n) - self.n
-        self.ends = np.cumsum(lengths[self.ids])
 
     def packed(self, stretches: np.ndarray) -> tuple[int, int, bytes, bytes]:
         """Tokens, groups, ids and cuts of a text made of ``stretches``."""
@@ -109,6 +107,21 @@ class _Side:
         return len(at), int(last.sum()), self.ids[at].tobytes(), np.packbits(last).tobytes()
 
 
+def _cut_stretches(
+    sides: Sequence[tuple[Sequence[Sequence[int]], np.ndarray]],
+) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Both sides' ids end to end, which of them end a group, and how many each stretch has; ``sides`` are ids and lengths of tokens.
+
+    Both sides end with every stretch, so many stretches can be cut in one go.
+    """
+    ids = [np.fromiter(chain.from_iterable(i), "<u2" if len(lengths) <= 1 << 16 else "<u4") for i, lengths in sides]
+    cuts = common_cuts(*[np.cumsum(lengths[i]).tolist() for i, (_, lengths) in zip(ids, sides, strict=True)])
+    last = [np.zeros(len(i), bool) for i in ids]
+    for ends, cut in zip(last, cuts, strict=True):
+        ends[np.array(cut, np.int64) - 1] = True
+    return [(i, ends, np.array([len(x) for x in side], np.int64)) for i, ends, (side, _) in zip(ids, last, sides, strict=True)]
+
+
 def unpacked(alignment: dict, side: str) -> tuple[np.ndarray, np.ndarray]:
     """The ids of side ``a`` or ``b`` of an alignment, and the sizes of its groups."""
     n, raw = alignment[f"n_{side}"], alignment[f"{side}_ids"]
@@ -127,25 +140,24 @@ def aligned(text: Column, a_path: str, b_path: str) -> Column:
     def align(texts: pa.Array) -> pa.Array:
         encoding, a_lengths = _byte_level(a_path)
         model, b_bytes, b_lengths = _piecewise(b_path)
-        index: dict[str, int] = {}
-        texts = [[index.setdefault(s, len(index)) for s in STRETCH.findall(" " + text)] if text else [] for text in texts.to_pylist()]
-        a_ids = [encoding.encode_ordinary(s) for s in index]
-        # The model puts a blank before what it reads: the stretch's own, or one too many before a line end.
-        b_ids = model.encode([s.removeprefix(" ") for s in index], num_threads=1)
         blank = [model.piece_to_id("▁")]
-        b_ids = [blank if s == " " else ids[1:] if s[0] == "\n" else ids for s, ids in zip(index, b_ids, strict=True)]
-        same = np.array([b"".join([b_bytes[i] for i in ids]) == s.encode() for s, ids in zip(index, b_ids, strict=True)], bool)
-        sides = [_Side([i if ok else [] for i, ok in zip(ids, same, strict=True)], n) for ids, n in ((a_ids, a_lengths), (b_ids, b_lengths))]
-        for at in range(0, len(index), STRETCHES):
-            # Both sides end with every stretch, so many stretches can be cut in one go.
-            spans = [slice(side.starts[at], side.starts[at : at + STRETCHES][-1] + side.n[at : at + STRETCHES][-1]) for side in sides]
-            cuts = common_cuts(*[side.ends[span].tolist() for side, span in zip(sides, spans, strict=True)])
-            for side, span, cut in zip(sides, spans, cuts, strict=True):
-                side.last[span.start + np.array(cut, np.int64) - 1] = True
+        index = defaultdict(count().__next__)
+        texts = [np.fromiter(map(index.__getitem__, STRETCH.findall(" " + t) if t else ()), np.int32) for t in (text.as_py() for text in texts)]
+        same, parts, distinct = [np.empty(0, bool)], [], iter(index)
+        # Lists of ids take many times the memory of arrays, so only those of some stretches exist at a time.
+        while some := list(islice(distinct, STRETCHES)):
+            a_ids = [encoding.encode_ordinary(s) for s in some]
+            # The model puts a blank before what it reads: the stretch's own, or one too many before a line end.
+            b_ids = model.encode([s.removeprefix(" ") for s in some], num_threads=1)
+            b_ids = [blank if s == " " else ids[1:] if s[0] == "\n" else ids for s, ids in zip(some, b_ids, strict=True)]
+            ok = [b"".join([b_bytes[i] for i in ids]) == s.encode() for s, ids in zip(some, b_ids, strict=True)]
+            same.append(np.array(ok, bool))
+            a_ids, b_ids = ([i if o else [] for i, o in zip(ids, ok, strict=True)] for ids in (a_ids, b_ids))
+            parts.append(_cut_stretches([(a_ids, a_lengths), (b_ids, b_lengths)]))
+        same, sides = np.concatenate(same), [_Side(side) for side in zip(*parts, strict=True)]
         found: list[tuple | None] = []
-        for text in texts:
-            stretches = np.array(text, np.int64)
-            if not text or not same[stretches].all():
+        for stretches in texts:
+            if not len(stretches) or not same[stretches].all():
                 found.append(None)
                 continue
             (n_a, n_groups, a, a_cuts), (n_b, _, b, b_cuts) = (side.packed(stretches) for side in sides)
@@ -167,7 +179,7 @@ def _ids(alignments: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray] | None]
 def pair_counts(alignments: DataFrame, a_path: str, b_path: str) -> DataFrame:
     """``(pair, n, best)``: how many links hold each pair, and whether no other pair of its second id is linked more often."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a_lengths, b_lengths = _byte_level(a_path)[1], _piecewise(b_path)[2]
         for batch in batches:
             found = [linked_pairs(*ids, a_lengths, b_lengths) for ids in _ids(batch.column(0)) if ids]
@@ -175,7 +187,7 @@ def pair_counts(alignments: DataFrame, a_path: str, b_path: str) -> DataFrame:
             yield pa.record_batch({"pair": pa.array(pairs), "n": pa.array(n)})
 
     work = new_work_dir(alignments.sparkSession, "token-pairs")
-    counted = alignments.select("alignment").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    counted = alignments.select("alignment").mapInArrow(count_links, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
     counted.withColumn("b", F.col("pair").bitwiseAND((1 << 32) - 1)).write.parquet(f"{work}/pairs")
     pairs = alignments.sparkSession.read.parquet(f"{work}/pairs")
     most = pairs.groupBy("b").agg(F.max("n").alias("most"))

@@ -76,3 +76,10 @@ def test_groups_as_text():
     assert cuts == ([2, 3], [1, 3])
     sizes = [np.diff(c, prepend=0) for c in cuts]
     assert token_alignment.grouped_ids(np.array([1, 2, 3]), np.array([4, 5, 70_000]), *sizes) == b"1,2|4;3|5,70000"
+
+
+def test_stretches_are_cut_together():
+    lengths = np.arange(4)
+    (a_ids, a_last, a_sizes), (b_ids, b_last, b_sizes) = token_alignment._cut_stretches([([[1, 2], [3]], lengths), ([[3], [1, 2]], lengths)])
+    assert (a_ids.tolist(), a_last.tolist(), a_sizes.tolist()) == ([1, 2, 3], [False, True, True], [2, 1])
+    assert (b_ids.tolist(), b_last.tolist(), b_sizes.tolist()) == ([3, 1, 2], [True, False, True], [1, 2])
