@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rostersnap.operators.records import connected_components
+from rostersnap.sources.tables import session_conf
 from rostersnap.sources.workspace import new_work_dir
 
 SHINGLE_WORDS = 5
@@ -40,6 +41,9 @@ _LOWER = {upper: upper + 32 for upper in range(65, 91)}
 _SEEDS = np.random.default_rng(7).integers(1, 2**63, SIGNATURE, dtype=np.uint64) | np.uint64(1)
 #: Shingles in a block of documents, about; a longer document is a block by itself.
 BLOCK_SHINGLES = 100_000
+#: Texts, and pairs of blocks, that a Python function gets at a time.
+TEXTS, BLOCKS = 2000, 4
+FILTER_BITS = 1 << 25
 _NIBBLES = 0x1111111111111111
 _DESCRIBED = "struct<n:long,set_a:long,set_b:long,sketch:array<long>,keys:array<long>>"
 
@@ -126,15 +130,33 @@ def _close(a: str, b: str) -> Column:
     return sizes & (differing(0) + differing(1) + differing(2) <= MAX_DISTANCE)
 
 
+def _written(df: DataFrame, path: str, batch_rows: int) -> DataFrame:
+    """``df``, written to ``path`` and read again; its Python functions get ``batch_rows`` rows at a time, as these are long."""
+    with session_conf(df.sparkSession, "spark.sql.execution.arrow.maxRecordsPerBatch", str(batch_rows)):
+        df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def possible_rows(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is in ``wanted``, and few others, found without a shuffle of ``docs``.
+
+    Every task gets one bit for each of ``FILTER_BITS`` hashes, so this never takes more than their 4 MB.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    bucket, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    bits = wanted.groupBy(bucket.alias("_bucket")).agg(F.bitmap_construct_agg(bit).alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return docs.join(F.broadcast(bits), (bucket == F.col("_bucket")) & (F.getbit(byte, (bit % 8).cast("int")) == 1), "left_semi")
+
+
 def _confirmed(pairs: DataFrame, docs: DataFrame, path: str) -> DataFrame:
     """The pairs ``(a, b)`` whose full sets are similar enough, written to ``path``."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    docs.join(wanted, "doc_id", "left_semi").select("doc_id", F.arrow_udf(_shingles, "binary")("text").alias("set")).write.parquet(f"{path}-sets")
-    sets = docs.sparkSession.read.parquet(f"{path}-sets")
+    texts = possible_rows(docs, wanted).join(wanted, "doc_id", "left_semi")
+    sets = _written(texts.select("doc_id", F.arrow_udf(_shingles, "binary")("text").alias("set")), f"{path}-sets", TEXTS)
     first, second = (sets.select(F.col("doc_id").alias(c), F.col("set").alias(f"set_{c}")) for c in "ab")
     both = pairs.join(first, "a").join(second, "b")
-    both.filter(F.arrow_udf(_similar, "boolean")("set_a", "set_b")).select("a", "b").write.parquet(path)
-    return docs.sparkSession.read.parquet(path)
+    return _written(both.filter(F.arrow_udf(_similar, "boolean")("set_a", "set_b")).select("a", "b"), path, TEXTS)
 
 
 def _components(classes: DataFrame, links: DataFrame) -> DataFrame:
@@ -194,13 +216,12 @@ def _links_across(keyed: DataFrame, grouped: DataFrame, texts: DataFrame, work:
     shared = mixed.select("key", "doc_id").join(blocks, "doc_id").select("key", "block").distinct()
     meeting = shared.alias("x").join(shared.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.block") <= F.col("y.block")))
     meeting = meeting.select(F.col("x.block").alias("first"), F.col("y.block").alias("second")).distinct()
-    sets = texts.join(blocks, "doc_id").select("block", "doc_id", "component", F.arrow_udf(_shingles, "binary")("text").alias("set"))
-    sets.groupBy("block").agg(F.collect_list(F.struct("doc_id", "component", "set")).alias("docs")).write.parquet(f"{work}/packed")
-    packed = spark.read.parquet(f"{work}/packed")
+    texts = possible_rows(texts, blocks).join(blocks, "doc_id")
+    sets = texts.select("block", "doc_id", "component", F.arrow_udf(_shingles, "binary")("text").alias("set"))
+    packed = _written(sets.groupBy("block").agg(F.collect_list(F.struct("doc_id", "component", "set")).alias("docs")), f"{work}/packed", TEXTS)
     first, second = (packed.select(F.col("block").alias(c), F.col("docs").alias(f"{c}_docs")) for c in ("first", "second"))
     both = meeting.join(first, "first").join(second, "second").select("first_docs", "second_docs")
-    both.mapInArrow(_block_links, "a long, b long").write.parquet(f"{work}/across")
-    return spark.read.parquet(f"{work}/across")
+    return _written(both.mapInArrow(_block_links, "a long, b long"), f"{work}/across", BLOCKS)
 
 
 def near_copy_groups(docs: DataFrame) -> DataFrame:
@@ -213,8 +234,8 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     work = new_work_dir(spark, "near-copies")
     texts = docs.select("doc_id", "text")
-    texts.select("doc_id", F.arrow_udf(_described, _DESCRIBED)("text").alias("d")).select("doc_id", "d.*").write.parquet(f"{work}/described")
-    described = spark.read.parquet(f"{work}/described")
+    described = texts.select("doc_id", F.arrow_udf(_described, _DESCRIBED)("text").alias("d")).select("doc_id", "d.*")
+    described = _written(described, f"{work}/described", TEXTS)
 
     same_set = ["n", "set_a", "set_b"]
     filled = described.filter("n > 0")

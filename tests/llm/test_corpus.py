@@ -125,6 +125,14 @@ def test_coded_ids_round_trip(n):
             token_files.decode_ids(n, coded[0], coded[1], [c + 1 for c in coded[2]], coded[3], table)
 
 
+def test_only_few_other_texts_are_moved_for_wanted_ids(spark):
+    docs = spark.range(-5000, 95_000).withColumnRenamed("id", "doc_id")
+    found = {r["doc_id"] for r in near_copies.possible_rows(docs, docs.filter("doc_id % 100 = 0")).collect()}
+    assert set(range(-5000, 95_000, 100)) <= found and len(found) < 1100
+    plan = near_copies.possible_rows(docs, docs.limit(3))._jdf.queryExecution().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_benchmark_phrases_and_short_items(spark, docs):
     items = spark.createDataFrame([(1, numbered(900, 12).upper()), (2, "One, two!"), (3, None), (4, "")], "item_id long, text string")
     found = {r["doc_id"]: {m["item_id"] for m in r["matches"]} for r in benchmark_overlap.find_phrases(docs, items).collect()}
