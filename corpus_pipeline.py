@@ -7,6 +7,9 @@ more than one stage.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +17,27 @@ from rostersnap.llm import benchmark_overlap, byte_bpe, near_copies, repeated_li
 from rostersnap.sources.workspace import new_work_dir
 
 
+#: Texts that a Python process gets at a time. Spark keeps these processes, and they keep the memory of their largest batch.
+BATCH_TEXTS = 2000
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def in_small_batches(stage: Stage) -> Stage:
+    """``stage`` with a session that hands few texts to Python at a time.
+
+    A stage's result is only computed once it is written, so the setting outlasts the call.
+    """
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+        key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+        if not 0 < int(spark.conf.get(key)) <= BATCH_TEXTS:
+            spark.conf.set(key, str(BATCH_TEXTS))
+        return stage(spark, docs, tables_dir)
+
+    return run_stage
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the toxicity model doesn't reject."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
@@ -46,11 +70,11 @@ def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame
 
 
 STAGES = [
-    ("toxicity", drop_toxic),
-    ("line_dedup", drop_repeated_lines),
-    ("near_dedup", drop_near_copies),
-    ("decontamination", drop_contaminated),
-    ("tokenization", tokenize),
+    ("toxicity", in_small_batches(drop_toxic)),
+    ("line_dedup", in_small_batches(drop_repeated_lines)),
+    ("near_dedup", in_small_batches(drop_near_copies)),
+    ("decontamination", in_small_batches(drop_contaminated)),
+    ("tokenization", in_small_batches(tokenize)),
 ]
 
 

@@ -2,6 +2,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -133,6 +134,18 @@ def test_only_few_other_texts_are_moved_for_wanted_ids(spark):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+def test_stages_hand_few_texts_to_python_at_a_time(spark, docs, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "BATCH_TEXTS", 3)
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    try:
+        size = F.arrow_udf(lambda texts: pa.array([len(texts)] * len(texts), pa.int32()), "int")
+        stage = corpus_pipeline.in_small_batches(lambda spark, docs, tables_dir: docs.coalesce(1).select(size("text").alias("n")))
+        assert max(r["n"] for r in stage(spark, docs, "").collect()) == 3
+    finally:
+        spark.conf.set(key, before)
+
+
 def test_benchmark_phrases_and_short_items(spark, docs):
     items = spark.createDataFrame([(1, numbered(900, 12).upper()), (2, "One, two!"), (3, None), (4, "")], "item_id long, text string")
     found = {r["doc_id"]: {m["item_id"] for m in r["matches"]} for r in benchmark_overlap.find_phrases(docs, items).collect()}
