@@ -11,9 +11,12 @@ so Spark's commit protocol covers lost executors and repeated tasks.
 from __future__ import annotations
 
 import os
+import re
 import zlib
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from itertools import chain, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +32,9 @@ CHECKPOINT_STEPS = 256
 BLOCK_TOKENS = 1 << 18
 LOW = np.uint64(1 << 31)
 WORD = np.uint64(32)
+#: Byte-level tokenizers always end a token before a blank or line end that follows a visible character.
+STRETCH = re.compile(r"[ \n]?\s*\S*(?:[^\S \n]\s*\S*)*")
+STRETCHES = 4096
 
 BLOCK_SCHEMA = (
     "shard int, first long, doc_ids array<long>, lengths array<int>,"
@@ -109,41 +115,72 @@ def _tokenizer(path: str):
     return tokenizer
 
 
-def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int = 0) -> DataFrame:
-    """``(doc_id, ids)``: little-endian 32-bit ids of each text, then ``end_id``; a null text is empty."""
+def id_type(tokenizer_path: str, end_id: int = 0) -> str:
+    """How ids are kept between steps: 2 bytes each if all of the vocabulary fit, else 4."""
+    return "<u2" if max(_tokenizer(tokenizer_path).get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
+
+
+@lru_cache(maxsize=1)
+def _ends_at_blanks(path: str) -> bool:
+    """Whether the tokenizer always ends a token where ``STRETCH`` cuts, and reads what follows as it would in the whole text."""
+    tokenizer = _tokenizer(path)
+    from tokenizers.pre_tokenizers import ByteLevel
+
+    split = tokenizer.pre_tokenizer
+    plain = tokenizer.normalizer is None and tokenizer.truncation is None and tokenizer.padding is None
+    plain = plain and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
+    return plain and isinstance(split, ByteLevel) and split.use_regex and not split.add_prefix_space
+
+
+def encoded(texts: Sequence[str], tokenizer_path: str, kind: str = "<u4") -> Iterator[np.ndarray]:
+    """The ids of each text. Stretches that texts share are encoded once."""
+    tokenizer, index = _tokenizer(tokenizer_path), defaultdict(count().__next__)
+    cut = STRETCH.findall if _ends_at_blanks(tokenizer_path) else lambda text: [text]
+    places = [np.fromiter(map(index.__getitem__, cut(text)), np.int32) for text in texts]
+    ids, sizes, distinct = [np.empty(0, kind)], [], iter(index)
+    while some := list(islice(distinct, STRETCHES)):
+        found = [e.ids for e in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+        ids.append(np.fromiter(chain.from_iterable(found), kind))
+        sizes += map(len, found)
+    ids, sizes = np.concatenate(ids), np.array(sizes, np.int64)
+    starts = np.cumsum(sizes) - sizes
+    for stretches in places:
+        n = sizes[stretches]
+        yield ids[np.arange(n.sum()) + np.repeat(starts[stretches] - np.cumsum(n) + n, n)]
+
+
+def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int = 0, kind: str = "<u4") -> DataFrame:
+    """``(doc_id, ids)``: ids of each text as bytes of the number type ``kind``, then ``end_id``; a null text is empty."""
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        tokenizer, found = _tokenizer(tokenizer_path), []
-        for text in texts:
-            ids = tokenizer.encode_batch_fast([text.as_py() or ""], add_special_tokens=False)[0].ids
-            found.append(np.array([*ids, end_id], "<u4").tobytes())
-        return pa.array(found, pa.binary())
+        end = np.array([end_id], kind).tobytes()
+        return pa.array([ids.tobytes() + end for ids in encoded([t.as_py() or "" for t in texts], tokenizer_path, kind)], pa.binary())
 
     return docs.select("doc_id", encode("text").alias("ids"))
 
 
-def count_ids(tokens: DataFrame) -> np.ndarray:
+def count_ids(tokens: DataFrame, kind: str = "<u4") -> np.ndarray:
     """How often each id occurs; only one number per vocabulary entry reaches the driver."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
             for row in batch.column(0):
-                part = np.bincount(np.frombuffer(row.as_py(), "<u4"))
+                part = np.bincount(np.frombuffer(row.as_py(), kind))
                 if len(part) > len(total):
                     total = np.pad(total, (0, len(part) - len(total)))
                 total[: len(part)] += part
         ids = np.flatnonzero(total)
         yield pa.record_batch({"id": pa.array(ids, pa.int64()), "n": pa.array(total[ids], pa.int64())})
 
-    rows = tokens.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
+    rows = tokens.select("ids").mapInArrow(count_batches, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
     counts = np.zeros(int(rows["id"].max()) + 1 if len(rows) else 1, np.int64)
     counts[rows["id"].to_numpy(np.int64)] = rows["n"].to_numpy(np.int64)
     return counts
 
 
-def write_blocks(tokens: DataFrame, table: np.ndarray, path: str) -> None:
+def write_blocks(tokens: DataFrame, table: np.ndarray, path: str, kind: str = "<u4") -> None:
     """Write ``(doc_id, ids)`` as coded blocks in ascending ``doc_id`` order (ties by their ids)."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,7 +203,7 @@ def write_blocks(tokens: DataFrame, table: np.ndarray, path: str) -> None:
         for batch in batches:
             for doc, ids in zip(batch.column(0), batch.column(1), strict=True):
                 docs.append(doc.as_py())
-                parts.append(np.frombuffer(ids.as_py(), "<u4"))
+                parts.append(np.frombuffer(ids.as_py(), kind))
                 waiting += len(parts[-1])
                 if waiting >= BLOCK_TOKENS:
                     yield block()
@@ -208,10 +245,11 @@ def token_file_index(spark: SparkSession, tables_dir: str, tokenizer_path: str |
     """Write every document's token ids as coded files and list what the files hold."""
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     work = new_work_dir(spark, "token-files")
-    tokenize(spark.read.parquet(f"{tables_dir}/documents.parquet"), path).write.parquet(f"{work}/ids")
+    kind = id_type(path)
+    tokenize(spark.read.parquet(f"{tables_dir}/documents.parquet"), path, kind=kind).write.parquet(f"{work}/ids")
     tokens = spark.read.parquet(f"{work}/ids")
-    table = frequency_table(count_ids(tokens))
-    write_blocks(tokens, table, f"{work}/blocks")
+    table = frequency_table(count_ids(tokens, kind))
+    write_blocks(tokens, table, f"{work}/blocks", kind)
     return read_tokens(spark, f"{work}/blocks", table).select(
         "doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )

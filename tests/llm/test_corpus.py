@@ -1,3 +1,4 @@
+import os
 import random
 import re
 
@@ -5,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from rostersnap.llm import benchmark_overlap, byte_bpe, licences, near_copies, page_text, repeated_lines, repeated_spans, token_files, toxicity, vector_search
@@ -146,6 +148,16 @@ def test_stages_hand_few_texts_to_python_at_a_time(spark, docs, monkeypatch):
         spark.conf.set(key, before)
 
 
+def test_texts_are_encoded_once_per_stretch_as_if_whole():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    whole = Tokenizer.from_file(path)
+    whole.encode_special_tokens = True
+    texts = [t or "" for _, t in ROWS] + ["tabs\t\t and\n  lines\n\n x \x1c y\u00a0 z  ", "\n a", "  two<|endoftext|> it's", "one two one two"]
+    assert token_files.id_type(path) == "<u2" and token_files.id_type(path, 1 << 16) == "<u4"
+    found = list(token_files.encoded(texts, path, "<u2"))
+    assert [ids.tolist() for ids in found] == [whole.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_benchmark_phrases_and_short_items(spark, docs):
     items = spark.createDataFrame([(1, numbered(900, 12).upper()), (2, "One, two!"), (3, None), (4, "")], "item_id long, text string")
     found = {r["doc_id"]: {m["item_id"] for m in r["matches"]} for r in benchmark_overlap.find_phrases(docs, items).collect()}
