@@ -2,9 +2,9 @@
 
 A row is the tuple of its raw fields with null read as ``''``, compared exactly.
 Counting copies per tuple is an aggregation keyed by the whole tuple, so the
-work spreads evenly however skewed single columns are, and copies inside one
-task are combined before the shuffle. Where only numbers of tuples are asked for,
-the key is the tuple's SHA-256 digest, a fraction of its size in memory.
+work spreads evenly however skewed single columns are. Where only numbers of tuples are
+asked for, the key is the tuple's SHA-256 digest, a fraction of its size in memory, and
+the number of tasks follows the number of rows.
 """
 
 from __future__ import annotations
@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 from rostersnap.operators.clean import blank_nulls
 
 
+#: Rows that a task counts, about; a task holds each distinct one in memory.
+TASK_ROWS = 1 << 19
+
+
 def _cols(names: Sequence[str]) -> list[F.Column]:
     return [F.col(f"`{c}`") for c in names]
 
@@ -33,7 +37,8 @@ def tuple_copies(rows: DataFrame, fields: Sequence[str], name_col: str = "snapsh
     ``kept`` are small values computed from the tuple.
     """
     keyed = rows.select(F.col(name_col), tuple_digest(fields).alias("digest"), *[c.alias(k) for k, c in kept.items()])
-    return keyed.groupBy(*keyed.columns).agg(F.count(F.lit(1)).alias("copies"))
+    tasks = rows.count() // TASK_ROWS + 1
+    return keyed.repartition(tasks, "digest").groupBy(*keyed.columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def snapshot_diff(

@@ -3,6 +3,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from rostersnap.operators import diff
 from rostersnap.operators.diff import change_counts, tuple_copies
 from rostersnap.operators.drift import column_profiles
 from rostersnap.operators.lookup import lookup_enrich
@@ -129,3 +130,11 @@ def test_repeated_rows_are_found_without_holding_their_texts(spark):
     found = duplicate_rows(rows, ["one", "two"])
     assert [tuple(r) for r in found.collect()] == [("f", 1, 2)]
     assert not re.search("one|two", grouped_by(found))
+
+
+def test_tasks_that_count_rows_follow_their_number(spark, monkeypatch):
+    monkeypatch.setattr(diff, "TASK_ROWS", 10)
+    rows = spark.range(100).selectExpr("'one' AS snapshot_file", "cast(id % 60 AS string) AS name")
+    copies = diff.tuple_copies(rows, ["name"])
+    assert copies.rdd.getNumPartitions() == 11
+    assert sorted(r["copies"] for r in copies.collect()) == [1] * 20 + [2] * 40
