@@ -26,6 +26,9 @@ from rostersnap.sources.tables import publish_table, read_history, read_publishe
 from rostersnap.sources.versions import VersionedTable
 from rostersnap.sources.workspace import new_work_dir
 
+#: Snapshots that are published one after the other are stored in pieces of this size, so that all tasks share each one.
+SHARED_BYTES = 16 << 20
+
 
 def clean_stored_snapshot(spark: SparkSession, tables_dir: str, name: str, date: dt.date) -> DataFrame:
     """Published rows of one stored snapshot, computed from the stored rows directly."""
@@ -122,7 +125,7 @@ def published_table_versions(spark: SparkSession, tables_dir: str, prefix: str =
     """
     history = history_rows(spark, tables_dir, prefix)
     work = new_work_dir(spark, "versions")
-    upsert_history(history, f"{work}/history")
+    upsert_history(history, f"{work}/history", row_group_bytes=SHARED_BYTES)
     stored = read_history(spark, f"{work}/history")
     table = VersionedTable(spark, name or f"exclusions_{work.rpartition('-')[2]}")
     for snapshot in stored_snapshots(exclusion_rows(spark, tables_dir), prefix):
@@ -150,15 +153,14 @@ def guarded_publish(spark: SparkSession, arrivals: DataFrame, names: list[str],
     """
     work = new_work_dir(spark, "guarded")
     history = prepare_history(rows_of(arrivals, names), dim, NAME_COL)
-    upsert_history(history, f"{work}/history")
+    upsert_history(history, f"{work}/history", row_group_bytes=SHARED_BYTES)
     stored = read_history(spark, f"{work}/history", history.columns)
-    table, log = VersionedTable(spark, name or f"exclusions_{work.rpartition('-')[2]}"), []
+    table, log, shown = VersionedTable(spark, name or f"exclusions_{work.rpartition('-')[2]}"), [], None
     for snapshot in names:
         decision = publish_if_whole(table, rows_of(stored, snapshot).drop(NAME_COL), snapshot, "npi", NO_NPI)
-        shown = (None, None)
-        if table.versions():
+        if decision.accepted or (shown is None and table.versions()):
             shown = spark.table(table.name).agg(F.to_date(F.max("_input_file_date")), F.count("*")).first()
-        log.append((snapshot, *astuple(decision), *shown))
+        log.append((snapshot, *astuple(decision), *(shown or (None, None))))
     return small_table(
         spark, log, "snapshot_file string, compared_with string, known_npis bigint, missing_npis bigint, accepted boolean, published_date date, published_rows bigint"
     )

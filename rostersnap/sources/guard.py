@@ -30,16 +30,18 @@ def publish_if_whole(
     """
 
     def keys(df: DataFrame) -> DataFrame:
-        return df.select(key).filter(F.col(key).isNotNull() & ~F.col(key).isin(*no_key)).distinct()
+        return df.select(key).filter(F.col(key).isNotNull() & ~F.col(key).isin(*no_key))
 
     versions = table.versions()
     compared_with = known = missing = None
     if versions:
         compared_with = versions[-1].source
-        arrived = keys(delivery).withColumn("_arrived", F.lit(True))
-        counted = keys(table.spark.table(table.name)).join(arrived, key, "left")
-        known, missing = counted.agg(F.count("*"), F.count_if(F.col("_arrived").isNull())).first()
-    accepted = (missing or 0) <= max_missing * (known or 0) and not delivery.isEmpty()
+        shown = keys(table.spark.table(table.name)).withColumn("_arrived", F.lit(False))
+        both = shown.union(keys(delivery).withColumn("_arrived", F.lit(True)))
+        by_key = both.groupBy(key).agg(F.bool_and("_arrived").alias("_new"), F.bool_or("_arrived").alias("_arrived"))
+        known, missing = by_key.agg(F.count_if(~F.col("_new")), F.count_if(~F.col("_arrived"))).first()
+    # A delivery with known keys isn't empty, which saves a look at it.
+    accepted = (missing or 0) <= max_missing * (known or 0) and ((missing or 0) < (known or 0) or not delivery.isEmpty())
     if accepted:
         table.publish(delivery, source)
     return Decision(compared_with, known, missing, accepted)

@@ -105,14 +105,14 @@ def session_conf(spark: SparkSession, key: str, value: str) -> Iterator[None]:
             spark.conf.set(key, old)
 
 
-def upsert_history(df: DataFrame, path: str, by_snapshot: bool = False) -> None:
+def upsert_history(df: DataFrame, path: str, by_snapshot: bool = False, row_group_bytes: int | None = None) -> None:
     """Write snapshots into the history table, replacing each snapshot's earlier rows.
 
     ``df`` needs ``snapshot_file`` and ``_input_file_date``. Rows are rebalanced on
     the partition columns so that a large snapshot is split over several tasks
     while each task writes few files. With ``by_snapshot`` they come from files that hold
-    one snapshot each, so this is so already and nothing is shuffled. Columns that differ from the table's fail the
-    load with the table unchanged.
+    one snapshot each, so this is so already and nothing is shuffled. A row group is the least that a task reads of a
+    file; ``row_group_bytes`` limits its size. Columns that differ from the table's fail the load with the table unchanged.
     """
     spark = df.sparkSession
     if any(name.startswith("snapshot_date=") for name, _ in fs.list_children(spark, path)):
@@ -123,8 +123,10 @@ def upsert_history(df: DataFrame, path: str, by_snapshot: bool = False) -> None:
     out = df.withColumn("snapshot_date", F.to_date("_input_file_date"))
     if not by_snapshot:
         out = out.hint("rebalance", *HISTORY_PARTITIONS)
+    options = {"parquet.block.size": str(row_group_bytes)} if row_group_bytes else {}
     (
         out.write.mode("overwrite")
+        .options(**options)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*HISTORY_PARTITIONS)
         .parquet(path)

@@ -1,6 +1,8 @@
 import itertools
 import re
+from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from rostersnap.operators import diff
@@ -13,7 +15,7 @@ from rostersnap.operators.records import connected_components
 from rostersnap.operators.screening import shortened_forms
 from rostersnap.sources.csv import csv_string_scan
 from rostersnap.sources.landing import land_snapshots, landed_files
-from rostersnap.sources.tables import upsert_history
+from rostersnap.sources.tables import read_history, upsert_history
 
 
 def test_lookup_above_the_broadcast_bound_uses_a_shuffle_join_with_the_same_rows(spark):
@@ -138,3 +140,11 @@ def test_tasks_that_count_rows_follow_their_number(spark, monkeypatch):
     copies = diff.tuple_copies(rows, ["name"])
     assert copies.rdd.getNumPartitions() == 11
     assert sorted(r["copies"] for r in copies.collect()) == [1] * 20 + [2] * 40
+
+
+def test_many_tasks_can_read_one_stored_snapshot(spark, scratch):
+    rows = spark.range(0, 50_000, 1, 1).selectExpr("sha2(cast(id AS string), 256) AS name", "'one' AS snapshot_file", "timestamp'2024-01-01' AS _input_file_date")
+    upsert_history(rows, f"{scratch}/history", row_group_bytes=1 << 18)
+    (file,) = Path(scratch).glob("history/*/*/*.parquet")
+    assert pq.ParquetFile(file).num_row_groups > 3
+    assert read_history(spark, f"{scratch}/history").count() == 50_000
