@@ -11,12 +11,10 @@ so Spark's commit protocol covers lost executors and repeated tasks.
 from __future__ import annotations
 
 import os
-import re
 import zlib
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
-from itertools import chain, count, islice
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,9 +30,13 @@ CHECKPOINT_STEPS = 256
 BLOCK_TOKENS = 1 << 18
 LOW = np.uint64(1 << 31)
 WORD = np.uint64(32)
-#: Byte-level tokenizers always end a token before a blank or line end that follows a visible character.
-STRETCH = re.compile(r"[ \n]?\s*\S*(?:[^\S \n]\s*\S*)*")
+#: Texts of about so many bytes are cut into stretches at a time.
+PORTION_BYTES = 1 << 23
+#: How much a process keeps of the stretches that it has met, before it starts afresh.
+KNOWN_BYTES = 1 << 25
 STRETCHES = 4096
+#: The blanks beyond ASCII, each as the number that its UTF-8 bytes make.
+WIDE_BLANKS = [int.from_bytes(chr(c).encode()) for c in range(128, 1 << 14) if chr(c).isspace()]
 
 BLOCK_SCHEMA = (
     "shard int, first long, doc_ids array<long>, lengths array<int>,"
@@ -121,8 +123,8 @@ def id_type(tokenizer_path: str, end_id: int = 0) -> str:
 
 
 @lru_cache(maxsize=1)
-def _ends_at_blanks(path: str) -> bool:
-    """Whether the tokenizer always ends a token where ``STRETCH`` cuts, and reads what follows as it would in the whole text."""
+def _splits_words(path: str) -> bool:
+    """Whether the tokenizer always ends a token at ``word_cuts``, and reads what follows as it would in the whole text."""
     tokenizer = _tokenizer(path)
     from tokenizers.pre_tokenizers import ByteLevel
 
@@ -132,21 +134,78 @@ def _ends_at_blanks(path: str) -> bool:
     return plain and isinstance(split, ByteLevel) and split.use_regex and not split.add_prefix_space
 
 
-def encoded(texts: Sequence[str], tokenizer_path: str, kind: str = "<u4") -> Iterator[np.ndarray]:
-    """The ids of each text. Stretches that texts share are encoded once."""
-    tokenizer, index = _tokenizer(tokenizer_path), defaultdict(count().__next__)
-    cut = STRETCH.findall if _ends_at_blanks(tokenizer_path) else lambda text: [text]
-    places = [np.fromiter(map(index.__getitem__, cut(text)), np.int32) for text in texts]
-    ids, sizes, distinct = [np.empty(0, kind)], [], iter(index)
-    while some := list(islice(distinct, STRETCHES)):
-        found = [e.ids for e in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-        ids.append(np.fromiter(chain.from_iterable(found), kind))
-        sizes += map(len, found)
-    ids, sizes = np.concatenate(ids), np.array(sizes, np.int64)
+def word_cuts(raw: np.ndarray) -> np.ndarray:
+    """Where byte-level tokenizers always end a token, as a mark for each byte of UTF-8 text but the first.
+
+    That is before a blank or line end behind a visible character, and before a sign behind an ASCII letter.
+    """
+    before, here = raw[:-1], raw[1:]
+    cuts = ((here == 32) | (here == 10)) & (before > 32)
+    wide = np.flatnonzero(cuts & (before > 127))
+    last_two = raw[wide - 1].astype(np.int32) << 8 | raw[wide]
+    last_three = raw[wide - 2].astype(np.int32) << 16 | last_two
+    cuts[wide[np.isin(last_two, WIDE_BLANKS) | np.isin(last_three, WIDE_BLANKS)]] = False
+    letter = ((before | 32) >= 97) & ((before | 32) <= 122)
+    return cuts | letter & (here > 32) & (here < 48)
+
+
+class _Stretches:
+    """The ids of all different stretches of text that a process has met, end to end."""
+
+    def __init__(self, path: str, kind: str) -> None:
+        self.path, self.kind = path, kind
+        self.forget()
+
+    def forget(self) -> None:
+        self.texts, self.ids, self.sizes = pa.array([], pa.large_string()), np.empty(0, self.kind), np.empty(0, np.int64)
+
+    def places(self, stretches: pa.Array) -> np.ndarray:
+        """Which of the known stretches each one is; new ones are encoded."""
+        if self.texts.nbytes + self.ids.nbytes + self.sizes.nbytes > KNOWN_BYTES:
+            self.forget()
+        # The known texts come first, so they keep their places in the dictionary.
+        n_known, found = len(self.texts), pa.concat_arrays([self.texts, stretches]).dictionary_encode()
+        ids, sizes, tokenizer = [self.ids], [self.sizes], _tokenizer(self.path)
+        # Lists of ids take many times the memory of arrays, so only those of some stretches exist at a time.
+        for at in range(n_known, len(found.dictionary), STRETCHES):
+            some = found.dictionary.slice(at, STRETCHES).to_numpy(zero_copy_only=False).tolist()
+            lists = [e.ids for e in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            ids.append(np.fromiter(chain.from_iterable(lists), self.kind))
+            sizes.append(np.fromiter(map(len, lists), np.int64))
+        self.texts, self.ids, self.sizes = found.dictionary, np.concatenate(ids), np.concatenate(sizes)
+        return found.indices.to_numpy()[n_known:]
+
+
+_known_stretches = lru_cache(maxsize=1)(_Stretches)
+
+
+def _encoded_portion(texts: Sequence[bytes], tokenizer_path: str, kind: str) -> Iterator[np.ndarray]:
+    raw, ends = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
+    starts_here = np.zeros(len(raw) + 1, bool)
+    if _splits_words(tokenizer_path):
+        starts_here[1:-1] = word_cuts(raw)
+    starts_here[ends] = True
+    at = np.flatnonzero(starts_here)
+    stretches = pa.Array.from_buffers(pa.large_string(), len(at) - 1, [None, pa.py_buffer(at), pa.py_buffer(raw)])
+    known = _known_stretches(tokenizer_path, kind)
+    places = known.places(stretches)
+    ids, sizes = known.ids, known.sizes
     starts = np.cumsum(sizes) - sizes
-    for stretches in places:
-        n = sizes[stretches]
-        yield ids[np.arange(n.sum()) + np.repeat(starts[stretches] - np.cumsum(n) + n, n)]
+    for first, end in pairwise(np.searchsorted(at, ends)):
+        n = sizes[places[first:end]]
+        yield ids[np.arange(n.sum()) + np.repeat(starts[places[first:end]] - np.cumsum(n) + n, n)]
+
+
+def encoded(texts: Iterable[str], tokenizer_path: str, kind: str = "<u4") -> Iterator[np.ndarray]:
+    """The ids of each text. Stretches that texts share, also with those of earlier calls, are encoded once."""
+    waiting, size = [], 0
+    for text in texts:
+        waiting.append(text.encode())
+        size += len(waiting[-1])
+        if size >= PORTION_BYTES:
+            yield from _encoded_portion(waiting, tokenizer_path, kind)
+            waiting, size = [], 0
+    yield from _encoded_portion(waiting, tokenizer_path, kind)
 
 
 def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int = 0, kind: str = "<u4") -> DataFrame:
@@ -155,7 +214,7 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int = 0, kind: str =
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
         end = np.array([end_id], kind).tobytes()
-        return pa.array([ids.tobytes() + end for ids in encoded([t.as_py() or "" for t in texts], tokenizer_path, kind)], pa.binary())
+        return pa.array([ids.tobytes() + end for ids in encoded((t.as_py() or "" for t in texts), tokenizer_path, kind)], pa.binary())
 
     return docs.select("doc_id", encode("text").alias("ids"))
 

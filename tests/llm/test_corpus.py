@@ -158,6 +158,34 @@ def test_texts_are_encoded_once_per_stretch_as_if_whole():
     assert [ids.tolist() for ids in found] == [whole.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_words_of_earlier_texts_are_not_encoded_again(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    first = [ids.tolist() for ids in token_files.encoded(["an early text, then a late one"], path)]
+    tokenizer, read = token_files._tokenizer(path), []
+
+    class Listening:
+        def encode_batch_fast(self, texts, **options):
+            read.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    monkeypatch.setattr(token_files, "_tokenizer", lambda path: Listening())
+    again = [ids.tolist() for ids in token_files.encoded(["an early text, then a late one", "an early zebra, then"], path)]
+    assert again[0] == first[0] and read == [" zebra"]
+
+
+@pytest.mark.parametrize("portion", [1 << 23, 500])
+def test_odd_blanks_and_signs_are_encoded_as_in_the_whole_text(monkeypatch, portion):
+    monkeypatch.setattr(token_files, "PORTION_BYTES", portion)
+    monkeypatch.setattr(token_files, "KNOWN_BYTES", 4 * portion)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    # Made up for the test: random strings of blanks, letters and signs.
+    parts = [*"  \n\t\r\x00\x1c\x7f\x85\u00a0\u1680\u2003\u200b\u3000aZ\u00e9\u0416\u5b57'.1!\u201d\u3002", "'s", "'ll", "<|endoftext|>"]
+    rng = np.random.default_rng(3)
+    texts = ["".join(parts[i] for i in rng.integers(0, len(parts), n)) for n in rng.integers(0, 30, 3000)]
+    whole = token_files._tokenizer(path).encode_batch(texts, add_special_tokens=False)
+    assert [ids.tolist() for ids in token_files.encoded(texts, path)] == [e.ids for e in whole]
+
+
 def test_benchmark_phrases_and_short_items(spark, docs):
     items = spark.createDataFrame([(1, numbered(900, 12).upper()), (2, "One, two!"), (3, None), (4, "")], "item_id long, text string")
     found = {r["doc_id"]: {m["item_id"] for m in r["matches"]} for r in benchmark_overlap.find_phrases(docs, items).collect()}
